@@ -213,16 +213,30 @@ def parse_geojson(text):
 
 
 @F.udf(T.BinaryType(), useArrow=True)
-def pack_wkb(geom_type, parts, has_z, big_endian):
-    """Pack assembled parts (array of arrays of rings of x/y/z arrays) as ISO WKB."""
+def pack_wkb(geom_type, rings, has_z, big_endian):
+    """Pack rings as ISO WKB.
+
+    ``rings`` is an array of ``(part, ring, r)`` structs sorted by part and
+    ring, each ``r`` holding ``x``, ``y`` and ``z`` arrays; null gives null.
+    """
+    if rings is None or geom_type is None:
+        return None
     code = {v: k for k, v in wk.TYPE_NAMES.items()}[geom_type]
     single = {4: 1, 5: 2, 6: 3}
-
-    def prim(kind, rings):
+    parts: list[list] = []
+    last = None
+    for item in rings:
+        if item["part"] != last:
+            parts.append([])
+            last = item["part"]
+        parts[-1].append(item["r"])
+
+    def prim(kind, part_rings):
         pts_rings = []
-        for r in rings:
+        for r in part_rings:
             xs, ys, zs = r["x"], r["y"], r["z"]
-            pts_rings.append([(x, y, z) if has_z else (x, y) for x, y, z in zip(xs, ys, zs or [None] * len(xs))])
+            zs = zs if zs is not None else [None] * len(xs)
+            pts_rings.append([(x, y, z) if has_z else (x, y) for x, y, z in zip(xs, ys, zs)])
         if kind == 1:
             return wk.Geom(1, has_z, False, pts_rings[0][0] if pts_rings and pts_rings[0] else None)
         if kind == 2:
@@ -234,3 +248,24 @@ def pack_wkb(geom_type, parts, has_z, big_endian):
     else:
         g = wk.Geom(code, has_z, False, [prim(single[code], p) for p in parts])
     return wk.encode(g, keep_zm=True, byte_order=">" if big_endian else "<")
+
+
+def parts_literal(g: wk.Geom) -> Column:
+    """A constant Spark column holding a geometry in the working form.
+
+    Used for query polygons given as parameters: the pair predicates then
+    compare every row with a constant, with no join and no UDF call per row.
+    """
+    def arr(vals):
+        return F.array(*[F.lit(float(v)) for v in vals]).cast(T.ArrayType(T.DoubleType()))
+
+    parts = []
+    for p in parts_of(g):
+        rings = [
+            F.struct(arr(r["x"]).alias("x"), arr(r["y"]).alias("y"),
+                     F.lit(None).cast(T.ArrayType(T.DoubleType())).alias("z"),
+                     F.lit(None).cast(T.ArrayType(T.DoubleType())).alias("m"))
+            for r in p["rings"]
+        ]
+        parts.append(F.struct(F.lit(p["kind"]).alias("kind"), F.array(*rings).cast(T.ArrayType(RING)).alias("rings")))
+    return F.array(*parts).cast(PARTS)

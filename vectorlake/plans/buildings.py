@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..functions.udfs import wkb_info
+from ..functions.udfs import wkb_info, wkb_to_geojson, wkb_to_wkt
 from ..operators import buildings as B
 from ..session import prepare, run_folder
 from ..sources.tables import read_table
@@ -138,3 +138,39 @@ def ordered_preview(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFra
         .orderBy(F.col("id").asc(), F.col("version").desc(), F.col("update_time").desc())
         .limit(n)
     )
+
+
+def geometry_to_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact GeoJSON geometry text of every current footprint, with its byte length."""
+    current, _ = B.current_buildings(_raw(spark, tables_dir))
+    gj = current.select("id", wkb_to_geojson(F.col("geometry")).alias("geojson"))
+    return gj.select("id", "geojson", F.octet_length("geojson").cast("bigint").alias("bytes"))
+
+
+def encoding_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: vertices and bytes of current footprints as GeoJSON, WKT and WKB.
+
+    The text forms are produced per row and only their lengths travel to
+    the per-region partial aggregation.
+    """
+    cur = current_with_parts(spark, tables_dir)
+    sized = cur.select(
+        "region",
+        G.vertex_count(F.col("parts")).alias("v"),
+        F.octet_length(wkb_to_geojson(F.col("geometry"))).alias("gj"),
+        F.octet_length(wkb_to_wkt(F.col("geometry"))).alias("wt"),
+        F.octet_length("geometry").alias("wb"),
+    )
+    agg = sized.groupBy("region").agg(
+        F.count(F.lit(1)).alias("buildings"),
+        F.sum("v").cast("bigint").alias("vertices"),
+        F.sum("gj").cast("bigint").alias("geojson_bytes"),
+        F.sum("wt").cast("bigint").alias("wkt_bytes"),
+        F.sum("wb").cast("bigint").alias("wkb_bytes"),
+    )
+    return agg.select(
+        "*",
+        (F.col("wkt_bytes") / F.col("wkb_bytes")).alias("wkt_per_wkb"),
+        (F.col("geojson_bytes") / F.col("wkb_bytes")).alias("geojson_per_wkb"),
+        (F.col("wkb_bytes") / F.col("vertices")).alias("wkb_bytes_per_vertex"),
+    )

@@ -69,6 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when neither is set: jobs must not fall back to a local folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
@@ -79,3 +81,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/vectorlake/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once to a fresh folder in the shared checkpoint area and read it back.
+
+    Cuts the lineage of an expensive intermediate (decoded geometry) that
+    several later stages read, so a lost executor re-reads the table
+    instead of decoding again, and later scans prune to the columns they use.
+    """
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
