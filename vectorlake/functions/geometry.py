@@ -22,7 +22,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ZERO = F.lit(0.0)
 
 EDGE = T.StructType([
     T.StructField("x0", T.DoubleType()), T.StructField("y0", T.DoubleType()),
@@ -83,24 +82,24 @@ def ring_signed_area(r: Column) -> Column:
     x0, y0 = x[0], y[0]
     twice = F.aggregate(
         F.sequence(F.lit(0), n - 2),
-        ZERO,
+        F.lit(0.0),
         lambda acc, i: acc + ((x[i] - x0) * (y[i + 1] - y0) - (x[i + 1] - x0) * (y[i] - y0)),
     )
-    return F.when(n >= 3, twice / 2).otherwise(ZERO)
+    return F.when(n >= 3, twice / 2).otherwise(F.lit(0.0))
 
 
 def polygon_area(rings: Column) -> Column:
     """Outer ring minus holes, independent of winding."""
     return F.aggregate(
         F.transform(rings, lambda r, i: F.when(i == 0, F.abs(ring_signed_area(r))).otherwise(-F.abs(ring_signed_area(r)))),
-        ZERO,
+        F.lit(0.0),
         lambda a, v: a + v,
     )
 
 
 def area(parts: Column) -> Column:
     """Planar area: polygons summed, holes subtracted, zero for points and lines."""
-    return F.aggregate(F.filter(parts, lambda p: p["kind"] == 3), ZERO, lambda a, p: a + polygon_area(p["rings"]))
+    return F.aggregate(F.filter(parts, lambda p: p["kind"] == 3), F.lit(0.0), lambda a, p: a + polygon_area(p["rings"]))
 
 
 def outer_clockwise(parts: Column) -> Column:
@@ -206,26 +205,26 @@ def _pair_integral(e: Column, f: Column) -> Column:
     d1 = dy + (hi - e["xl"]) * e["k"] - (hi - f["xl"]) * f["k"]
     same_side = w * F.abs(d0 + d1) / 2
     crossing = w * (d0 * d0 + d1 * d1) / (2 * F.abs(d0 - d1))
-    return F.when(w <= 0, ZERO).when(d0 * d1 >= 0, same_side).otherwise(crossing)
+    return F.when(w <= 0, F.lit(0.0)).when(d0 * d1 >= 0, same_side).otherwise(crossing)
 
 
 def overlap_area(slopes_a: Column, slopes_b: Column) -> Column:
     """Planar area of the intersection of two polygonal geometries."""
     total = F.aggregate(
         slopes_a,
-        ZERO,
+        F.lit(0.0),
         lambda acc, e: acc + F.aggregate(
             F.filter(slopes_b, lambda f: (f["xr"] > e["xl"]) & (f["xl"] < e["xr"])),
-            ZERO,
+            F.lit(0.0),
             lambda acc2, f: acc2 + e["s"] * f["s"] * _pair_integral(e, f),
         ),
     )
-    return F.greatest(total * -0.5, ZERO)
+    return F.greatest(total * -0.5, F.lit(0.0))
 
 
 def positive_overlap(overlap: Column, area_a: Column, area_b: Column, rel: float = 1e-12) -> Column:
     """The overlap, or exactly 0 when it is not above ``rel`` times the smaller area."""
-    return F.when(overlap > F.lit(rel) * F.least(area_a, area_b), overlap).otherwise(ZERO)
+    return F.when(overlap > F.lit(rel) * F.least(area_a, area_b), overlap).otherwise(F.lit(0.0))
 
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
