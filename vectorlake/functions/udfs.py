@@ -178,6 +178,10 @@ FEATURE = T.StructType([
     T.StructField("geometry", T.BinaryType()),
     T.StructField("geometry_json", T.StringType()),
     T.StructField("points", T.LongType()),
+    T.StructField("xmin", T.DoubleType()),
+    T.StructField("ymin", T.DoubleType()),
+    T.StructField("xmax", T.DoubleType()),
+    T.StructField("ymax", T.DoubleType()),
 ])
 GEOJSON_DOC = T.StructType([
     T.StructField("valid", T.BooleanType()),
@@ -195,7 +199,11 @@ def parse_geojson_value(text) -> dict:
     feats = []
     for f in doc.features:
         g = f.geometry
+        xs = [p[0] for _, _, pts in wk.iter_rings(g) for p in pts] if g is not None else []
+        ys = [p[1] for _, _, pts in wk.iter_rings(g) for p in pts] if g is not None else []
+        box = (min(xs), min(ys), max(xs), max(ys)) if xs else (None,) * 4
         feats.append({
+            "xmin": box[0], "ymin": box[1], "xmax": box[2], "ymax": box[3],
             "feature_id": f.feature_id,
             "properties": f.properties,
             "geom_type": None if g is None else wk.TYPE_NAMES[g.code],
