@@ -221,27 +221,22 @@ def parse_geojson(text):
 
 
 @F.udf(T.BinaryType(), useArrow=True)
-def pack_wkb(geom_type, rings, has_z, big_endian):
-    """Pack rings as ISO WKB.
+def pack_wkb(geom_type, parts, has_z, big_endian):
+    """Pack assembled parts as ISO WKB.
 
-    ``rings`` is an array of ``(part, ring, r)`` structs sorted by part and
-    ring, each ``r`` holding ``x``, ``y`` and ``z`` arrays; null gives null.
+    ``parts`` is an array of ``(part, rings)`` structs sorted by part, each
+    ``rings`` an array of ``(ring, r)`` sorted by ring with ``r`` holding
+    ``x``, ``y`` and ``z`` arrays; null gives null.
     """
-    if rings is None or geom_type is None:
+    if parts is None or geom_type is None:
         return None
     code = {v: k for k, v in wk.TYPE_NAMES.items()}[geom_type]
     single = {4: 1, 5: 2, 6: 3}
-    parts: list[list] = []
-    last = None
-    for item in rings:
-        if item["part"] != last:
-            parts.append([])
-            last = item["part"]
-        parts[-1].append(item["r"])
 
     def prim(kind, part_rings):
         pts_rings = []
-        for r in part_rings:
+        for item in part_rings:
+            r = item["r"]
             xs, ys, zs = r["x"], r["y"], r["z"]
             zs = zs if zs is not None else [None] * len(xs)
             pts_rings.append([(x, y, z) if has_z else (x, y) for x, y, z in zip(xs, ys, zs)])
@@ -252,9 +247,9 @@ def pack_wkb(geom_type, rings, has_z, big_endian):
         return wk.Geom(3, has_z, False, pts_rings)
 
     if code in (1, 2, 3):
-        g = prim(code, parts[0] if parts else [])
+        g = prim(code, parts[0]["rings"] if parts else [])
     else:
-        g = wk.Geom(code, has_z, False, [prim(single[code], p) for p in parts])
+        g = wk.Geom(code, has_z, False, [prim(single[code], p["rings"]) for p in parts])
     return wk.encode(g, keep_zm=True, byte_order=">" if big_endian else "<")
 
 

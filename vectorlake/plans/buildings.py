@@ -174,3 +174,31 @@ def encoding_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("geojson_bytes") / F.col("wkb_bytes")).alias("geojson_per_wkb"),
         (F.col("wkb_bytes") / F.col("vertices")).alias("wkb_bytes_per_vertex"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named buildings, used by the
+# tests to check the raw-table jobs above.
+NESTED_FIELD_SELECT_SQL = """
+SELECT id, version, names.primary AS names_primary,
+       bbox.xmin AS bbox_xmin, bbox.ymin AS bbox_ymin, bbox.xmax AS bbox_xmax, bbox.ymax AS bbox_ymax
+FROM buildings
+"""
+
+ORDERED_PREVIEW_SQL = """
+SELECT id, version, update_time,
+       bbox.xmin AS bbox_xmin, bbox.ymin AS bbox_ymin, bbox.xmax AS bbox_xmax, bbox.ymax AS bbox_ymax
+FROM buildings
+ORDER BY id, version DESC, update_time DESC
+LIMIT 4
+"""
+
+REVISION_SUMMARY_SQL = """
+WITH v AS (
+  SELECT id, version, count(*) AS n, min(update_time) AS t0, max(update_time) AS t1
+  FROM buildings GROUP BY id, version
+)
+SELECT id, CAST(count(*) AS INTEGER) AS versions, CAST(sum(n - 1) AS BIGINT) AS copies,
+       min(version) AS min_version, max(version) AS max_version,
+       min(t0) AS first_update, max(t1) AS last_update
+FROM v GROUP BY id HAVING count(*) >= 2
+"""

@@ -76,3 +76,55 @@ def inventory_totals(objects: DataFrame) -> DataFrame:
 def release_inventory_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of Parquet parts per bucket, release, theme and type."""
     return inventory_totals(_objects(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over a view named dataset_objects, used
+# by the tests to check the Spark jobs above with their default parameters.
+PUBLISHED_PARTS_SQL = """
+SELECT object_key,
+       substr(object_key, length('tilebarn-ap-south-7/release/2025-09-24.0/theme=buildings/type=building/') + 1)
+         AS file_name,
+       size_bytes, last_modified
+FROM dataset_objects
+WHERE starts_with(object_key, 'tilebarn-ap-south-7/release/2025-09-24.0/theme=buildings/type=building/')
+  AND strpos(substr(object_key,
+        length('tilebarn-ap-south-7/release/2025-09-24.0/theme=buildings/type=building/') + 1), '/') = 0
+  AND ends_with(object_key, '.parquet')
+  AND NOT starts_with(substr(object_key,
+        length('tilebarn-ap-south-7/release/2025-09-24.0/theme=buildings/type=building/') + 1), '_')
+  AND NOT starts_with(substr(object_key,
+        length('tilebarn-ap-south-7/release/2025-09-24.0/theme=buildings/type=building/') + 1), '.')
+"""
+
+HTTPS_URLS_SQL = """
+SELECT object_key,
+       split_part(object_key, '/', 1) AS bucket,
+       CASE WHEN strpos(split_part(object_key, '/', 1), '-') > 0
+            THEN regexp_extract(split_part(object_key, '/', 1), '^[^-]*-(.*)$', 1) ELSE '' END AS region,
+       'https://' || split_part(object_key, '/', 1) || '.s3.' ||
+       CASE WHEN strpos(split_part(object_key, '/', 1), '-') > 0
+            THEN regexp_extract(split_part(object_key, '/', 1), '^[^-]*-(.*)$', 1) ELSE '' END
+       || '.amazonaws.com/' || substr(object_key, length(split_part(object_key, '/', 1)) + 2) AS url
+FROM dataset_objects
+"""
+
+INVENTORY_TOTALS_SQL = """
+WITH k AS (
+  SELECT regexp_extract(object_key, '^([^/]+)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]+)$', 1) AS bucket,
+         regexp_extract(object_key, '^([^/]+)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]+)$', 2) AS release,
+         regexp_extract(object_key, '^([^/]+)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]+)$', 3) AS theme,
+         regexp_extract(object_key, '^([^/]+)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]+)$', 4) AS type,
+         regexp_extract(object_key, '^([^/]+)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]+)$', 5) AS name,
+         size_bytes
+  FROM dataset_objects
+  WHERE regexp_matches(object_key, '^([^/]+)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]+)$')
+), p AS (
+  SELECT *, ends_with(name, '.parquet') AND NOT starts_with(name, '_') AND NOT starts_with(name, '.') AS part
+  FROM k
+)
+SELECT bucket, release, theme, type,
+       count(*) FILTER (WHERE part) AS parquet_files,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE part), 0) AS BIGINT) AS parquet_bytes,
+       count(*) FILTER (WHERE NOT part) AS other_objects
+FROM p GROUP BY bucket, release, theme, type
+"""

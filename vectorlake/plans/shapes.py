@@ -160,28 +160,32 @@ def assemble_vertices(vertices: DataFrame, byte_order: str = "little") -> DataFr
             F.transform(p, lambda q: q["z"]).alias("z"),
         ).alias("r"),
     )
-    feats = rings.groupBy("feature_key").agg(
-        F.sort_array(F.collect_list(F.struct("part", "ring", "r"))).alias("rings"),
+    # Rings of a part must be numbered 0..k-1: smallest 0, largest k-1.
+    parts = rings.groupBy("feature_key", "part").agg(
+        F.min("ring").alias("rmin"), F.max("ring").alias("rmax_p"), F.count(F.lit(1)).alias("nr"),
+        F.sort_array(F.collect_list(F.struct("ring", "r"))).alias("rings"),
+        F.sum("n").alias("n"), F.min("t0").alias("t0"), F.max("t1").alias("t1"),
+        F.sum("nulls").alias("nulls"), F.sum("zless").alias("zless"),
+        F.bool_and("seq_ok").alias("seq_ok"), F.bool_and("closed").alias("closed"),
+        F.max("n").alias("nmax"), F.min("n").alias("nmin"),
+    )
+    parts = parts.withColumn("ring_ok", (F.col("rmin") == 0) & (F.col("rmax_p") == F.col("nr") - 1))
+    feats = parts.groupBy("feature_key").agg(
+        F.sort_array(F.collect_list(F.struct("part", "rings"))).alias("parts"),
         F.sum("n").alias("vertex_count"),
         F.min("t0").alias("t0"), F.max("t1").alias("t1"),
         F.sum("nulls").alias("nulls"), F.sum("zless").alias("zless"),
         F.bool_and("seq_ok").alias("seq_ok"),
         F.bool_and("closed").alias("all_closed"),
+        F.bool_and("ring_ok").alias("rings_ok"),
         F.max("part").alias("pmax"),
-        F.count_distinct("part").alias("np"),
+        F.count(F.lit(1)).alias("np"),
         F.min("part").alias("pmin"),
-        F.max("n").alias("nmax"), F.min("n").alias("nmin"),
-        F.max("ring").alias("rmax"),
-    )
-    rs = F.col("rings")
-    # Rings of each part must be numbered 0..k-1: the ring count of a part
-    # equals its largest ring number plus one, for every part.
-    parts = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.col("pmax"), F.lit(0))),
-        lambda i: F.filter(rs, lambda r: r["part"] == i),
+        F.max("nmax").alias("nmax"), F.min("nmin").alias("nmin"),
+        F.max("rmax_p").alias("rmax"),
     )
-    ring_gap = F.exists(parts, lambda ps: (F.size(ps) == 0) | F.exists(
-        F.transform(ps, lambda r, j: r["ring"] != j), lambda b: b))
+    rs = F.col("parts")
+    ring_gap = ~F.col("rings_ok")
     t = F.col("t0")
     single = t.isin("Point", "LineString", "Polygon")
     error = (
