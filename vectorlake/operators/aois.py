@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions.udfs import parse_geojson, wkb_info
+from ..session import spread
 
 
 def parse_aois(aois: DataFrame, with_parts: bool = False) -> DataFrame:
@@ -26,7 +27,7 @@ def parse_aois(aois: DataFrame, with_parts: bool = False) -> DataFrame:
         .when(~first["geom_type"].isin("Polygon", "MultiPolygon"), F.concat(F.lit("not a polygon: "), first["geom_type"]))
     )
     parsed = (
-        aois.select("aoi_id", "label", "geojson")
+        spread(aois.select("aoi_id", "label", "geojson"))
         .withColumn("doc", parse_geojson(F.col("geojson")))
         .withColumn("error", error)
         .withColumn("valid", F.col("error").isNull())
@@ -43,12 +44,12 @@ def parse_aois(aois: DataFrame, with_parts: bool = False) -> DataFrame:
 
 
 def prepared_aois(aois: DataFrame) -> DataFrame:
-    """Valid AOIs with box, area and the shape used by pair predicates."""
+    """Valid AOIs with box, area and parts; pair predicates derive shapes from the parts."""
     parsed = parse_aois(aois, with_parts=True).where(F.col("valid"))
     return parsed.select(
         "aoi_id", "label",
         F.col("xmin").alias("a_xmin"), F.col("ymin").alias("a_ymin"),
         F.col("xmax").alias("a_xmax"), F.col("ymax").alias("a_ymax"),
         F.col("area").alias("a_area"),
-        G.shape(F.col("parts")).alias("a_shape"),
+        F.col("parts").alias("a_parts"),
     )

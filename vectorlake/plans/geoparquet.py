@@ -244,7 +244,7 @@ def _dataset_shapes(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     d = d.withColumn("g", wkb_info(F.col("geometry"), True))
     return d.select(
         F.col("id").alias("building_id"), *keep, *[F.col("b_" + c) for c in BOX_FIELDS],
-        G.area(F.col("g.parts")).alias("b_area"), G.shape(F.col("g.parts")).alias("b_shape"),
+        G.area(F.col("g.parts")).alias("b_area"), F.col("g.parts").alias("b_parts"),
     )
 
 
@@ -278,7 +278,7 @@ def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None
     fetched = S.fetch_rows(spark, located.select("path", "row_index"),
                            ["id", F.col("names.primary").alias("name"), "geometry", "bbox"], paths)
     shapes = _dataset_shapes(fetched, keep=("name",))
-    raw = G.overlap_area(aoi_shape["slopes"], F.col("b_shape.slopes"))
+    raw = G.overlap_area(aoi_shape["slopes"], G.shape(F.col("b_parts"))["slopes"])
     scored = shapes.select(
         "building_id", "name", "b_area",
         G.positive_overlap(raw, F.lit(float(row["area"])), F.col("b_area")).alias("overlap_area"),

@@ -156,7 +156,7 @@ def polygon_filter(buildings: DataFrame, polygon_wkt: str) -> DataFrame:
     ys = [p[1] for _, _, pts in wk.iter_rings(g) for p in pts]
     box = tuple(F.lit(v) for v in (min(xs), min(ys), max(xs), max(ys)))
     near = buildings.where(G.boxes_meet(tuple(F.col(c) for c in O.B_BOX), box))
-    return near.where(G.intersects(F.col("b_shape"), shape))
+    return near.where(G.intersects(G.shape(F.col("b_parts")), shape))
 
 
 def intersects_filter(spark: SparkSession, tables_dir: str, polygon_wkt: str = DEFAULT_POLYGON) -> DataFrame:

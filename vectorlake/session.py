@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Geometry decoding costs far more per byte than scanning, so small
+    # shuffle outputs should still be split across the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
 }
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
@@ -42,6 +45,18 @@ def prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def spread(df):
+    """Round-robin ``df`` over at least the cluster's core count before CPU-heavy Python work.
+
+    Small inputs (one file of text) otherwise decode in a single task;
+    inputs already split wider are left as they are.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
+
+
 def ship_package(spark: SparkSession) -> None:
     """Add a zip of this package to the session's Python path, once."""
     sc = spark.sparkContext

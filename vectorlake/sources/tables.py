@@ -17,16 +17,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table as a stream.
 
-    A table may be a folder of parts or a single file; the file source
-    streams folders, so a single file is streamed from its folder with a
-    name filter.
+    A table may be a folder of parts, a glob or a single file; the file
+    source streams folders, so a single file is streamed from its folder
+    with a name filter.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if any(ch in path for ch in "*?[{"):
+        return reader.parquet(path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
