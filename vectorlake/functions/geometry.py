@@ -114,23 +114,42 @@ def outer_clockwise(parts: Column) -> Column:
 # Edges
 
 
-def _ring_edges(r: Column, flip: Column, areal: bool) -> Column:
+def _ring_edges(r: Column, areal: bool) -> Column:
+    """Consecutive vertex pairs of one ring or line, in stored order."""
     x, y = r["x"], r["y"]
     n = F.size(x)
     a = F.lit(areal)
     seg = F.transform(
         F.sequence(F.lit(0), n - 2),
         lambda i: F.struct(
-            F.when(flip, x[i + 1]).otherwise(x[i]).alias("x0"),
-            F.when(flip, y[i + 1]).otherwise(y[i]).alias("y0"),
-            F.when(flip, x[i]).otherwise(x[i + 1]).alias("x1"),
-            F.when(flip, y[i]).otherwise(y[i + 1]).alias("y1"),
-            a.alias("areal"),
+            x[i].alias("x0"), y[i].alias("y0"), x[i + 1].alias("x1"), y[i + 1].alias("y1"), a.alias("areal"),
         ),
     )
     return F.when(n >= 2, seg).otherwise(F.array().cast(T.ArrayType(EDGE)))
 
 
+def _oriented_rings(rings: Column) -> Column:
+    """Rings reversed where needed so outer rings run counter-clockwise and holes clockwise.
+
+    The winding test runs once per ring: a first pass records it, a
+    second pass reverses the coordinate arrays it marks.
+    """
+    marked = F.transform(
+        rings,
+        lambda r, i: F.struct(
+            r["x"].alias("x"), r["y"].alias("y"),
+            F.when(i == 0, ring_signed_area(r) < 0).otherwise(ring_signed_area(r) > 0).alias("flip"),
+        ),
+    )
+    return F.transform(
+        marked,
+        lambda o: F.struct(
+            F.when(o["flip"], F.reverse(o["x"])).otherwise(o["x"]).alias("x"),
+            F.when(o["flip"], F.reverse(o["y"])).otherwise(o["y"]).alias("y"),
+        ),
+    )
+
+
 def edges(parts: Column) -> Column:
     """Every segment, oriented so outer rings run counter-clockwise and holes clockwise.
 
@@ -138,15 +157,8 @@ def edges(parts: Column) -> Column:
     """
     def part_edges(p):
         rings = p["rings"]
-        poly = F.flatten(F.transform(
-            rings,
-            lambda r, i: _ring_edges(
-                r,
-                F.when(i == 0, ring_signed_area(r) < 0).otherwise(ring_signed_area(r) > 0),
-                True,
-            ),
-        ))
-        line = F.flatten(F.transform(rings, lambda r: _ring_edges(r, F.lit(False), False)))
+        poly = F.flatten(F.transform(_oriented_rings(rings), lambda r: _ring_edges(r, True)))
+        line = F.flatten(F.transform(rings, lambda r: _ring_edges(r, False)))
         point = F.transform(
             rings,
             lambda r: F.struct(r["x"][0].alias("x0"), r["y"][0].alias("y0"), r["x"][0].alias("x1"),
@@ -291,6 +303,15 @@ def intersects(a: Column, b: Column) -> Column:
     return boundary | a_in_b | b_in_a
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Predicates read shapes inside nested lambdas; binding a computed
+    shape this way keeps Spark from evaluating it again per element.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def boxes_meet(a: tuple, b: tuple, strict: bool = False) -> Column:
     """Closed (or strict) test of two boxes given as (xmin, ymin, xmax, ymax) columns."""
     axmin, aymin, axmax, aymax = a

@@ -272,3 +272,28 @@ def parts_literal(g: wk.Geom) -> Column:
         ]
         parts.append(F.struct(F.lit(p["kind"]).alias("kind"), F.array(*rings).cast(T.ArrayType(RING)).alias("rings")))
     return F.array(*parts).cast(PARTS)
+
+
+def literal_column(value, dtype: T.DataType) -> Column:
+    """A constant column equal to a collected Spark value of type ``dtype``."""
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[literal_column(value[f.name], f.dataType).alias(f.name) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return F.array(*[literal_column(v, dtype.elementType) for v in value]).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def shape_literal(spark, g: wk.Geom) -> Column:
+    """The edge form of one geometry as a constant column.
+
+    Computed once with the same expressions as for table rows, then
+    inlined as literals, so predicates against a fixed query polygon do
+    not rebuild it for every row.
+    """
+    from .geometry import shape
+
+    df = spark.range(1).select(shape(parts_literal(g)).alias("s"))
+    row = df.first()
+    return literal_column(row["s"], df.schema["s"].dataType)

@@ -43,13 +43,13 @@ def parse_aois(aois: DataFrame, with_parts: bool = False) -> DataFrame:
     return parsed.select(*cols)
 
 
-def prepared_aois(aois: DataFrame) -> DataFrame:
-    """Valid AOIs with box, area and parts; pair predicates derive shapes from the parts."""
+def prepared_aois(aois: DataFrame, with_parts: bool = True) -> DataFrame:
+    """Valid AOIs with box, area and (``with_parts``) the edge form used by pair predicates."""
     parsed = parse_aois(aois, with_parts=True).where(F.col("valid"))
     return parsed.select(
         "aoi_id", "label",
         F.col("xmin").alias("a_xmin"), F.col("ymin").alias("a_ymin"),
         F.col("xmax").alias("a_xmax"), F.col("ymax").alias("a_ymax"),
         F.col("area").alias("a_area"),
-        F.col("parts").alias("a_parts"),
+        *([G.shape(F.col("parts")).alias("a_shape")] if with_parts else []),
     )

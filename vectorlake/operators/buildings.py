@@ -81,8 +81,8 @@ def with_measures(df: DataFrame, parts: str = "parts") -> DataFrame:
     )
 
 
-def prepared_buildings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Current buildings with box, area and parts; pair predicates derive shapes from the parts."""
+def prepared_buildings(raw: DataFrame, extra: tuple[str, ...] = (), with_parts: bool = True) -> DataFrame:
+    """Current buildings with box, area and (``with_parts``) the edge form used by pair predicates."""
     current, _ = current_buildings(raw, with_parts=True)
     p = F.col("parts")
     return current.select(
@@ -90,7 +90,7 @@ def prepared_buildings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
         *[F.col(c) for c in extra],
         *G.bbox_cols(p, "b_"),
         G.area(p).alias("b_area"),
-        p.alias("b_parts"),
+        *([G.shape(p).alias("b_shape")] if with_parts else []),
     )
 
 

@@ -109,7 +109,7 @@ def bbox_filter(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX,
     derived = (
         raw.where(F.col("bbox").isNull() & F.col("geometry").isNotNull())
         .select("id", "version", wkb_info(F.col("geometry"), True).alias("g"))
-        .where(F.col("g.parsed") & ~F.col("g.nonfinite"))
+        .where(F.col("g.parsed") & ~F.col("g.nonfinite") & ~F.col("g.unclosed"))
         .select("id", "version", *G.bbox_cols(F.col("g.parts")))
         .where(F.col("xmin").isNotNull())
     )

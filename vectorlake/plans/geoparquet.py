@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import geometry as G
 from ..functions import wkb as wk
 from ..functions.geometry import boxes_meet
-from ..functions.udfs import parts_literal, wkb_info
+from ..functions.udfs import shape_literal, wkb_info
 from ..operators import aois as A
 from ..operators import buildings as B
 from ..operators import catalog as C
@@ -244,7 +244,7 @@ def _dataset_shapes(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     d = d.withColumn("g", wkb_info(F.col("geometry"), True))
     return d.select(
         F.col("id").alias("building_id"), *keep, *[F.col("b_" + c) for c in BOX_FIELDS],
-        G.area(F.col("g.parts")).alias("b_area"), F.col("g.parts").alias("b_parts"),
+        G.area(F.col("g.parts")).alias("b_area"), G.shape(F.col("g.parts")).alias("b_shape"),
     )
 
 
@@ -267,7 +267,7 @@ def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None
         return spark.createDataFrame([], out_cols)
     box = tuple(row[c] for c in BOX_FIELDS)
     aoi_geom = wk.decode(bytes(row["geometry"])).geom
-    aoi_shape = G.shape(parts_literal(aoi_geom))
+    aoi_shape = shape_literal(spark, aoi_geom)
 
     folder, f = _dataset_footers(spark, tables_dir)
     catalog, geo, extents = C.file_catalog(f), C.geo_metadata(f), C.row_group_extents(f)
@@ -277,8 +277,8 @@ def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None
     located = materialize(spark, S.locate_rows(spark, paths, extents, box, strict=True), "candidates")
     fetched = S.fetch_rows(spark, located.select("path", "row_index"),
                            ["id", F.col("names.primary").alias("name"), "geometry", "bbox"], paths)
-    shapes = _dataset_shapes(fetched, keep=("name",))
-    raw = G.overlap_area(aoi_shape["slopes"], G.shape(F.col("b_parts"))["slopes"])
+    shapes = materialize(spark, _dataset_shapes(fetched, keep=("name",)), "candidate_shapes")
+    raw = G.overlap_area(aoi_shape["slopes"], F.col("b_shape.slopes"))
     scored = shapes.select(
         "building_id", "name", "b_area",
         G.positive_overlap(raw, F.lit(float(row["area"])), F.col("b_area")).alias("overlap_area"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import geometry as G
 from ..functions import wkb as wk
 from ..functions import wkt as wt
-from ..functions.udfs import parse_geojson, parse_wkt, parts_literal, wkb_to_geojson, wkb_to_wkt
+from ..functions.udfs import parse_geojson, parse_wkt, shape_literal, wkb_to_geojson, wkb_to_wkt
 from ..operators import aois as A
 from ..operators import buildings as B
 from ..operators import overlay as O
@@ -42,11 +42,12 @@ def _buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "buildings")
 
 
-def prepared_sides(spark: SparkSession, tables_dir: str, building_cols: tuple[str, ...] = ("region",)):
-    """Valid AOIs and current buildings with boxes, areas and shapes, written once."""
-    a = materialize(spark, A.prepared_aois(_aois(spark, tables_dir)), "prepared_aois")
-    b = materialize(spark, B.prepared_buildings(_buildings(spark, tables_dir), extra=building_cols),
-                    "prepared_buildings")
+def prepared_sides(spark: SparkSession, tables_dir: str, building_cols: tuple[str, ...] = ("region",),
+                   with_parts: bool = True):
+    """Valid AOIs and current buildings with boxes, areas and (optionally) parts, written once."""
+    a = materialize(spark, A.prepared_aois(_aois(spark, tables_dir), with_parts), "prepared_aois")
+    b = materialize(spark, B.prepared_buildings(_buildings(spark, tables_dir), extra=building_cols,
+                                                with_parts=with_parts), "prepared_buildings")
     return a, b
 
 
@@ -58,13 +59,13 @@ def aoi_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bbox_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every AOI and building whose boxes meet (closed test), each pair once."""
-    a, b = prepared_sides(spark, tables_dir)
+    a, b = prepared_sides(spark, tables_dir, with_parts=False)
     return O.candidate_pairs(a, b, strict=False).select("aoi_id", "building_id")
 
 
 def bbox_pairs_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AOI and building pairs whose boxes overlap with positive width and height."""
-    a, b = prepared_sides(spark, tables_dir)
+    a, b = prepared_sides(spark, tables_dir, with_parts=False)
     return O.candidate_pairs(a, b, strict=True).select("aoi_id", "building_id")
 
 
@@ -151,12 +152,13 @@ def polygon_filter(buildings: DataFrame, polygon_wkt: str) -> DataFrame:
     first, then the exact predicate on the rows that pass.
     """
     g, _ = wt.parse(polygon_wkt)
-    shape = G.shape(parts_literal(g))
+    shape = shape_literal(buildings.sparkSession, g)
     xs = [p[0] for _, _, pts in wk.iter_rings(g) for p in pts]
     ys = [p[1] for _, _, pts in wk.iter_rings(g) for p in pts]
     box = tuple(F.lit(v) for v in (min(xs), min(ys), max(xs), max(ys)))
     near = buildings.where(G.boxes_meet(tuple(F.col(c) for c in O.B_BOX), box))
-    return near.where(G.intersects(G.shape(F.col("b_parts")), shape))
+    near = materialize(buildings.sparkSession, near, "near_polygon")
+    return near.where(G.intersects(F.col("b_shape"), shape))
 
 
 def intersects_filter(spark: SparkSession, tables_dir: str, polygon_wkt: str = DEFAULT_POLYGON) -> DataFrame:

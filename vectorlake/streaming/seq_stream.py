@@ -197,7 +197,7 @@ def aoi_hits_stream(spark: SparkSession, source: str, aois: DataFrame, out: str,
         & (F.floor(F.greatest(F.col("a_ymin"), F.col("f_ymin")) / side) == F.col("_gcy"))
     )
     cand = joined.where(keep).withColumn("g", wkb_info(F.col("geometry"), True))
-    hits = cand.where(G.intersects(G.shape(F.col("a_parts")), G.shape(F.col("g.parts"))))
+    hits = cand.where(G.let(G.shape(F.col("g.parts")), lambda s: G.intersects(F.col("a_shape"), s)))
     run_to_sink(hits.select("line_id", "aoi_id", "feature_id"), f"{out}/hits", f"{out}/_checkpoint/hits")
     return spark.read.parquet(f"{out}/hits")
 
