@@ -159,7 +159,7 @@ def test_stream_equals_batch_across_batches_and_restart(spark, tiny, tmp_path):
     st.ingest_stream(spark, f"{src}/*", out, files_per_batch=1)
     for k in (3, 4):
         ordered.where(F.col("slot") == k).drop("slot").coalesce(1).write.parquet(f"{src}/part{k}")
-    streamed = st.ingest_stream(spark, f"{src}/*", out, files_per_batch=1)
+    streamed = st.features_of(st.ingest_stream(spark, f"{src}/*", out, files_per_batch=1))
     batch = pj.geojson_seq_ingest(spark, tiny)
     cols = ["line_id", "feature_id", "geometry", "xmin"]
     assert _rows(streamed, cols) == _rows(batch, cols)

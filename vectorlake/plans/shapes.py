@@ -131,15 +131,16 @@ def wkt_to_wkb(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 def assemble_vertices(vertices: DataFrame, byte_order: str = "little") -> DataFrame:
     """One WKB geometry per feature from vertex rows; invalid features flagged.
 
-    Rows are shuffled once by feature; copies are then removed, points
-    gathered per ring and rings per feature without further exchanges.
-    A task holds whole features only, never more than one geometry's
-    vertices per group.
+    Copies are removed by a partial aggregation on the vertex key; the
+    distinct vertices are then shuffled once by feature, and points are
+    gathered per ring, rings per part and parts per feature without
+    further exchanges.  A group never holds more than one geometry.
     """
     v = vertices.select("feature_key", "geom_type", "part", "ring", "seq", "x", "y", "z")
-    # One shuffle on the feature serves the de-duplication and both
-    # groupings below: each needs only rows of one feature together.
-    v = v.repartition("feature_key").dropDuplicates(["feature_key", "part", "ring", "seq"])
+    # Copies are removed first, with a map-side partial aggregation, so a
+    # feature re-sent many times does not land whole in one task; one
+    # shuffle on the feature then serves all three groupings below.
+    v = v.dropDuplicates(["feature_key", "part", "ring", "seq"]).repartition("feature_key")
     pt = F.struct("seq", "x", "y", "z")
     rings = v.groupBy("feature_key", "part", "ring").agg(
         F.sort_array(F.collect_list(pt)).alias("pts"),

@@ -1,33 +1,31 @@
 """Structured Streaming ingest of GeoJSON text sequences.
 
-Lines arrive as a stream (a folder of Parquet or JSON files landing over
-time).  Re-sent copies of a line, identified by source, line number and
-text, are resolved by ``applyInPandasWithState`` keyed on that identity:
-the first micro-batch that sees a key emits its earliest arrival (then
-lowest ``line_id``) and remembers the key; later copies emit nothing.
-No watermark drops late lines.  Each kept line is parsed once and
-written with its validity to Spark's file sink, whose commit log gives
-exactly-once output across restarts from the same checkpoint.
-
-``stream_aoi_hits`` joins the stream with a fixed AOI table on grid cells
-(a stream-static equi-join; no state) and keeps exact intersections.
+Lines arrive as a stream (a folder of Parquet files landing over time).
+Re-sent copies of a line, identified by source, line number and text,
+are resolved by a streaming aggregation (``min_by`` over arrival time,
+then ``line_id``) held in Spark's state store; no watermark drops late
+lines.  In update mode each micro-batch hands only the keys whose
+earliest copy changed to ``foreachBatch``, which parses them once and
+appends them under a folder named by the batch.  Readers keep, per key,
+the row of the latest batch, so a replayed batch (after a restart from
+the same checkpoint) or a key updated twice never yields two rows.
+
+``stream_aoi_hits`` matches each micro-batch's new features against a
+fixed, prepared AOI table with the grid range join and the exact
+intersection predicate.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import geometry as G
 from ..functions.geometry import boxes_meet
 from ..functions.udfs import parse_geojson, wkb_info
 from ..operators import aois as A
-from ..operators.spatial_join import _raw_level, _size
+from ..operators.spatial_join import bbox_join
 from ..plans.geojson import FEATURE_COLUMNS, clean_line
 from ..session import materialize, prepare, run_folder
 from ..sources.geoparquet import BOX_FIELDS
@@ -40,9 +38,6 @@ LINE_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("text", T.StringType()),
 ])
-KEYED = "line_id long, source string, line_no long, received_at timestamp, text string"
-# Grid levels reach 2**9 = 512 degrees, wider than any longitude range.
-TOP_LEVEL = 9
 
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,28 +46,21 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
         "line_id", "source", "line_no", "received_at", "text")
 
 
-def _first_arrival(key, pdfs, state):
-    """Emit the earliest copy of a line the first time its key is seen."""
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    best = rows.sort_values(["received_at", "line_id"], kind="mergesort").head(1)
-    state.update((True,))
-    yield best[["line_id", "source", "line_no", "received_at", "text"]]
-
-
 def resolve_resends_stream(lines: DataFrame) -> DataFrame:
-    """Streaming form of re-send resolution, keyed by (source, line_no, hash of text)."""
+    """Streaming re-send resolution: per (source, line_no, hash of text), the earliest copy.
+
+    A streaming aggregation kept in Spark's state store; in update mode
+    each micro-batch emits only the keys whose earliest copy changed,
+    which for lines arriving in order means each key once.
+    """
     keyed = lines.where(F.col("text").isNotNull()).withColumn("text_key", F.sha2(F.col("text"), 256))
-    return keyed.groupBy("source", "line_no", "text_key").applyInPandasWithState(
-        _first_arrival, KEYED, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    pick = F.min_by(F.struct("line_id", "received_at", "text"), F.struct("received_at", "line_id"))
+    return keyed.groupBy("source", "line_no", "text_key").agg(pick.alias("k")).select(
+        "source", "line_no", "text_key", "k.line_id", "k.received_at", "k.text")
 
 
-def parsed_stream(lines: DataFrame) -> DataFrame:
-    """Kept lines with their features (or a reason), ready for a sink."""
-    kept = resolve_resends_stream(lines)
+def parse_lines(kept: DataFrame) -> DataFrame:
+    """Kept lines with their feature columns, or a reason when the line is not one valid Feature."""
     c = kept.withColumn("clean", clean_line(F.col("text"))).where(F.length("clean") > 0)
     c = c.withColumn("doc", parse_geojson(F.col("clean")))
     ok = F.coalesce(F.col("doc.valid") & (F.col("doc.root_type") == "Feature"), F.lit(False))
@@ -80,49 +68,89 @@ def parsed_stream(lines: DataFrame) -> DataFrame:
     reason = F.when(~F.coalesce(F.col("doc.valid"), F.lit(False)), F.col("doc.error")).otherwise(
         F.concat(F.lit("not a Feature: "), F.coalesce(F.col("doc.root_type"), F.lit("no type"))))
     return c.select(
-        "line_id", "source", "line_no", "received_at",
+        "source", "line_no", "text_key", "line_id", "received_at",
         *[F.when(ok, f[c]).alias(c) for c in FEATURE_COLUMNS],
         ok.alias("valid"), F.when(~ok, reason).alias("reason"),
     )
 
 
-def run_to_sink(query_df: DataFrame, sink: str, checkpoint: str) -> None:
-    """Run a streaming query over everything available, then stop (restartable)."""
-    q = (query_df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start(sink))
+def run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
+    """Run ``handle(batch_df, batch_id)`` over everything available, then stop.
+
+    Progress and aggregation state live under ``checkpoint``, so a rerun
+    resumes where the last one stopped.
+    """
+    q = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(handle).trigger(availableNow=True).start())
     q.awaitTermination()
     err = q.exception()
     if err is not None:
         raise RuntimeError(str(err))
 
 
-def ingest_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream ``source`` into ``out/lines`` (features and quarantine); return the features."""
+def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    # A replayed batch appends the same rows again; readers keep one per key.
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+        f"{folder}/batch={batch_id}")
+
+
+KEY = ["source", "line_no", "text_key"]
+
+
+def latest_rows(table: DataFrame) -> DataFrame:
+    """One row per line key: the one written by the latest micro-batch."""
+    cols = [c for c in table.columns if c not in KEY and c != "batch"]
+    return table.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select(*KEY, "r.*")
+
+
+def ingest_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
+                  extra=None) -> DataFrame:
+    """Stream ``source`` into ``out/lines`` (features and quarantine); return the features.
+
+    ``extra(parsed_batch)`` may add columns (such as a filter flag) to the
+    rows written for each micro-batch.
+    """
     prepare(spark)
-    run_to_sink(parsed_stream(read_line_stream(spark, source, files_per_batch)), f"{out}/lines",
-                f"{out}/_checkpoint/lines")
-    table = spark.read.parquet(f"{out}/lines")
-    return table.where("valid").select("line_id", "source", "line_no", "received_at", *FEATURE_COLUMNS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(batch)
+        if extra is not None:
+            parsed = extra(parsed)
+        _write_batch(parsed, f"{out}/lines", batch_id)
+
+    run_batches(resolve_resends_stream(read_line_stream(spark, source, files_per_batch)),
+                f"{out}/_checkpoint/lines", handle)
+    return resolved_lines(spark, out)
+
+
+def resolved_lines(spark: SparkSession, out: str) -> DataFrame:
+    return latest_rows(spark.read.parquet(f"{out}/lines"))
+
+
+def features_of(lines: DataFrame) -> DataFrame:
+    return lines.where("valid").select("line_id", "source", "line_no", "received_at", *FEATURE_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/lines").where("not valid").select("line_id", "reason")
+    return resolved_lines(spark, out).where("not valid").select("line_id", "reason")
 
 
 def geojson_seq_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest text-sequence lines as a restartable stream into a feature table."""
     out = out_dir or run_folder(spark, "geojson_seq_stream")
-    return ingest_stream(spark, table_path(tables_dir, "geojson_lines"), out)
+    return features_of(ingest_stream(spark, table_path(tables_dir, "geojson_lines"), out))
 
 
 def box_filter_stream(spark: SparkSession, source: str, out: str, box: tuple,
                       files_per_batch: int | None = None) -> DataFrame:
-    prepare(spark)
-    p = parsed_stream(read_line_stream(spark, source, files_per_batch)).where("valid")
     b = tuple(F.lit(float(v)) for v in box)
-    hits = p.where(F.col("xmin").isNotNull() & boxes_meet(tuple(F.col(c) for c in BOX_FIELDS), b))
-    run_to_sink(hits.select("line_id", "feature_id", *BOX_FIELDS), f"{out}/hits", f"{out}/_checkpoint/hits")
-    return spark.read.parquet(f"{out}/hits")
+
+    def flag(parsed: DataFrame) -> DataFrame:
+        meets = F.col("valid") & F.col("xmin").isNotNull() & boxes_meet(tuple(F.col(c) for c in BOX_FIELDS), b)
+        return parsed.withColumn("hit", F.coalesce(meets, F.lit(False)))
+
+    lines = ingest_stream(spark, source, out, files_per_batch, extra=flag)
+    return lines.where("hit").select("line_id", "feature_id", *BOX_FIELDS)
 
 
 def stream_bbox_filter(spark: SparkSession, tables_dir: str, box: tuple = (176.37, -38.135, 176.39, -38.115),
@@ -132,74 +160,35 @@ def stream_bbox_filter(spark: SparkSession, tables_dir: str, box: tuple = (176.3
     return box_filter_stream(spark, table_path(tables_dir, "geojson_lines"), out, box)
 
 
-def _level(box: tuple, floor_level: int) -> F.Column:
-    raw = _raw_level(_size(*(F.col(c) for c in box)))
-    return F.least(F.greatest(F.coalesce(raw, F.lit(floor_level)), F.lit(floor_level)), F.lit(TOP_LEVEL))
-
-
-def _cells(df: DataFrame, box: tuple, levels: F.Column) -> DataFrame:
-    xmin, ymin, xmax, ymax = (F.col(c) for c in box)
-    d = df.withColumn("_glvl", F.explode(levels))
-    side = F.pow(F.lit(2.0), F.col("_glvl"))
-    return (d.withColumn("_gcx", F.explode(F.sequence(F.floor(xmin / side), F.floor(xmax / side))))
-            .withColumn("_gcy", F.explode(F.sequence(F.floor(ymin / side), F.floor(ymax / side)))))
-
-
-def aoi_cells(aois: DataFrame, floor_level: int) -> DataFrame:
-    """Valid AOIs replicated to their own grid level and every level above it.
-
-    The stream side's box sizes are unknown in advance, so each AOI waits
-    at every coarser level; each copy still covers at most 2×2 cells.
-    """
-    box = ("a_xmin", "a_ymin", "a_xmax", "a_ymax")
-    own = _level(box, floor_level)
-    d = aois.withColumn("_alvl", own)
-    return _cells(d, box, F.sequence(F.col("_alvl"), F.lit(TOP_LEVEL)))
-
-
 def aoi_hits_stream(spark: SparkSession, source: str, aois: DataFrame, out: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Stream every kept feature that intersects a fixed AOI, once per pair."""
+    """Stream every kept feature that intersects a fixed AOI, once per pair.
+
+    Each micro-batch's new lines are matched against the prepared AOIs
+    with the grid range join, then the exact predicate.
+    """
     prepare(spark)
-    prepared = A.prepared_aois(aois)
-    prepared = materialize(spark, prepared, "stream_aois")
-    sizes = prepared.select(_size(*(F.col(c) for c in ("a_xmin", "a_ymin", "a_xmax", "a_ymax"))).alias("s"))
-    stats = sizes.agg(F.percentile_approx(F.when(F.col("s") > 0, F.col("s")), 0.5, 1000).alias("m"),
-                      F.collect_set(_raw_level(F.col("s"))).alias("levels")).first()
-    median = stats["m"]
-    floor_level = math.ceil(math.log2(median)) if median else 0
-    floor_level = min(floor_level, TOP_LEVEL)
-    aoi_levels = sorted({min(max(int(v), floor_level), TOP_LEVEL) for v in (stats["levels"] or [])} | {floor_level})
-    cells = materialize(spark, aoi_cells(prepared, floor_level), "stream_aoi_cells")
-
-    feats = parsed_stream(read_line_stream(spark, source, files_per_batch)).where(
-        "valid and geometry is not null and xmin is not null")
-    fbox = tuple(f"f_{c}" for c in BOX_FIELDS)
-    feats = feats.select("line_id", "feature_id", "geometry",
-                         *[F.col(c).alias(f"f_{c}") for c in BOX_FIELDS])
-    flvl = _level(fbox, floor_level)
-    feats = feats.withColumn("_flvl", flvl)
-    wanted = F.filter(F.array(*[F.lit(v) for v in aoi_levels]), lambda v: v > F.col("_flvl"))
-    fcells = _cells(feats, fbox, F.array_union(F.array(F.col("_flvl")), wanted)).withColumnsRenamed(
-        {"_glvl": "_fglvl", "_gcx": "_fgcx", "_gcy": "_fgcy"})
-    joined = fcells.join(
-        cells,
-        (F.col("_fglvl") == F.col("_glvl")) & (F.col("_fgcx") == F.col("_gcx")) & (F.col("_fgcy") == F.col("_gcy")),
-        "inner",
-    )
-    a_box = tuple(F.col(c) for c in ("a_xmin", "a_ymin", "a_xmax", "a_ymax"))
-    f_box = tuple(F.col(c) for c in fbox)
-    side = F.pow(F.lit(2.0), F.col("_glvl"))
-    keep = (
-        (F.col("_glvl") == F.greatest(F.col("_alvl"), F.col("_flvl")))
-        & boxes_meet(a_box, f_box)
-        & (F.floor(F.greatest(F.col("a_xmin"), F.col("f_xmin")) / side) == F.col("_gcx"))
-        & (F.floor(F.greatest(F.col("a_ymin"), F.col("f_ymin")) / side) == F.col("_gcy"))
-    )
-    cand = joined.where(keep).withColumn("g", wkb_info(F.col("geometry"), True))
-    hits = cand.where(G.let(G.shape(F.col("g.parts")), lambda s: G.intersects(F.col("a_shape"), s)))
-    run_to_sink(hits.select("line_id", "aoi_id", "feature_id"), f"{out}/hits", f"{out}/_checkpoint/hits")
-    return spark.read.parquet(f"{out}/hits")
+    prepared = materialize(spark, A.prepared_aois(aois), "stream_aois")
+    a_box = ("a_xmin", "a_ymin", "a_xmax", "a_ymax")
+    f_box = tuple(f"b_{c}" for c in BOX_FIELDS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(batch)
+        _write_batch(parsed.drop(*FEATURE_COLUMNS[1:]), f"{out}/lines", batch_id)
+        feats = parsed.where("valid and geometry is not null and xmin is not null").select(
+            *KEY, "line_id", "feature_id", "geometry", *[F.col(c).alias(f"b_{c}") for c in BOX_FIELDS])
+        feats = materialize(spark, feats, "stream_batch_features")
+        pairs = bbox_join(prepared.select("aoi_id", *a_box, "a_shape"), feats, a_box, f_box)
+        shaped = pairs.withColumn("g", wkb_info(F.col("geometry"), True))
+        hits = shaped.where(G.let(G.shape(F.col("g.parts")), lambda s: G.intersects(F.col("a_shape"), s)))
+        _write_batch(hits.select(*KEY, "line_id", "aoi_id", "feature_id"), f"{out}/pairs", batch_id)
+
+    run_batches(resolve_resends_stream(read_line_stream(spark, source, files_per_batch)),
+                f"{out}/_checkpoint/lines", handle)
+    latest = latest_rows(spark.read.parquet(f"{out}/lines")).where("valid")
+    pairs = spark.read.parquet(f"{out}/pairs")
+    kept = pairs.join(latest.select(*KEY, "batch_id"), [*KEY, "batch_id"], "left_semi")
+    return kept.select("line_id", "aoi_id", "feature_id").dropDuplicates(["line_id", "aoi_id"])
 
 
 def stream_aoi_hits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
