@@ -112,16 +112,20 @@ def wkb_info_value(blob, with_parts: bool = True) -> dict | None:
     return res
 
 
-@F.udf(WKB_INFO, useArrow=True)
-def _wkb_info_parts(blob):
+def _with_parts(blob):
     return wkb_info_value(blob, True)
 
 
-@F.udf(WKB_INFO, useArrow=True)
-def _wkb_info_noparts(blob):
+def _without_parts(blob):
     return wkb_info_value(blob, False)
 
 
+# The decoders are pure, but marked nondeterministic so that the optimizer
+# never copies a decode into a pushed-down filter and runs it twice.
+_wkb_info_parts = F.udf(_with_parts, WKB_INFO, useArrow=True).asNondeterministic()
+_wkb_info_noparts = F.udf(_without_parts, WKB_INFO, useArrow=True).asNondeterministic()
+
+
 def wkb_info(col: Column | str, with_parts: bool = True) -> Column:
     """Decode a WKB column into header facts, validity flags, ISO WKB and parts."""
     return (_wkb_info_parts if with_parts else _wkb_info_noparts)(col)
@@ -159,8 +163,7 @@ WKT_PARSED = T.StructType([
 ])
 
 
-@F.udf(WKT_PARSED, useArrow=True)
-def parse_wkt(text):
+def _parse_wkt(text):
     """Parse WKT to little-endian ISO WKB with the SRID of a prefix."""
     if text is None:
         return {"valid": False, "error": "null text"}
@@ -214,12 +217,15 @@ def parse_geojson_value(text) -> dict:
     return {"valid": True, "root_type": doc.root_type, "features": feats}
 
 
-@F.udf(GEOJSON_DOC, useArrow=True)
-def parse_geojson(text):
+def _parse_geojson(text):
     """Validate one GeoJSON document and return its features with WKB geometry."""
     return parse_geojson_value(text)
 
 
+parse_wkt = F.udf(_parse_wkt, WKT_PARSED, useArrow=True).asNondeterministic()
+parse_geojson = F.udf(_parse_geojson, GEOJSON_DOC, useArrow=True).asNondeterministic()
+
+
 @F.udf(T.BinaryType(), useArrow=True)
 def pack_wkb(geom_type, parts, has_z, big_endian):
     """Pack assembled parts as ISO WKB.

@@ -44,6 +44,17 @@ def polygon_status(info: str = "g") -> F.Column:
     )
 
 
+def decoded_latest(raw: DataFrame, with_parts: bool = False) -> DataFrame:
+    """The latest row of every building, its geometry decoded, with a reason when unusable."""
+    base = raw.select(
+        "id", "version", "update_time", "region", "geometry",
+        F.col("names.primary").alias("names_primary"),
+        "subtype", "class", "height", "num_floors",
+    )
+    latest = latest_rows(base, SNAPSHOT_COLUMNS)
+    return latest.withColumn("g", wkb_info(F.col("geometry"), with_parts)).withColumn("reason", polygon_status())
+
+
 def current_buildings(raw: DataFrame, with_parts: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split the latest row of every building into (current, quarantine).
 
@@ -52,13 +63,11 @@ def current_buildings(raw: DataFrame, with_parts: bool = False) -> tuple[DataFra
     latest row is unusable is quarantined with a reason; an older version
     never stands in for it.
     """
-    base = raw.select(
-        "id", "version", "update_time", "region", "geometry",
-        F.col("names.primary").alias("names_primary"),
-        "subtype", "class", "height", "num_floors",
-    )
-    latest = latest_rows(base, SNAPSHOT_COLUMNS)
-    decoded = latest.withColumn("g", wkb_info(F.col("geometry"), with_parts)).withColumn("reason", polygon_status())
+    return split_decoded(decoded_latest(raw, with_parts), with_parts)
+
+
+def split_decoded(decoded: DataFrame, with_parts: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(current, quarantine) from the output of ``decoded_latest``."""
     keep = [F.col(c) for c in SNAPSHOT_COLUMNS if c != "geometry"]
     current = decoded.where(F.col("reason").isNull()).select(
         *keep[:4], F.col("g.wkb2d").alias("geometry"), *keep[4:],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import geometry as G
 from ..functions.udfs import wkb_info, wkb_to_geojson, wkb_to_wkt
 from ..operators import buildings as B
-from ..session import prepare, run_folder
+from ..session import materialize, prepare, run_folder
 from ..sources.tables import read_table
 
 # Query box used by the box filters: (xmin, ymin, xmax, ymax).
@@ -31,7 +31,8 @@ def building_current_snapshot(spark: SparkSession, tables_dir: str, out_dir: str
     One row per id from its highest version; buildings whose current row
     has no usable polygon are quarantined with a reason.
     """
-    current, quarantine = B.current_buildings(_raw(spark, tables_dir))
+    decoded = materialize(spark, B.decoded_latest(_raw(spark, tables_dir)), "decoded_buildings")
+    current, quarantine = B.split_decoded(decoded)
     out = out_dir or run_folder(spark, "building_current_snapshot")
     current.write.mode("overwrite").parquet(f"{out}/current")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")

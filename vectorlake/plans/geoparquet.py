@@ -389,7 +389,7 @@ def pruning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", "row_group", *[F.col(c).alias("g_" + c) for c in BOX_FIELDS])
     rg_hits = bbox_join(a, rg_known, a_box, tuple("g_" + c for c in BOX_FIELDS)).select("aoi_id", "path")
     rg_in_known = rg_hits.join(file_hits, ["aoi_id", "path"], "left_semi")
-    rg_in_unknown = rg_hits.join(F.broadcast(unknown_files), "path", "left_semi")
+    rg_in_unknown = rg_hits.join(unknown_files, "path", "left_semi")
     # Row groups with an unknown extent are kept whenever their file is.
     rg_unknown_per_file = extents.where(F.col("xmin").isNull()).groupBy("path").agg(F.count(F.lit(1)).alias("u"))
     unknown_rg_in_known = file_hits.join(rg_unknown_per_file, "path").groupBy("aoi_id").agg(F.sum("u").alias("n"))
@@ -399,7 +399,7 @@ def pruning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("rows_total"),
     ).first()
     n_unknown_files = unknown_files.count()
-    unknown_files_rg = extents.join(F.broadcast(unknown_files), "path", "left_semi").where(
+    unknown_files_rg = extents.join(unknown_files, "path", "left_semi").where(
         F.col("xmin").isNull()).count()
 
     rows = read_geoparquet(spark, [folder])
