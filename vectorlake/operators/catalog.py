@@ -218,7 +218,7 @@ def geo_metadata(footers: DataFrame) -> DataFrame:
     second, fourth and fifth; anything else, or ``xmin > xmax``, gives an
     unknown (null) extent.
     """
-    geo = F.element_at(F.filter("kv", lambda e: e["key"] == "geo"), 1)["value"]
+    geo = F.try_element_at(F.filter("kv", lambda e: e["key"] == "geo"), F.lit(1))["value"]
     d = footers.where(F.col("error").isNull()).select("path", geo.alias("geo"))
     valid = F.col("geo").isNotNull() & F.get_json_object("geo", "$").isNotNull() & F.col("g.columns").isNotNull()
     d = d.withColumn("g", F.from_json("geo", GEO_SCHEMA)).withColumn("geo_valid", F.coalesce(valid, F.lit(False)))
@@ -274,7 +274,7 @@ def row_group_extents(footers: DataFrame, bbox: str = "bbox") -> DataFrame:
 
     def stat(leaf: str, field: str):
         hit = F.filter(chunks, lambda c: c["column_path"] == f"{bbox}.{leaf}")
-        return F.element_at(hit, 1)[field]
+        return F.try_element_at(hit, F.lit(1))[field]
 
     vals = {
         "xmin": stat("xmin", "min_double"), "ymin": stat("ymin", "min_double"),

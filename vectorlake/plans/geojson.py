@@ -174,7 +174,7 @@ def seq_lines(lines: DataFrame) -> DataFrame:
 def seq_features(parsed: DataFrame) -> DataFrame:
     ok = F.col("doc.valid") & (F.col("doc.root_type") == "Feature")
     f = parsed.where(ok).select("line_id", "source", "line_no", "received_at",
-                                F.element_at("doc.features", 1).alias("f"))
+                                F.try_element_at("doc.features", F.lit(1)).alias("f"))
     return f.select("line_id", "source", "line_no", "received_at", *[F.col(f"f.{c}") for c in FEATURE_COLUMNS])
 
 

@@ -64,7 +64,7 @@ def parse_lines(kept: DataFrame) -> DataFrame:
     c = kept.withColumn("clean", clean_line(F.col("text"))).where(F.length("clean") > 0)
     c = c.withColumn("doc", parse_geojson(F.col("clean")))
     ok = F.coalesce(F.col("doc.valid") & (F.col("doc.root_type") == "Feature"), F.lit(False))
-    f = F.element_at("doc.features", 1)
+    f = F.try_element_at("doc.features", F.lit(1))
     reason = F.when(~F.coalesce(F.col("doc.valid"), F.lit(False)), F.col("doc.error")).otherwise(
         F.concat(F.lit("not a Feature: "), F.coalesce(F.col("doc.root_type"), F.lit("no type"))))
     return c.select(
