@@ -222,7 +222,33 @@ def _parse_geojson(text):
     return parse_geojson_value(text)
 
 
+POLYGON_PARSED = T.StructType([
+    T.StructField("error", T.StringType()),
+    T.StructField("geometry", T.BinaryType()),
+    T.StructField("parts", PARTS),
+])
+
+
+def _parse_polygon_geojson(text):
+    """One polygonal geometry from a bare geometry, a Feature or a one-feature collection."""
+    if text is None:
+        return {"error": "null text"}
+    try:
+        doc = gj.parse_document(text)
+    except gj.GeoJsonError as e:
+        return {"error": str(e)}
+    if len(doc.features) != 1:
+        return {"error": "collection must hold exactly one feature"}
+    g = doc.features[0].geometry
+    if g is None:
+        return {"error": "null geometry"}
+    if g.code not in (3, 6):
+        return {"error": "not a polygon: " + wk.TYPE_NAMES[g.code]}
+    return {"geometry": wk.encode(g, keep_zm=False), "parts": parts_of(g)}
+
+
 parse_wkt = F.udf(_parse_wkt, WKT_PARSED, useArrow=True).asNondeterministic()
+parse_polygon_geojson = F.udf(_parse_polygon_geojson, POLYGON_PARSED, useArrow=True).asNondeterministic()
 parse_geojson = F.udf(_parse_geojson, GEOJSON_DOC, useArrow=True).asNondeterministic()
 
 

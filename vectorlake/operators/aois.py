@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..functions.udfs import parse_geojson, wkb_info
+from ..functions.udfs import parse_polygon_geojson
 from ..session import spread
 
 
@@ -15,24 +15,13 @@ def parse_aois(aois: DataFrame, with_parts: bool = False) -> DataFrame:
 
     The text may be a bare geometry, a Feature or a FeatureCollection with
     exactly one Feature, and the geometry must be a Polygon or MultiPolygon.
+    One Arrow-batched parse per row yields the WKB and the working form.
     """
-    doc = F.col("doc")
-    feats = doc["features"]
-    first = feats[0]
-    error = (
-        F.when(F.col("geojson").isNull(), F.lit("null text"))
-        .when(~doc["valid"], doc["error"])
-        .when(F.size(feats) != 1, F.lit("collection must hold exactly one feature"))
-        .when(first["geometry"].isNull(), F.lit("null geometry"))
-        .when(~first["geom_type"].isin("Polygon", "MultiPolygon"), F.concat(F.lit("not a polygon: "), first["geom_type"]))
-    )
-    parsed = (
-        spread(aois.select("aoi_id", "label", "geojson"))
-        .withColumn("doc", parse_geojson(F.col("geojson")))
-        .withColumn("error", error)
-        .withColumn("valid", F.col("error").isNull())
-        .withColumn("geometry", F.when(F.col("valid"), first["geometry"]))
-        .withColumn("parts", F.when(F.col("valid"), wkb_info(F.col("geometry"), True)["parts"]))
+    parsed = spread(aois.select("aoi_id", "label", "geojson")).withColumn(
+        "doc", parse_polygon_geojson(F.col("geojson")))
+    parsed = parsed.select(
+        "aoi_id", "label", F.col("doc.error").isNull().alias("valid"), F.col("doc.geometry").alias("geometry"),
+        F.col("doc.parts").alias("parts"), F.col("doc.error").alias("error"),
     )
     p = F.col("parts")
     cols = [
