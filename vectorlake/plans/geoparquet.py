@@ -214,7 +214,7 @@ def row_fetch(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX, st
     paths, located = _locate(spark, f, box, strict)
     located = materialize(spark, located, "located_rows")
     got = S.fetch_rows(spark, located.select("path", "row_index", "row_group", "row_in_group"),
-                       [F.col("names.primary").alias("names_primary"), "geometry"], paths)
+                       [F.col("names.primary").alias("names_primary"), "geometry"], paths, where=_box_test(box, strict))
     return got.select("path", "row_group", "row_in_group", "names_primary", "geometry")
 
 
@@ -276,7 +276,8 @@ def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None
     kept_groups = S.prune_row_groups(extents, kept_files, box, strict=True)
     located = materialize(spark, S.locate_rows(spark, paths, extents, box, strict=True), "candidates")
     fetched = S.fetch_rows(spark, located.select("path", "row_index"),
-                           ["id", F.col("names.primary").alias("name"), "geometry", "bbox"], paths)
+                           ["id", F.col("names.primary").alias("name"), "geometry", "bbox"], paths,
+                           where=_box_test(box, True))
     shapes = materialize(spark, _dataset_shapes(fetched, keep=("name",)), "candidate_shapes")
     raw = G.overlap_area(aoi_shape["slopes"], F.col("b_shape.slopes"))
     scored = shapes.select(
@@ -324,10 +325,18 @@ def _coarse_cover(boxes: DataFrame, limit: int = 64) -> list[tuple]:
     return [tuple(r[c] for c in BOX_FIELDS) for r in merged.collect()]
 
 
-def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame) -> tuple[DataFrame, list[str]]:
+def _box_test(box: tuple, strict: bool):
+    """The box test on the bare ``bbox`` leaves, in the form Parquet pushdown accepts."""
+    leaves = tuple(F.col(f"bbox.{c}") for c in BOX_FIELDS)
+    return boxes_meet(leaves, tuple(F.lit(float(v)) for v in box), strict)
+
+
+def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame):
     """Dataset rows whose box strictly overlaps some AOI box, found through pruning.
 
-    Returns candidate pairs ``(aoi_id, path, row_index)`` and the kept paths.
+    Returns candidate pairs ``(aoi_id, path, row_index)``, the kept paths
+    and the pushed-down predicate (a cover of all AOI boxes) that every
+    candidate satisfies.
     """
     catalog, geo = C.file_catalog(f), C.geo_metadata(f)
     a_box = ("a_xmin", "a_ymin", "a_xmax", "a_ymax")
@@ -339,17 +348,16 @@ def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame) -> tuple[Da
     paths = [r.path for r in kept.collect()]
     cover = _coarse_cover(aois.select(*[F.col(a).alias(c) for a, c in zip(a_box, BOX_FIELDS)]))
     scan = read_geoparquet(spark, paths)
-    if cover:
-        leaves = tuple(F.col(f"bbox.{c}") for c in BOX_FIELDS)
-        pred = None
-        for b in cover:
-            one = boxes_meet(leaves, tuple(F.lit(float(v)) for v in b), strict=False)
-            pred = one if pred is None else (pred | one)
+    pred = None
+    for b in cover:
+        one = _box_test(b, False)
+        pred = one if pred is None else (pred | one)
+    if pred is not None:
         scan = scan.where(pred)
     rows = S.with_address(scan.select("id", "bbox", "_metadata")).select(
         "path", "row_index", *[F.col(f"bbox.{c}").alias("r_" + c) for c in BOX_FIELDS])
     pairs = bbox_join(aois.select("aoi_id", *a_box), rows, a_box, tuple("r_" + c for c in BOX_FIELDS), strict=True)
-    return pairs.select("aoi_id", "path", "row_index"), paths
+    return pairs.select("aoi_id", "path", "row_index"), paths, pred
 
 
 def aoi_pruned_batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,10 +365,10 @@ def aoi_pruned_batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     aois = materialize(spark, A.prepared_aois(read_table(spark, tables_dir, "aois")), "prepared_aois")
     _, f = _dataset_footers(spark, tables_dir)
-    pairs, paths = pruned_pairs(spark, aois, f)
+    pairs, paths, cover = pruned_pairs(spark, aois, f)
     pairs = materialize(spark, pairs, "candidate_pairs")
     wanted = pairs.select("path", "row_index").distinct()
-    fetched = S.fetch_rows(spark, wanted, ["id", "geometry", "bbox"], paths)
+    fetched = S.fetch_rows(spark, wanted, ["id", "geometry", "bbox"], paths, where=cover)
     shapes = materialize(spark, _dataset_shapes(fetched.select("path", "row_index", "id", "geometry", "bbox"),
                                                 keep=("path", "row_index")), "candidate_shapes")
     joined = pairs.join(shapes, ["path", "row_index"]).join(aois, "aoi_id")
