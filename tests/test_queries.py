@@ -51,6 +51,7 @@ def _duck(folder, table, sql, cols):
     (pb.nested_field_select, pb.NESTED_FIELD_SELECT_SQL, "buildings"),
     (pb.ordered_preview, pb.ORDERED_PREVIEW_SQL, "buildings"),
     (pb.building_revision_summary, pb.REVISION_SUMMARY_SQL, "buildings"),
+    (ps.wkb_profile, ps.WKB_PROFILE_SQL, "wkb_shapes"),
 ])
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_against_reference_sql(spark, data_dir, job, sql, table, which):

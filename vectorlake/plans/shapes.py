@@ -275,3 +275,33 @@ def wkb_source_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         cnt(F.col("ok") & F.col("i.has_z")).alias("with_z"),
         cnt(F.col("ok") & F.col("i.is_empty")).alias("empty"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named wkb_shapes, used by the
+# tests to check wkb_profile: header fields read from the hex text.
+WKB_PROFILE_SQL = """
+WITH b AS (
+  SELECT shape_id, lower(hex(wkb)) AS h, octet_length(wkb) AS n FROM wkb_shapes WHERE wkb IS NOT NULL
+), o AS (
+  SELECT *, CASE WHEN n >= 1 THEN CAST('0x' || substr(h, 1, 2) AS INTEGER) END AS bo FROM b
+), t AS (
+  SELECT *,
+    CASE WHEN bo IN (0, 1) AND n >= 5 THEN CAST('0x' || CASE WHEN bo = 1
+        THEN substr(h, 9, 2) || substr(h, 7, 2) || substr(h, 5, 2) || substr(h, 3, 2)
+        ELSE substr(h, 3, 8) END AS BIGINT) END AS tc
+  FROM o
+), f AS (
+  SELECT *, (tc & 536870912) <> 0 AS has_srid, ((tc & 268435455) % 1000) = 1 AS is_point FROM t
+)
+SELECT shape_id, h AS hex, CAST(n AS INTEGER) AS byte_length, bo AS byte_order, tc AS type_code,
+  CASE
+    WHEN tc IS NULL OR is_point THEN NULL
+    WHEN has_srid AND n >= 13 THEN CAST('0x' || CASE WHEN bo = 1
+        THEN substr(h, 25, 2) || substr(h, 23, 2) || substr(h, 21, 2) || substr(h, 19, 2)
+        ELSE substr(h, 19, 8) END AS BIGINT)
+    WHEN NOT has_srid AND n >= 9 THEN CAST('0x' || CASE WHEN bo = 1
+        THEN substr(h, 17, 2) || substr(h, 15, 2) || substr(h, 13, 2) || substr(h, 11, 2)
+        ELSE substr(h, 11, 8) END AS BIGINT)
+  END AS first_count
+FROM f
+"""
