@@ -135,3 +135,79 @@ def test_compaction_report_matches_python(spark, tiny):
         assert (r.bytes_per_vertex is None) == (verts == 0)
         if verts:
             assert math.isclose(r.bytes_per_vertex, r.bytes_compact / verts)
+
+
+def _segments(g):
+    segs, pts = [], []
+    for kind, _, ring in wk.iter_rings(g):
+        if kind == 1:
+            pts.append(ring[0][:2])
+            segs.append((ring[0][:2], ring[0][:2]))
+        else:
+            pts.extend(p[:2] for p in ring[:1])
+            segs.extend((ring[i][:2], ring[i + 1][:2]) for i in range(len(ring) - 1))
+    return segs, pts
+
+
+def _orient(a, b, c):
+    return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+
+
+def _on(p, a, b):
+    return min(a[0], b[0]) <= p[0] <= max(a[0], b[0]) and min(a[1], b[1]) <= p[1] <= max(a[1], b[1])
+
+
+def _cross(s, t):
+    (a, b), (c, d) = s, t
+    d1, d2, d3, d4 = _orient(c, d, a), _orient(c, d, b), _orient(a, b, c), _orient(a, b, d)
+    if ((d1 > 0 > d2) or (d1 < 0 < d2)) and ((d3 > 0 > d4) or (d3 < 0 < d4)):
+        return True
+    return (d1 == 0 and _on(a, c, d)) or (d2 == 0 and _on(b, c, d)) or (d3 == 0 and _on(c, a, b)) or \
+        (d4 == 0 and _on(d, a, b))
+
+
+def _inside(p, g):
+    n = 0
+    for kind, _, ring in wk.iter_rings(g):
+        if kind != 3:
+            continue
+        for i in range(len(ring) - 1):
+            (x0, y0), (x1, y1) = ring[i][:2], ring[i + 1][:2]
+            if (y0 > p[1]) != (y1 > p[1]) and p[0] < x0 + (p[1] - y0) * (x1 - x0) / (y1 - y0):
+                n += 1
+    return n % 2 == 1
+
+
+def _intersects(a, b):
+    sa, pa = _segments(a)
+    sb, pb_ = _segments(b)
+    if any(_cross(s, t) for s in sa for t in sb):
+        return True
+    return any(_inside(p, b) for p in pa) or any(_inside(p, a) for p in pb_)
+
+
+def _box(g):
+    xs = [p[0] for _, _, r in wk.iter_rings(g) for p in r]
+    ys = [p[1] for _, _, r in wk.iter_rings(g) for p in r]
+    return min(xs), min(ys), max(xs), max(ys)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_pair_jobs_match_python(spark, data_dir, which):
+    from vectorlake.plans import overlay as po
+
+    folder = os.path.join(data_dir, which)
+    aois = {r.aoi_id: wk.decode(bytes(r.geometry)).geom
+            for r in po.aoi_geometry(spark, folder).where("valid").collect()}
+    blds = {r.id: wk.decode(bytes(r.geometry)).geom for r in pb.building_current_snapshot(spark, folder).collect()}
+    abox = {k: _box(g) for k, g in aois.items()}
+    bbox = {k: _box(g) for k, g in blds.items()}
+    closed = {(a, b) for a, p in abox.items() for b, q in bbox.items()
+              if p[0] <= q[2] and q[0] <= p[2] and p[1] <= q[3] and q[1] <= p[3]}
+    strict = {(a, b) for a, b in closed
+              if abox[a][0] < bbox[b][2] and bbox[b][0] < abox[a][2] and abox[a][1] < bbox[b][3]
+              and bbox[b][1] < abox[a][3]}
+    hits = {(a, b) for a, b in closed if _intersects(aois[a], blds[b])}
+    assert set(map(tuple, po.bbox_pairs(spark, folder).collect())) == closed
+    assert set(map(tuple, po.bbox_pairs_strict(spark, folder).collect())) == strict
+    assert set(map(tuple, po.intersecting_pairs(spark, folder).collect())) == hits

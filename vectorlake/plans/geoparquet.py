@@ -312,11 +312,11 @@ def _coarse_cover(boxes: DataFrame, limit: int = 64) -> list[tuple]:
     levels = list(range(-20, 31))
     cx = (F.col("xmin") + F.col("xmax")) / 2
     cy = (F.col("ymin") + F.col("ymax")) / 2
-    counts = boxes.agg(*[
-        F.count_distinct(F.floor(cx / F.lit(2.0 ** lv)), F.floor(cy / F.lit(2.0 ** lv))).alias(f"l{i}")
-        for i, lv in enumerate(levels)
-    ]).first()
-    level = next((lv for i, lv in enumerate(levels) if counts[f"l{i}"] <= limit), levels[-1])
+    at = boxes.select(cx.alias("cx"), cy.alias("cy"), F.explode(F.array(*[F.lit(v) for v in levels])).alias("lv"))
+    side_at = F.pow(F.lit(2.0), F.col("lv"))
+    occupied = at.select("lv", F.floor(F.col("cx") / side_at).alias("gx"), F.floor(F.col("cy") / side_at).alias("gy"))
+    counts = {r.lv: r["count"] for r in occupied.distinct().groupBy("lv").count().collect()}
+    level = next((lv for lv in levels if counts.get(lv, 0) <= limit), levels[-1])
     side = F.lit(2.0 ** level)
     merged = boxes.groupBy(F.floor(cx / side).alias("cx"), F.floor(cy / side).alias("cy")).agg(
         F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"),
