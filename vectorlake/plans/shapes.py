@@ -222,7 +222,7 @@ def assemble_vertices(vertices: DataFrame, byte_order: str = "little") -> DataFr
 
 
 def vertices_to_wkb(spark: SparkSession, tables_dir: str, byte_order: str = "little") -> DataFrame:
-    """Assemble surveyed vertex rows into ISO WKB, one geometry per feature."""
+    """Assemble vertex rows into ISO WKB, one geometry per feature."""
     return assemble_vertices(_shapes(spark, tables_dir, "vertices"), byte_order)
 
 
