@@ -51,6 +51,19 @@ def _finite(*cols: Column) -> Column:
 
 
 def _level_stats(df: DataFrame, box: tuple[str, str, str, str], with_median: bool):
+    """Grid levels present on one side (and its median box size), kept on the DataFrame object.
+
+    A side joined several times (the same AOI table against files, row
+    groups and rows) is scanned for its statistics once.
+    """
+    cache = df.__dict__.setdefault("_grid_level_stats", {})
+    key = (tuple(box), with_median)
+    if key not in cache:
+        cache[key] = _compute_level_stats(df, box, with_median)
+    return cache[key]
+
+
+def _compute_level_stats(df: DataFrame, box: tuple[str, str, str, str], with_median: bool):
     xmin, ymin, xmax, ymax = (F.col(c) for c in box)
     size = _size(xmin, ymin, xmax, ymax)
     aggs = [F.collect_set(_raw_level(size)).alias("levels")]

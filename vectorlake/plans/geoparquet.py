@@ -343,7 +343,8 @@ def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame):
     files = catalog.where("error is null").select("path").join(
         geo.where("is_primary").select("path", *[F.col(c).alias("f_" + c) for c in BOX_FIELDS]), "path", "left")
     known = files.where(F.col("f_xmin").isNotNull())
-    hit = bbox_join(aois.select("aoi_id", *a_box), known, a_box, tuple("f_" + c for c in BOX_FIELDS), strict=True)
+    left = aois.select("aoi_id", *a_box)
+    hit = bbox_join(left, known, a_box, tuple("f_" + c for c in BOX_FIELDS), strict=True)
     kept = hit.select("path").union(files.where(F.col("f_xmin").isNull()).select("path")).distinct()
     paths = [r.path for r in kept.collect()]
     cover = _coarse_cover(aois.select(*[F.col(a).alias(c) for a, c in zip(a_box, BOX_FIELDS)]))
@@ -356,7 +357,7 @@ def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame):
         scan = scan.where(pred)
     rows = S.with_address(scan.select("id", "bbox", "_metadata")).select(
         "path", "row_index", *[F.col(f"bbox.{c}").alias("r_" + c) for c in BOX_FIELDS])
-    pairs = bbox_join(aois.select("aoi_id", *a_box), rows, a_box, tuple("r_" + c for c in BOX_FIELDS), strict=True)
+    pairs = bbox_join(left, rows, a_box, tuple("r_" + c for c in BOX_FIELDS), strict=True)
     return pairs.select("aoi_id", "path", "row_index"), paths, pred
 
 
