@@ -259,6 +259,7 @@ def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None
     prepare(spark)
     parsed = A.parse_aois(read_table(spark, tables_dir, "aois"))
     if aoi_id is None:
+        parsed = materialize(spark, parsed, "parsed_aois")
         first = parsed.where("valid").agg(F.min("aoi_id")).first()[0]
         aoi_id = first
     row = parsed.where(F.col("aoi_id") == F.lit(aoi_id)).select("valid", "geometry", *BOX_FIELDS, "area").first()
