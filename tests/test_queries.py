@@ -100,6 +100,9 @@ def test_best_match_laws_and_agreement(spark, tiny):
     by_aoi = {r.aoi_id: r for r in best}
     for r in one:
         assert by_aoi[r.aoi_id].building_id == r.building_id
+    named = max(by_aoi)
+    got = pg.best_overlap_search(spark, tiny, aoi_id=named).collect()
+    assert [(r.aoi_id, r.building_id) for r in got] == [(named, by_aoi[named].building_id)]
 
 
 def test_pair_queries_nest(spark, tiny):

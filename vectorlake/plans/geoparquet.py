@@ -257,11 +257,13 @@ def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None
     lowest valid AOI.  Stage counts are written next to the result.
     """
     prepare(spark)
-    parsed = A.parse_aois(read_table(spark, tables_dir, "aois"))
+    raw = read_table(spark, tables_dir, "aois")
     if aoi_id is None:
-        parsed = materialize(spark, parsed, "parsed_aois")
-        first = parsed.where("valid").agg(F.min("aoi_id")).first()[0]
-        aoi_id = first
+        parsed = materialize(spark, A.parse_aois(raw), "parsed_aois")
+        aoi_id = parsed.where("valid").agg(F.min("aoi_id")).first()[0]
+    else:
+        # Filter before parsing: the parser is opaque to the optimizer.
+        parsed = A.parse_aois(raw.where(F.col("aoi_id") == F.lit(aoi_id)))
     row = parsed.where(F.col("aoi_id") == F.lit(aoi_id)).select("valid", "geometry", *BOX_FIELDS, "area").first()
     out_cols = "aoi_id bigint, building_id string, name string, overlap_area double, building_area double"
     if row is None or not row["valid"]:
