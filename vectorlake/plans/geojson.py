@@ -233,10 +233,11 @@ def building_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collections_by_region(lines: DataFrame) -> DataFrame:
     """One compact FeatureCollection per region, features by id.
 
-    Feature text is first joined in id-prefix buckets (many tasks per
-    region), and only the ordered bucket chunks are joined per region.
+    Feature text is first joined in buckets by the first three characters
+    of the id (for hex ids, 4,096 per region, spread over many tasks), and
+    only the ordered bucket chunks are joined per region.
     """
-    bucket = F.substring("id", 1, 2)
+    bucket = F.substring("id", 1, 3)
     chunks = lines.groupBy("region", bucket.alias("b")).agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("id", "line"))), lambda x: x["line"]), ",")
         .alias("chunk"),
