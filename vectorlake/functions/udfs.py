@@ -147,6 +147,22 @@ def wkb_to_wkt(blob):
     return None if g is None else wt.format_wkt(g)
 
 
+def _readable_wkt(blob):
+    if blob is None:
+        return None
+    try:
+        d = wk.decode(bytes(blob))
+    except wk.WkbError:
+        return None
+    if d.nonfinite or wk.has_unclosed_ring(d.geom):
+        return None
+    return wt.format_wkt(d.geom)
+
+
+# WKT of blobs that are readable (complete, finite, closed rings), else null.
+readable_wkt = F.udf(_readable_wkt, T.StringType(), useArrow=True).asNondeterministic()
+
+
 @F.udf(T.StringType(), useArrow=True)
 def wkb_to_geojson(blob):
     """Compact GeoJSON geometry text of a readable blob; null otherwise."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..functions.udfs import pack_wkb, parse_wkt, wkb_info, wkb_to_wkt
+from ..functions.udfs import pack_wkb, parse_wkt, readable_wkt, wkb_info
 from ..session import prepare, run_folder
 from ..sources.tables import read_table
 
@@ -89,9 +89,9 @@ def wkb_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geometry_to_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """WKT text, exact to the last bit, for every readable blob."""
-    norm = wkb_normalize(spark, tables_dir).where("valid")
-    return norm.select("shape_id", wkb_to_wkt(F.col("wkb")).alias("wkt"))
+    """WKT text, exact to the last bit, for every readable blob (one decode per row)."""
+    d = _shapes(spark, tables_dir, "wkb_shapes").select("shape_id", readable_wkt(F.col("wkb")).alias("wkt"))
+    return d.where(F.col("wkt").isNotNull())
 
 
 def parse_wkt_table(df: DataFrame, text: str = "wkt", srid_col: str | None = "srid",
