@@ -334,8 +334,8 @@ def _box_test(box: tuple, strict: bool):
     return boxes_meet(leaves, tuple(F.lit(float(v)) for v in box), strict)
 
 
-def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame):
-    """Dataset rows whose box strictly overlaps some AOI box, found through pruning.
+def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame, strict: bool = True):
+    """Dataset rows whose box meets some AOI box (strictly by default), found through pruning.
 
     Returns candidate pairs ``(aoi_id, path, row_index)``, the kept paths
     and the pushed-down predicate (a cover of all AOI boxes) that every
@@ -347,7 +347,7 @@ def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame):
         geo.where("is_primary").select("path", *[F.col(c).alias("f_" + c) for c in BOX_FIELDS]), "path", "left")
     known = files.where(F.col("f_xmin").isNotNull())
     left = aois.select("aoi_id", *a_box)
-    hit = bbox_join(left, known, a_box, tuple("f_" + c for c in BOX_FIELDS), strict=True)
+    hit = bbox_join(left, known, a_box, tuple("f_" + c for c in BOX_FIELDS), strict=strict)
     kept = hit.select("path").union(files.where(F.col("f_xmin").isNull()).select("path")).distinct()
     paths = [r.path for r in kept.collect()]
     cover = _coarse_cover(aois.select(*[F.col(a).alias(c) for a, c in zip(a_box, BOX_FIELDS)]))
@@ -360,7 +360,7 @@ def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame):
         scan = scan.where(pred)
     rows = S.with_address(scan.select("id", "bbox", "_metadata")).select(
         "path", "row_index", *[F.col(f"bbox.{c}").alias("r_" + c) for c in BOX_FIELDS])
-    pairs = bbox_join(left, rows, a_box, tuple("r_" + c for c in BOX_FIELDS), strict=True)
+    pairs = bbox_join(left, rows, a_box, tuple("r_" + c for c in BOX_FIELDS), strict=strict)
     return pairs.select("aoi_id", "path", "row_index"), paths, pred
 
 
@@ -414,10 +414,15 @@ def pruning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     unknown_files_rg = extents.join(unknown_files, "path", "left_semi").where(
         F.col("xmin").isNull()).count()
 
-    rows = read_geoparquet(spark, [folder])
-    shapes = materialize(spark, _dataset_shapes(rows), "dataset_shapes")
-    pairs = O.with_intersects(O.candidate_pairs(aois, shapes, strict=False))
-    pairs = O.with_overlap(pairs)
+    # Row stages: box candidates through pruning, geometry fetched for them only.
+    cand, paths, cover = pruned_pairs(spark, aois, f, strict=False)
+    cand = materialize(spark, cand, "candidate_pairs")
+    wanted = cand.select("path", "row_index").distinct()
+    fetched = S.fetch_rows(spark, wanted, ["id", "geometry", "bbox"], paths, where=cover)
+    shapes = materialize(spark, _dataset_shapes(fetched.select("path", "row_index", "id", "geometry", "bbox"),
+                                                keep=("path", "row_index")), "candidate_shapes")
+    pairs = cand.join(shapes, ["path", "row_index"]).join(aois, "aoi_id")
+    pairs = O.with_overlap(O.with_intersects(pairs))
     row_counts = pairs.groupBy("aoi_id").agg(
         F.count(F.lit(1)).alias("bbox_rows"),
         F.count(F.when(F.col("intersects"), 1)).alias("exact_rows"),
