@@ -185,3 +185,24 @@ def test_minify_matches_python(spark, tiny):
     got = pj.geojson_minify(spark, tiny).join(
         spark.read.parquet(os.path.join(tiny, "geojson_docs.parquet")).select("doc_id", "body"), "doc_id").collect()
     assert got and all(r.compact == gj.minify(r.body) for r in got)
+
+
+def test_overlap_reports_agree(spark, tiny):
+    overlap = [r for r in po.overlap_pairs(spark, tiny).collect()]
+    hits = set(map(tuple, po.intersecting_pairs(spark, tiny).collect()))
+    by_aoi = {}
+    for r in overlap:
+        if r.overlap_area > 0:
+            by_aoi.setdefault(r.aoi_id, []).append((-r.overlap_area, r.building_id))
+    want = {(a, i + 1, b) for a, lst in by_aoi.items() for i, (_, b) in enumerate(sorted(lst)[:3])}
+    got = {(r.aoi_id, r.rank, r.building_id) for r in po.top_k_overlaps(spark, tiny).collect()}
+    assert got == want
+    cov = {r.aoi_id: r for r in po.aoi_coverage(spark, tiny).collect()}
+    for a, r in cov.items():
+        assert r.intersecting == sum(1 for x, _ in hits if x == a)
+        assert r.overlapping == len(by_aoi.get(a, []))
+        assert r.covered_area == pytest.approx(-sum(v for v, _ in by_aoi.get(a, [])), abs=1e-15)
+    counts = {}
+    for _, b in hits:
+        counts[b] = counts.get(b, 0) + 1
+    assert {r.id: r.aoi_count for r in po.buildings_in_aois(spark, tiny).collect()} == counts
