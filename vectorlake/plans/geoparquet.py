@@ -334,22 +334,38 @@ def _box_test(box: tuple, strict: bool):
     return boxes_meet(leaves, tuple(F.lit(float(v)) for v in box), strict)
 
 
-def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame, strict: bool = True):
+A_BOX = ("a_xmin", "a_ymin", "a_xmax", "a_ymax")
+
+
+def _file_boxes(f: DataFrame) -> DataFrame:
+    """Readable files with their primary geometry extent (null when unknown)."""
+    catalog, geo = C.file_catalog(f), C.geo_metadata(f)
+    return catalog.where("error is null").select("path").join(
+        geo.where("is_primary").select("path", *[F.col(c).alias("f_" + c) for c in BOX_FIELDS]), "path", "left")
+
+
+def _file_hits(left: DataFrame, files: DataFrame, strict: bool) -> DataFrame:
+    """(aoi_id, path) for every AOI and file whose known extent meets the AOI box."""
+    known = files.where(F.col("f_xmin").isNotNull())
+    return bbox_join(left, known, A_BOX, tuple("f_" + c for c in BOX_FIELDS), strict=strict).select("aoi_id", "path")
+
+
+def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame, strict: bool = True,
+                 left: DataFrame | None = None, paths: list[str] | None = None):
     """Dataset rows whose box meets some AOI box (strictly by default), found through pruning.
 
     Returns candidate pairs ``(aoi_id, path, row_index)``, the kept paths
     and the pushed-down predicate (a cover of all AOI boxes) that every
-    candidate satisfies.
+    candidate satisfies.  ``left`` (the AOI boxes) and ``paths`` (files
+    already kept) may be passed by a caller that has them.
     """
-    catalog, geo = C.file_catalog(f), C.geo_metadata(f)
-    a_box = ("a_xmin", "a_ymin", "a_xmax", "a_ymax")
-    files = catalog.where("error is null").select("path").join(
-        geo.where("is_primary").select("path", *[F.col(c).alias("f_" + c) for c in BOX_FIELDS]), "path", "left")
-    known = files.where(F.col("f_xmin").isNotNull())
-    left = aois.select("aoi_id", *a_box)
-    hit = bbox_join(left, known, a_box, tuple("f_" + c for c in BOX_FIELDS), strict=strict)
-    kept = hit.select("path").union(files.where(F.col("f_xmin").isNull()).select("path")).distinct()
-    paths = [r.path for r in kept.collect()]
+    a_box = A_BOX
+    left = left if left is not None else aois.select("aoi_id", *a_box)
+    if paths is None:
+        files = _file_boxes(f)
+        kept = _file_hits(left, files, strict).select("path").union(
+            files.where(F.col("f_xmin").isNull()).select("path")).distinct()
+        paths = [r.path for r in kept.collect()]
     cover = _coarse_cover(aois.select(*[F.col(a).alias(c) for a, c in zip(a_box, BOX_FIELDS)]))
     scan = read_geoparquet(spark, paths)
     pred = None
@@ -388,14 +404,12 @@ def pruning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     aois = materialize(spark, A.prepared_aois(read_table(spark, tables_dir, "aois")), "prepared_aois")
     folder, f = _dataset_footers(spark, tables_dir)
-    catalog, geo, extents = C.file_catalog(f), C.geo_metadata(f), C.row_group_extents(f)
-    a_box = ("a_xmin", "a_ymin", "a_xmax", "a_ymax")
+    catalog, extents = C.file_catalog(f), C.row_group_extents(f)
+    a_box = A_BOX
     a = aois.select("aoi_id", *a_box)
-    files = catalog.where("error is null").select("path").join(
-        geo.where("is_primary").select("path", *[F.col(c).alias("f_" + c) for c in BOX_FIELDS]), "path", "left")
+    files = _file_boxes(f)
     unknown_files = files.where(F.col("f_xmin").isNull()).select("path")
-    file_hits = bbox_join(a, files.where(F.col("f_xmin").isNotNull()), a_box,
-                          tuple("f_" + c for c in BOX_FIELDS)).select("aoi_id", "path")
+    file_hits = materialize(spark, _file_hits(a, files, strict=False), "file_hits")
     # Row groups with a known extent that meet the AOI, in a file kept for it.
     rg_known = extents.where(F.col("xmin").isNotNull()).select(
         "path", "row_group", *[F.col(c).alias("g_" + c) for c in BOX_FIELDS])
@@ -415,7 +429,8 @@ def pruning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("xmin").isNull()).count()
 
     # Row stages: box candidates through pruning, geometry fetched for them only.
-    cand, paths, cover = pruned_pairs(spark, aois, f, strict=False)
+    kept_paths = [r.path for r in file_hits.select("path").union(unknown_files).distinct().collect()]
+    cand, paths, cover = pruned_pairs(spark, aois, f, strict=False, left=a, paths=kept_paths)
     cand = materialize(spark, cand, "candidate_pairs")
     wanted = cand.select("path", "row_index").distinct()
     fetched = S.fetch_rows(spark, wanted, ["id", "geometry", "bbox"], paths, where=cover)
