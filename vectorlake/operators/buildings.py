@@ -91,7 +91,11 @@ def with_measures(df: DataFrame, parts: str = "parts") -> DataFrame:
 
 
 def prepared_buildings(raw: DataFrame, extra: tuple[str, ...] = (), with_parts: bool = True) -> DataFrame:
-    """Current buildings with box, area and (``with_parts``) the edge form used by pair predicates."""
+    """Current buildings with box, area and (``with_parts``) their parts.
+
+    Pair predicates build the edge form from the parts per candidate pair,
+    which keeps the written table to about two doubles per vertex.
+    """
     current, _ = current_buildings(raw, with_parts=True)
     p = F.col("parts")
     return current.select(
@@ -99,7 +103,7 @@ def prepared_buildings(raw: DataFrame, extra: tuple[str, ...] = (), with_parts:
         *[F.col(c) for c in extra],
         *G.bbox_cols(p, "b_"),
         G.area(p).alias("b_area"),
-        *([G.shape(p).alias("b_shape")] if with_parts else []),
+        *([p.alias("b_parts")] if with_parts else []),
     )
 
 

@@ -128,7 +128,7 @@ def top_k_overlaps(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFram
 def aoi_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid AOI: buildings touching it, buildings overlapping it and covered area."""
     a, b = prepared_sides(spark, tables_dir)
-    pairs = O.with_overlap(O.with_intersects(O.candidate_pairs(a, b, strict=False)))
+    pairs = O.with_intersects_and_overlap(O.candidate_pairs(a, b, strict=False))
     per_aoi = pairs.groupBy("aoi_id").agg(
         F.count(F.when(F.col("intersects"), 1)).alias("intersecting"),
         F.count(F.when(F.col("overlap_area") > 0, 1)).alias("overlapping"),
@@ -158,7 +158,7 @@ def polygon_filter(buildings: DataFrame, polygon_wkt: str) -> DataFrame:
     box = tuple(F.lit(v) for v in (min(xs), min(ys), max(xs), max(ys)))
     near = buildings.where(G.boxes_meet(tuple(F.col(c) for c in O.B_BOX), box))
     near = materialize(buildings.sparkSession, near, "near_polygon")
-    return near.where(G.intersects(F.col("b_shape"), shape))
+    return near.where(G.let(G.shape(F.col("b_parts")), lambda b: G.intersects(b, shape)))
 
 
 def intersects_filter(spark: SparkSession, tables_dir: str, polygon_wkt: str = DEFAULT_POLYGON) -> DataFrame:
