@@ -153,13 +153,13 @@ def _look_up(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, by: tuple[str, ...] | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row, which has a ``length`` from 1 to ``capacity``.
 
     Offsets are gapless from 0 within a sequence.  ``pieces`` is read three
-    times and must give the same rows each time, so pass a written table,
-    and only the columns needed to tell the rows apart.  Repeated rows each
-    get a place of their own.
+    times and must give the same rows each time, so pass a written table.
+    ``by`` names the columns that tell rows apart, all of them by default;
+    give it where others are wide.  Repeated rows each get their own place.
     """
     spark = pieces.sparkSession
     ship_package(spark)
@@ -171,11 +171,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     # Ranks are taken in small groups, so that a frequent length is no single task's work.
     groups = F.broadcast(spark.createDataFrame([(n, -(-c // RANKED_TOGETHER)) for n, c in found.items()], "_length bigint, _groups bigint"))
     names = pieces.columns
-    grouped = pieces.join(groups, F.col("length") == F.col("_length")).withColumn("_group", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in names]), "_groups"))
+    told_apart = [F.col(f"`{c}`") for c in by or names]
+    grouped = pieces.join(groups, F.col("length") == F.col("_length")).withColumn("_group", F.pmod(F.xxhash64(*told_apart), "_groups"))
     sizes = grouped.groupBy("_length", "_group").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("_length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("_length", "_group").orderBy(*[F.col(f"`{c}`") for c in names])
+    within = Window.partitionBy("_length", "_group").orderBy(*told_apart)
     ranked = grouped.withColumn("_row", F.row_number().over(within) - 1).join(starts, ["_length", "_group"])
     schema = ", ".join([*[f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in names], "sequence_id bigint", "offset bigint"])
     return ranked.select(*[F.col(f"`{c}`") for c in names], (F.col("_before") + F.col("_row")).alias("_rank")).mapInArrow(_look_up(slots), schema)

@@ -12,18 +12,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, run_folder
 from ..sources.tables import read_table
-from . import decontaminate, near_duplicates, packing, quality_rules, secret_scan
+from . import decontaminate, id_matrices, language_id, lm_scoring, near_duplicates, packing, quality_model, quality_rules, secret_scan, warc
 from .tokens import token_pieces
 
 SEQUENCE_TOKENS = 4096
 
+# Ids take 8 bytes each, so this many stay near 50 MB as a hash table.
+BROADCAST_IDS = 1_000_000
+
 
 def _digest(parts) -> F.Column:
     return F.sha2(F.array_join(parts, ","), 256)
 
 
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: counts per base rule and the places of all findings."""
     found = secret_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
@@ -66,8 +73,55 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
     ``tokenizer`` defaults to the word-level BPE file in the folder that the
     environment variable ``TOKENIZER_DIR`` names.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = tokenizer or _default_tokenizer()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS)
     narrow = materialize(spark, pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     return packing.pack(narrow, SEQUENCE_TOKENS)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC files and list the records read back from them."""
+    folder = run_folder(spark, "warc")
+    warc.write_warc(read_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_warc(spark, folder, with_payload=False)
+    return records.select(
+        F.col("record_key").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"), "url",
+    )
+
+
+def token_id_matrices(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as packed id matrices and list what each sequence holds."""
+    docs = read_table(spark, tables_dir, "documents")
+    return id_matrices.write_id_matrices(docs, tokenizer or _default_tokenizer(), SEQUENCE_TOKENS)
+
+
+def likeness_to_good_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more every document reads like those labelled good than like the whole corpus."""
+    good = read_table(spark, tables_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id", F.lit(True).alias("is_target")).distinct()
+    if good.count() <= BROADCAST_IDS:
+        good = F.broadcast(good)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    return lm_scoring.score_documents(docs).withColumnRenamed("id", "doc_id")
+
+
+def _held_out(parts: int, part: int) -> F.Column:
+    """Documents kept from training, by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", _held_out(5, 0).alias("held_out"))
+    model = language_id.train(docs.where(~F.col("held_out")))
+    return language_id.identify(docs.drop("lang"), model)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", _held_out(3, 1).alias("held_out"))
+    described = materialize(spark, quality_model.with_features(docs), "features")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    model = quality_model.train(described.where(~F.col("held_out")).join(labels, "doc_id"))
+    return quality_model.with_score(described, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -119,3 +119,19 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", ledger: str |
     named = F.transform(current, lambda f: F.struct(
         f["start"].alias("start"), F.array_position(names, f["rule"]).alias("order"), F.substring_index(f["rule"], "@", 1).alias("kind"), f["end"].alias("end")))
     return rows.join(found, "blob", "left").select(*[F.col(f"`{c}`") for c in kept], "blob", F.sort_array(named).alias("findings"))
+
+
+def redact(scanned: DataFrame, text: str = "text", mask: str = "[REDACTED]") -> DataFrame:
+    """Replace every finding in ``text`` by ``mask``; overlapping findings become one."""
+    body = F.col(text)
+    start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("parts"))
+
+    def cut(seen: Column, f: Column) -> Column:
+        before = F.array(F.substring(body, (seen["end"] + 1).cast("int"), (f["start"] - seen["end"]).cast("int")))
+        parts = F.when(f["start"] >= seen["end"], F.concat(seen["parts"], before)).otherwise(seen["parts"])
+        return F.struct(F.greatest(seen["end"], f["end"]).alias("end"), parts.alias("parts"))
+
+    def rest(seen: Column) -> Column:
+        return F.array_join(F.concat(seen["parts"], F.array(F.substring(body, (seen["end"] + 1).cast("int"), F.length(body)))), mask)
+
+    return scanned.withColumn(text, F.when(F.size("findings") > 0, F.aggregate("findings", start, cut, rest)).otherwise(body))
