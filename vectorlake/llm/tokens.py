@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 
-CACHED_WORDS = 300_000
+# About 250 bytes each.
+CACHED_WORDS = 1_200_000
 
 
 class Encoder:
     """Encode texts word by word, remembering the ids of words seen before.
 
-    It fits tokenizers that drop white space, so that a text's ids are those
-    of its words in a row.  The memory is emptied when it is full.
+    It fits tokenizers that ignore case and drop white space, so that a
+    text's ids are those of its words in a row.  A full memory keeps what it
+    has: the words met first are mostly the frequent ones.
     """
 
     _open: dict[str, "Encoder"] = {}
@@ -29,6 +32,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        self._encode([".", ","])
 
     @classmethod
     def of(cls, path: str) -> "Encoder":
@@ -38,17 +42,30 @@ class Encoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        found = {w: array("I", e.ids).tobytes() for w, e in zip(words, encoded, strict=True)}
+        if len(self.known) < CACHED_WORDS:
+            self.known.update(found)
+        return found
+
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
+        if "<|" not in text:  # special tokens are told by their case
+            text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known = {"": b""}
-                new = list(set(words) - {""})
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[w] = np.array(e.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        known = self.known
+        new = set(words).difference(known)
+        if not new:
+            return b"".join(map(known.__getitem__, words))
+        # Letters before a full stop or comma are a token run of their own.
+        ended = {w: w[:-1] for w in new if w[-1] in ".," and w[:-1].lower().isalpha()}
+        found = self._encode(list((new.difference(ended) | set(ended.values())).difference(known)))
+        found |= {w: (found.get(stem) or known[stem]) + known[w[-1]] for w, stem in ended.items()}
+        if len(known) < CACHED_WORDS:
+            known.update(found)
+            return b"".join(map(known.__getitem__, words))
+        return b"".join([known[w] if w in known else found[w] for w in words])
 
 
 def _cut(path: str, limit: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
