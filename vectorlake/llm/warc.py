@@ -45,13 +45,13 @@ def _name(key: str) -> str:
     return f"<urn:page:{quote(key, safe='')}>"
 
 
-def record_bytes(key: str, url: str | None, payload: bytes | None, size: int, digest: bytes, refers_to: str | None, date: str) -> bytes:
+def record_bytes(key: str, url: str | None, payload: bytes, size: int, digest: bytes, refers_to: str | None, date: str) -> bytes:
     """One gzip member: a response, or a revisit when ``refers_to`` names the page with the payload.
 
     A revisit keeps the HTTP header, and with it the payload's length.
     """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
-    block = http if refers_to is not None else http + (payload or b"")
+    block = http if refers_to is not None else http + payload
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": _name(key),
@@ -104,9 +104,17 @@ def _writer(folder: str, limit: int, date: str) -> Callable[[Iterator[pa.RecordB
         from pyspark import TaskContext
 
         files = _Files(folder, TaskContext.get().partitionId(), limit)
+        revisits: dict[bytes, str] = {}
+        of = None
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                files.write(record_bytes(*[x.as_py() for x in row], date))
+                name, first, url, payload, size, digest = (x.as_py() for x in row)
+                if name != of:
+                    of, revisits = name, {}
+                if payload is None:
+                    revisits[digest] = first
+                else:
+                    files.write(record_bytes(name, url, payload, size, digest, revisits.get(digest), date))
         files.close()
         if files.done:
             yield pa.RecordBatch.from_pylist(files.done)
@@ -135,7 +143,8 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"), body.alias("payload"), F.octet_length(body).cast("bigint").alias("size"), F.unhex(F.sha1(body)).alias("digest"))
-    copies = rows.where(F.col("size") >= REVISIT_FROM_BYTES).groupBy("digest").agg(F.max("key").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    large = rows.where(F.col("size") >= REVISIT_FROM_BYTES).select("key", "digest")
+    copies = large.groupBy("digest").agg(F.max("key").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
     limits = _range_limits(rows.select("key"), ranges)
 
     @F.pandas_udf("int")
@@ -145,18 +154,19 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
         out[known] = np.searchsorted(limits, keys[known].to_numpy(limits.dtype), "right") if len(limits) else 0
         return pd.Series(out)
 
-    revisits = F.col("first") != F.col("key")
+    # A page's row meets the note that it is a revisit in its range, so payloads move only once.
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    notes = large.join(copies, "digest").where("key <> first").select("key", "digest", text("first").alias("first")).distinct()
     placed = (
-        rows.join(copies, "digest", "left")
-        .select("key", text("key").alias("name"), "url", F.when(~F.coalesce(revisits, F.lit(False)), F.col("payload")).alias("payload"), "size", "digest", F.when(revisits, text("first")).alias("refers_to"))
+        rows.unionByName(notes, allowMissingColumns=True)
         .withColumn("range", range_of("key"))
         .repartitionById(ranges, "range")
-        .sortWithinPartitions("key", "digest", "url")
+        .sortWithinPartitions("key", F.col("payload").isNotNull(), "digest", "url")
+        .select(text("key").alias("name"), "first", "url", "payload", "size", "digest")
     )
     fs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(fs)
-    placed.select("name", "url", "payload", "size", "digest", "refers_to").mapInArrow(_writer(folder, file_bytes, date), MANIFEST).write.parquet(f"{folder}/_manifest")
+    placed.mapInArrow(_writer(folder, file_bytes, date), MANIFEST).write.parquet(f"{folder}/_manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/_manifest")
 
 
