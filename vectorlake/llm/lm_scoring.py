@@ -99,7 +99,10 @@ def _send_pairs(models, parts: int, hot: np.ndarray) -> Callable[[Batches], Batc
     """
 
     def run(batches: Batches) -> Batches:
+        from pyspark import TaskContext
+
         m = models.value
+        block = TaskContext.get().partitionId() << 32
         held: list[tuple[np.ndarray, ...]] = []
         known: list[np.ndarray] = []
 
@@ -115,7 +118,7 @@ def _send_pairs(models, parts: int, hot: np.ndarray) -> Callable[[Batches], Batc
                 x = x[order]
                 packed.append(pa.array([x[a:b].tobytes() for a, b in zip(start, [*start[1:], len(x)], strict=True)], pa.binary()))
             rest = [np.concatenate(known).tobytes(), *[b""] * (len(there) - 1)]
-            return pa.RecordBatch.from_arrays([pa.array(there), *packed, pa.array(rest, pa.binary())], names=_SENT_NAMES)
+            return pa.RecordBatch.from_arrays([pa.array(there), pa.array(np.full(len(there), block)), *packed, pa.array(rest, pa.binary())], names=_SENT_NAMES)
 
         size = 0
         for ids, target, owner, before, words in _texts(batches):
@@ -139,40 +142,53 @@ def _send_pairs(models, parts: int, hot: np.ndarray) -> Callable[[Batches], Batc
             size += len(pair)
             if size >= BUFFERED_PAIRS:
                 yield flush()
-                held, known, size = [], [], 0
+                held, known, size, block = [], [], 0, block + 1
         if known:
             yield flush()
 
     return run
 
 
-_SENT = "part bigint, ids binary, target binary, low binary, high binary, own binary, known binary"
+_SENT = "part bigint, block bigint, ids binary, target binary, low binary, high binary, own binary, known binary"
 _SENT_NAMES = [f.split()[0] for f in _SENT.split(", ")]
 _KNOWN = np.dtype([("id", "<i8"), ("tokens", "<i8"), ("every", "<f8"), ("target", "<f8")])
 _LOSSES = "id bigint, tokens bigint, every double, target double"
 
 
 def _count_pairs(models) -> Callable[[pa.Table], pa.Table]:
-    """Count the pairs of one part and add up what they contribute to each document."""
+    """Count the pairs of one part; return what they add to the documents of each block, packed again."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, target, low, high, own, known = (
-            np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-            for c, t in zip(_SENT_NAMES[1:], (np.int64, bool, np.uint32, np.uint8, np.uint32, _KNOWN), strict=True))
+        columns = [table.column(c).to_pylist() for c in _SENT_NAMES[2:]]
+        ids, target, low, high, own = (np.frombuffer(b"".join(c), t) for c, t in zip(columns, (np.int64, bool, np.uint32, np.uint8, np.uint32), strict=False))
         pair, at = np.unique(low.astype(np.int64) | (high.astype(np.int64) << 32), return_inverse=True)
         own = own.astype(np.int64)
         counts = np.stack([np.bincount(at, own, len(pair)), np.bincount(at, own * target, len(pair))], 1)
         logs = models.value.pair_logs(pair[at], own, target, counts[at])
-        docs, owner = np.unique(ids, return_inverse=True)
-        sums = _by_document(owner, logs, len(docs))
-        return pa.table({
-            "id": np.concatenate([known["id"], docs]), "tokens": np.concatenate([known["tokens"], np.zeros(len(docs), np.int64)]),
-            "every": np.concatenate([known["every"], sums[:, 0]]), "target": np.concatenate([known["target"], sums[:, 1]]),
-        })
+
+        # The pairs of a document are neighbours within a block.
+        ends = np.cumsum([len(c) for c in columns[3]])
+        block = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        starts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (block[1:] != block[:-1])])[: len(ids)])
+        sums = np.zeros(len(starts), _KNOWN)
+        sums["id"] = ids[starts]
+        if len(starts):
+            sums["every"], sums["target"] = np.add.reduceat(logs, starts, 0).T
+        cuts = np.searchsorted(starts, np.concatenate([[0], ends]))
+        packed = [sums[a:b].tobytes() + known for a, b, known in zip(cuts[:-1], cuts[1:], columns[5], strict=True)]
+        return pa.table({"block": table.column("block"), "sums": pa.array(packed, pa.binary())})
 
     return run
 
 
+def _add_up(table: pa.Table) -> pa.Table:
+    """Losses of the documents of one block, from all parts."""
+    sums = np.frombuffer(b"".join(table.column("sums").to_pylist()), _KNOWN)
+    ids, at = np.unique(sums["id"], return_inverse=True)
+    added = {c: np.bincount(at, sums[c], len(ids)) for c in ("tokens", "every", "target")}
+    return pa.table({"id": ids, **added, "tokens": added["tokens"].astype(np.int64)})
+
+
 def score_documents(docs: DataFrame, target: str = "is_target", key: str = "doc_id", text: str = "text", hot_pair: int = HOT_PAIR) -> DataFrame:
     """One row per key: (id, tokens, target_loss, background_loss, score).
 
@@ -206,7 +222,10 @@ def score_documents(docs: DataFrame, target: str = "is_target", key: str = "doc_
     models = spark.sparkContext.broadcast(_Models(counts))
     parts = max(1, total // PAIRS_PER_PART)
     sent = rows.mapInArrow(_send_pairs(models, parts, hot), _SENT)
-    losses = sent.groupBy("part").applyInArrow(_count_pairs(models), _LOSSES)
+    losses = (
+        sent.groupBy("part").applyInArrow(_count_pairs(models), "block bigint, sums binary")
+        .groupBy("block").applyInArrow(_add_up, _LOSSES)
+    )
     per_token = lambda c: F.try_divide(-F.sum(c), F.sum("tokens"))
     return losses.groupBy("id").agg(F.sum("tokens").alias("tokens"), per_token("target").alias("target_loss"), per_token("every").alias("background_loss")).select(
         F.when(F.col("id") != missing, F.col("id")).alias("id"), "tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
