@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ from .arrays import U64, hashed_words, mix
 WORD_BITS = 20
 WORDS = 1 << WORD_BITS
 PRIOR = 2.0
-PAIRS_PER_PART = 2_000_000
+PAIRS_PER_PART = 1_000_000
 HOT_PAIR = 10_000_000
-BUFFERED_PAIRS = 1_500_000
+BUFFERED_PAIRS = 750_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -159,15 +160,16 @@ def _count_pairs(models) -> Callable[[pa.Table], pa.Table]:
     """Count the pairs of one part; return what they add to the documents of each block, packed again."""
 
     def run(table: pa.Table) -> pa.Table:
-        columns = [table.column(c).to_pylist() for c in _SENT_NAMES[2:]]
-        ids, target, low, high, own = (np.frombuffer(b"".join(c), t) for c, t in zip(columns, (np.int64, bool, np.uint32, np.uint8, np.uint32), strict=False))
-        pair, at = np.unique(low.astype(np.int64) | (high.astype(np.int64) << 32), return_inverse=True)
-        own = own.astype(np.int64)
+        def read(column: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+        ids, target, own = read("ids", np.int64), read("target", bool), read("own", np.uint32).astype(np.int64)
+        pair, at = np.unique(read("low", np.uint32).astype(np.int64) | (read("high", np.uint8).astype(np.int64) << 32), return_inverse=True)
         counts = np.stack([np.bincount(at, own, len(pair)), np.bincount(at, own * target, len(pair))], 1)
         logs = models.value.pair_logs(pair[at], own, target, counts[at])
 
         # The pairs of a document are neighbours within a block.
-        ends = np.cumsum([len(c) for c in columns[3]])
+        ends = np.cumsum(pc.binary_length(table.column("high")).to_numpy())
         block = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
         starts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (block[1:] != block[:-1])])[: len(ids)])
         sums = np.zeros(len(starts), _KNOWN)
@@ -175,7 +177,7 @@ def _count_pairs(models) -> Callable[[pa.Table], pa.Table]:
         if len(starts):
             sums["every"], sums["target"] = np.add.reduceat(logs, starts, 0).T
         cuts = np.searchsorted(starts, np.concatenate([[0], ends]))
-        packed = [sums[a:b].tobytes() + known for a, b, known in zip(cuts[:-1], cuts[1:], columns[5], strict=True)]
+        packed = [sums[a:b].tobytes() + known for a, b, known in zip(cuts[:-1], cuts[1:], table.column("known").to_pylist(), strict=True)]
         return pa.table({"block": table.column("block"), "sums": pa.array(packed, pa.binary())})
 
     return run
