@@ -138,7 +138,8 @@ def train(labelled: DataFrame, key: str = "doc_id", label: str = "lang", text: s
     known = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"), F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)).alias("draw")).where("label is not null and text is not null")
     sizes = known.groupBy("label").agg(F.count("*").alias("n"))
     limits = sizes.select(F.col("label").alias("_label"), (F.lit(sample * float(1 << 30)) / F.lit(max(1, sizes.count())) / F.col("n")).alias("below"))
-    chosen = known.join(limits, (F.col("label") == F.col("_label")) & (F.col("draw") < F.col("below"))).select("label", "text")
+    # One row per language, of which the model holds a column each.
+    chosen = known.join(F.broadcast(limits), (F.col("label") == F.col("_label")) & (F.col("draw") < F.col("below"))).select("label", "text")
     rows = chosen.mapInArrow(_count_subwords, "label string, buckets binary, counts binary").orderBy("label", "buckets", "counts").collect()
     return fit([(r["label"], np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["counts"], np.float32)) for r in rows])
 
