@@ -82,14 +82,18 @@ class _Models:
         self.share = (PRIOR * (words + 1) / (words.sum(0) + WORDS)).astype(np.float32)
         self.context = counts[WORDS:]
 
-    def pair_logs(self, pairs: np.ndarray, own: np.ndarray, target: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log of the smoothed pair counts without the document's own, times its occurrences."""
+    def pair_excess(self, pairs: np.ndarray, own: np.ndarray, target: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What pairs that a document has ``own`` times add to its target loss minus its background loss.
+
+        Pair counts are smoothed by the share of the second word, after the document's own are taken out.
+        """
         others = counts - np.stack([own, own * target], 1)
-        return own[:, None] * np.log(others + self.share[pairs & (WORDS - 1)])
+        return _excess(others + self.share[pairs & (WORDS - 1)], own)
 
 
-def _by_document(owner: np.ndarray, logs: np.ndarray, n: int) -> np.ndarray:
-    return np.stack([np.bincount(owner, logs[:, c], n) for c in (0, 1)], 1)
+def _excess(counts: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    every, target = np.log(counts).T
+    return uses * (every - target)
 
 
 def _send_pairs(models, parts: int, hot: np.ndarray) -> Callable[[Batches], Batches]:
@@ -108,16 +112,16 @@ def _send_pairs(models, parts: int, hot: np.ndarray) -> Callable[[Batches], Batc
         known: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            ids, target, pair, own = (np.concatenate(x) for x in zip(*held, strict=True))
+            doc, target, pair, own = (np.concatenate(x) for x in zip(*held, strict=True))
             part = (mix(pair.astype(U64)) % U64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             there, start = np.unique(part[order], return_index=True)
             if not len(there):
                 there, start = np.zeros(1, np.int64), np.zeros(1, np.int64)
-            packed = []
-            for x in (ids, target, (pair & 0xFFFFFFFF).astype(np.uint32), (pair >> 32).astype(np.uint8), own.astype(np.uint32)):
-                x = x[order]
-                packed.append(pa.array([x[a:b].tobytes() for a, b in zip(start, [*start[1:], len(x)], strict=True)], pa.binary()))
+            spans = [slice(a, b) for a, b in zip(start, [*start[1:], len(order)], strict=True)]
+            packed = [pa.array([_steps(doc[order[s]]).tobytes() for s in spans], pa.binary())]
+            for x in (target, (pair & 0xFFFFFFFF).astype(np.uint32), (pair >> 32).astype(np.uint8), own.astype(np.uint32)):
+                packed.append(pa.array([x[order[s]].tobytes() for s in spans], pa.binary()))
             rest = [np.concatenate(known).tobytes(), *[b""] * (len(there) - 1)]
             return pa.RecordBatch.from_arrays([pa.array(there), pa.array(np.full(len(there), block)), *packed, pa.array(rest, pa.binary())], names=_SENT_NAMES)
 
@@ -130,16 +134,16 @@ def _send_pairs(models, parts: int, hot: np.ndarray) -> Callable[[Batches], Batc
             uses = np.bincount(at, own, len(context))
             by = context >> WORD_BITS
             others = m.context[context & (WORDS - 1)] - np.stack([uses, uses * target[by]], 1)
-            logs = _by_document(by, -uses[:, None] * np.log(others + PRIOR), n)
+            excess = np.bincount(by, -_excess(others + PRIOR, uses), n)
             if len(hot):
                 at = np.minimum(np.searchsorted(hot[:, 0], pair), len(hot) - 1)
                 found = hot[at, 0] == pair
-                logs += _by_document(owner[found], m.pair_logs(pair[found], own[found], target[owner[found]], hot[at[found], 1:]), n)
+                excess += np.bincount(owner[found], m.pair_excess(pair[found], own[found], target[owner[found]], hot[at[found], 1:]), n)
                 owner, pair, own = owner[~found], pair[~found], own[~found]
             out = np.zeros(n, _KNOWN)
-            out["id"], out["tokens"], out["every"], out["target"] = ids, np.bincount(by, uses, n), logs[:, 0], logs[:, 1]
+            out["id"], out["tokens"], out["excess"] = ids, np.bincount(by, uses, n), excess
+            held.append((owner + sum(map(len, known)), target[owner], pair, own))
             known.append(out)
-            held.append((ids[owner], target[owner], pair, own))
             size += len(pair)
             if size >= BUFFERED_PAIRS:
                 yield flush()
@@ -150,10 +154,14 @@ def _send_pairs(models, parts: int, hot: np.ndarray) -> Callable[[Batches], Batc
     return run
 
 
-_SENT = "part bigint, block bigint, ids binary, target binary, low binary, high binary, own binary, known binary"
+_SENT = "part bigint, block bigint, docs binary, target binary, low binary, high binary, own binary, known binary"
 _SENT_NAMES = [f.split()[0] for f in _SENT.split(", ")]
-_KNOWN = np.dtype([("id", "<i8"), ("tokens", "<i8"), ("every", "<f8"), ("target", "<f8")])
-_LOSSES = "id bigint, tokens bigint, every double, target double"
+_KNOWN = np.dtype([("id", "<i8"), ("tokens", "<i8"), ("excess", "<f8")])
+
+
+def _steps(numbers: np.ndarray) -> np.ndarray:
+    """Rising numbers as differences: small values that compress well."""
+    return np.diff(numbers, prepend=0).astype(np.uint32)
 
 
 def _count_pairs(models) -> Callable[[pa.Table], pa.Table]:
@@ -163,41 +171,38 @@ def _count_pairs(models) -> Callable[[pa.Table], pa.Table]:
         def read(column: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
 
-        ids, target, own = read("ids", np.int64), read("target", bool), read("own", np.uint32).astype(np.int64)
+        target, own = read("target", bool), read("own", np.uint32).astype(np.int64)
         pair, at = np.unique(read("low", np.uint32).astype(np.int64) | (read("high", np.uint8).astype(np.int64) << 32), return_inverse=True)
         counts = np.stack([np.bincount(at, own, len(pair)), np.bincount(at, own * target, len(pair))], 1)
-        logs = models.value.pair_logs(pair[at], own, target, counts[at])
-
-        # The pairs of a document are neighbours within a block.
-        ends = np.cumsum(pc.binary_length(table.column("high")).to_numpy())
-        block = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-        starts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (block[1:] != block[:-1])])[: len(ids)])
-        sums = np.zeros(len(starts), _KNOWN)
-        sums["id"] = ids[starts]
-        if len(starts):
-            sums["every"], sums["target"] = np.add.reduceat(logs, starts, 0).T
-        cuts = np.searchsorted(starts, np.concatenate([[0], ends]))
-        packed = [sums[a:b].tobytes() + known for a, b, known in zip(cuts[:-1], cuts[1:], table.column("known").to_pylist(), strict=True)]
-        return pa.table({"block": table.column("block"), "sums": pa.array(packed, pa.binary())})
+        excess = models.value.pair_excess(pair[at], own, target, counts[at])
+        docs, sums, end = [], [], 0
+        for steps in table.column("docs").to_pylist():
+            doc = np.cumsum(np.frombuffer(steps, np.uint32))
+            start, end = end, end + len(doc)
+            there, first = np.unique(doc, return_index=True)
+            docs.append(_steps(there).tobytes())
+            sums.append((np.add.reduceat(excess[start:end], first) if len(doc) else excess[:0]).astype(np.float32).tobytes())
+        return pa.table({"block": table.column("block"), "docs": pa.array(docs, pa.binary()), "sums": pa.array(sums, pa.binary()), "known": table.column("known")})
 
     return run
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Losses of the documents of one block, from all parts."""
-    sums = np.frombuffer(b"".join(table.column("sums").to_pylist()), _KNOWN)
-    ids, at = np.unique(sums["id"], return_inverse=True)
-    added = {c: np.bincount(at, sums[c], len(ids)) for c in ("tokens", "every", "target")}
-    return pa.table({"id": ids, **added, "tokens": added["tokens"].astype(np.int64)})
+    """Excess losses of the documents of one block, from all parts."""
+    known = np.frombuffer(b"".join(table.column("known").to_pylist()), _KNOWN)
+    total = known["excess"].copy()
+    for docs, sums in zip(table.column("docs").to_pylist(), table.column("sums").to_pylist(), strict=True):
+        total[np.cumsum(np.frombuffer(docs, np.uint32), dtype=np.int64)] += np.frombuffer(sums, np.float32)
+    return pa.table({"id": known["id"], "tokens": known["tokens"], "excess": total})
 
 
 def score_documents(docs: DataFrame, target: str = "is_target", key: str = "doc_id", text: str = "text", hot_pair: int = HOT_PAIR) -> DataFrame:
-    """One row per key: (id, tokens, target_loss, background_loss, score).
+    """One row per key: (id, tokens, score).
 
     ``target`` is a boolean column that marks the target documents; null
     means no.  Keys are whole numbers; rows that share one, or have none,
     are scored as one document.  Texts without words, null ones included,
-    have no losses and a null score.
+    have a null score.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -225,9 +230,8 @@ def score_documents(docs: DataFrame, target: str = "is_target", key: str = "doc_
     parts = max(1, total // PAIRS_PER_PART)
     sent = rows.mapInArrow(_send_pairs(models, parts, hot), _SENT)
     losses = (
-        sent.groupBy("part").applyInArrow(_count_pairs(models), "block bigint, sums binary")
-        .groupBy("block").applyInArrow(_add_up, _LOSSES)
+        sent.groupBy("part").applyInArrow(_count_pairs(models), "block bigint, docs binary, sums binary, known binary")
+        .groupBy("block").applyInArrow(_add_up, "id bigint, tokens bigint, excess double")
     )
-    per_token = lambda c: F.try_divide(-F.sum(c), F.sum("tokens"))
-    return losses.groupBy("id").agg(F.sum("tokens").alias("tokens"), per_token("target").alias("target_loss"), per_token("every").alias("background_loss")).select(
-        F.when(F.col("id") != missing, F.col("id")).alias("id"), "tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
+    return losses.groupBy("id").agg(F.sum("tokens").alias("tokens"), F.try_divide(F.sum("excess"), F.sum("tokens")).alias("score")).select(
+        F.when(F.col("id") != missing, F.col("id")).alias("id"), "tokens", "score")
