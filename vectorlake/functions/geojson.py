@@ -16,7 +16,7 @@ import re
 from typing import NamedTuple
 
 from .numbers import json_number
-from .wkb import TYPE_NAMES, Geom
+from .wkb import MAX_DEPTH, TYPE_NAMES, Geom
 
 JSON_WS = " \t\n\r"
 GEOMETRY_CODES = {name: code for code, name in TYPE_NAMES.items()}
@@ -36,6 +36,11 @@ def _reject_constant(name: str):
 _DECODER = json.JSONDecoder(parse_constant=_reject_constant)
 
 
+def well_formed(text: str) -> str:
+    """``text`` with lone surrogates, which an escape can smuggle in, as question marks."""
+    return text.encode("utf-8", "replace").decode()
+
+
 def minify(text: str) -> str:
     """Remove white space outside strings, keeping everything else as written."""
     return _MINIFY.sub(lambda m: m.group(1) or "", text)
@@ -69,6 +74,10 @@ def _decode_at(s: str, i: int):
         return _DECODER.raw_decode(s, i)
     except json.JSONDecodeError as e:
         raise GeoJsonError(f"malformed JSON at {e.pos}") from None
+    except RecursionError:
+        raise GeoJsonError(f"values nested too deeply at {i}") from None
+    except ValueError as e:  # such as a number of too many digits
+        raise GeoJsonError(str(e)) from None
 
 
 def _expect(s: str, i: int, ch: str) -> int:
@@ -153,7 +162,10 @@ def _number(v) -> bool:
 def _position(p) -> tuple:
     if not isinstance(p, list) or len(p) not in (2, 3) or not all(_number(v) for v in p):
         raise GeoJsonError("a position needs two or three numbers")
-    x, y = float(p[0]), float(p[1])
+    try:
+        x, y = float(p[0]), float(p[1])
+    except OverflowError:
+        raise GeoJsonError("coordinate out of range") from None
     if not (math.isfinite(x) and math.isfinite(y)):
         raise GeoJsonError("non-finite coordinate")
     return (x, y)
@@ -184,7 +196,7 @@ def _list(seq, what: str) -> list:
     return seq
 
 
-def geometry_from_object(obj) -> Geom:
+def geometry_from_object(obj, depth: int = 0) -> Geom:
     """Validate a decoded geometry object and return it as 2-D ``Geom``."""
     if not isinstance(obj, dict):
         raise GeoJsonError("geometry is not an object")
@@ -194,7 +206,9 @@ def geometry_from_object(obj) -> Geom:
     if t == "GeometryCollection":
         if "geometries" not in obj:
             raise GeoJsonError("GeometryCollection without geometries")
-        members = [geometry_from_object(g) for g in _list(obj["geometries"], "geometries")]
+        if depth == MAX_DEPTH:
+            raise GeoJsonError("collections nested too deeply")
+        members = [geometry_from_object(g, depth + 1) for g in _list(obj["geometries"], "geometries")]
         return Geom(7, False, False, members)
     if "coordinates" not in obj:
         raise GeoJsonError(f"{t} without coordinates")
@@ -231,7 +245,7 @@ def _id_text(s: str, members: dict) -> str | None:
     if value is None:
         return None
     if isinstance(value, str):
-        return value
+        return well_formed(value)
     return minify(s[start:stop])
 
 
@@ -266,7 +280,7 @@ def root_type(text: str | None) -> str | None:
     if end != len(s) or not isinstance(value, dict):
         return None
     t = value.get("type")
-    return t if isinstance(t, str) else None
+    return well_formed(t) if isinstance(t, str) else None
 
 
 def parse_document(text: str | None) -> Document:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 EDGE = T.StructType([
     T.StructField("x0", T.DoubleType()), T.StructField("y0", T.DoubleType()),
     T.StructField("x1", T.DoubleType()), T.StructField("y1", T.DoubleType()),
-    T.StructField("areal", T.BooleanType()),
+    T.StructField("areal", T.BooleanType()), T.StructField("part", T.IntegerType()),
 ])
 SLOPE_EDGE = T.StructType([
     T.StructField("s", T.DoubleType()),
@@ -114,7 +114,7 @@ def outer_clockwise(parts: Column) -> Column:
 # Edges
 
 
-def _ring_edges(r: Column, areal: bool) -> Column:
+def _ring_edges(r: Column, areal: bool, part: Column) -> Column:
     """Consecutive vertex pairs of one ring or line, in stored order."""
     x, y = r["x"], r["y"]
     n = F.size(x)
@@ -123,6 +123,7 @@ def _ring_edges(r: Column, areal: bool) -> Column:
         F.sequence(F.lit(0), n - 2),
         lambda i: F.struct(
             x[i].alias("x0"), y[i].alias("y0"), x[i + 1].alias("x1"), y[i + 1].alias("y1"), a.alias("areal"),
+            part.alias("part"),
         ),
     )
     return F.when(n >= 2, seg).otherwise(F.array().cast(T.ArrayType(EDGE)))
@@ -153,16 +154,17 @@ def _oriented_rings(rings: Column) -> Column:
 def edges(parts: Column) -> Column:
     """Every segment, oriented so outer rings run counter-clockwise and holes clockwise.
 
-    Points become zero-length segments; ``areal`` marks polygon edges.
+    Points become zero-length segments; ``areal`` marks polygon edges and
+    ``part`` numbers the part that an edge belongs to.
     """
-    def part_edges(p):
+    def part_edges(p, i):
         rings = p["rings"]
-        poly = F.flatten(F.transform(_oriented_rings(rings), lambda r: _ring_edges(r, True)))
-        line = F.flatten(F.transform(rings, lambda r: _ring_edges(r, False)))
+        poly = F.flatten(F.transform(_oriented_rings(rings), lambda r: _ring_edges(r, True, i)))
+        line = F.flatten(F.transform(rings, lambda r: _ring_edges(r, False, i)))
         point = F.transform(
             rings,
             lambda r: F.struct(r["x"][0].alias("x0"), r["y"][0].alias("y0"), r["x"][0].alias("x1"),
-                               r["y"][0].alias("y1"), F.lit(False).alias("areal")),
+                               r["y"][0].alias("y1"), F.lit(False).alias("areal"), i.alias("part")),
         )
         return F.when(p["kind"] == 3, poly).when(p["kind"] == 2, line).otherwise(point)
 
@@ -220,18 +222,59 @@ def _pair_integral(e: Column, f: Column) -> Column:
     return F.when(w <= 0, F.lit(0.0)).when(d0 * d1 >= 0, same_side).otherwise(crossing)
 
 
+def _window(slopes: Column) -> Column:
+    """The box of some edges, a little higher than they are, so that none reaches its top or bottom."""
+    right = lambda e: e["yl"] + (e["xr"] - e["xl"]) * e["k"]
+    low = F.array_min(F.transform(slopes, lambda e: F.least(e["yl"], right(e))))
+    high = F.array_max(F.transform(slopes, lambda e: F.greatest(e["yl"], right(e))))
+    return F.struct(
+        F.array_min(F.transform(slopes, lambda e: e["xl"])).alias("x0"), F.array_max(F.transform(slopes, lambda e: e["xr"])).alias("x1"),
+        (low - (high - low) / 16).alias("y0"), ((high - low) * 1.125).alias("height"),
+    )
+
+
+def _cut_to_window(e: Column, w: Column) -> Column:
+    """An edge within the window's width, moved to its corner, and flattened where it leaves its height.
+
+    What lies above or below the window cannot change an overlap inside it.
+    """
+    clamp = lambda v, low, high: F.least(F.greatest(v, low), high)
+    zero = F.lit(0.0)
+    xl, xr = F.greatest(e["xl"], w["x0"]), F.least(e["xr"], w["x1"])
+    start = (e["yl"] - w["y0"]) + (xl - e["xl"]) * e["k"]
+    ends = F.struct((xl - w["x0"]).alias("xl"), (xr - w["x0"]).alias("xr"), start.alias("yl"), (start + (xr - xl) * e["k"]).alias("yr"))
+
+    def pieces(c: Column) -> Column:
+        at = lambda y: F.coalesce(c["xl"] + F.try_divide(y - c["yl"], e["k"]), c["xl"])
+        first = clamp(F.least(at(zero), at(w["height"])), c["xl"], c["xr"])
+        last = clamp(F.greatest(at(zero), at(w["height"])), c["xl"], c["xr"])
+        left, right = clamp(c["yl"], zero, w["height"]), clamp(c["yr"], zero, w["height"])
+        piece = lambda a, b, y, k: F.struct(e["s"].alias("s"), a.alias("xl"), y.alias("yl"), b.alias("xr"), k.alias("k"))
+        return F.array(piece(c["xl"], first, left, zero), piece(first, last, left, e["k"]), piece(last, c["xr"], right, zero))
+
+    return let(ends, pieces)
+
+
 def overlap_area(slopes_a: Column, slopes_b: Column) -> Column:
-    """Planar area of the intersection of two polygonal geometries."""
-    total = F.aggregate(
-        slopes_a,
-        F.lit(0.0),
-        lambda acc, e: acc + F.aggregate(
-            F.filter(slopes_b, lambda f: (f["xr"] > e["xl"]) & (f["xl"] < e["xr"])),
+    """Planar area of the intersection of two polygonal geometries.
+
+    The first geometry is cut to the second one's box, and both are moved
+    there, before anything is summed.  The terms are then no larger than
+    that box, so a large area leaves no rounding error behind when its many
+    edges cancel out.
+    """
+    def within(w: Column) -> Column:
+        near = F.filter(slopes_a, lambda e: (e["xr"] > w["x0"]) & (e["xl"] < w["x1"]))
+        cut = F.filter(F.flatten(F.transform(near, lambda e: _cut_to_window(e, w))), lambda e: e["xr"] > e["xl"])
+        moved = F.transform(slopes_b, lambda f: F.struct(
+            f["s"].alias("s"), (f["xl"] - w["x0"]).alias("xl"), (f["yl"] - w["y0"]).alias("yl"), (f["xr"] - w["x0"]).alias("xr"), f["k"].alias("k")))
+        return let(moved, lambda m: F.aggregate(cut, F.lit(0.0), lambda total, e: total + F.aggregate(
+            F.filter(m, lambda f: (f["xr"] > e["xl"]) & (f["xl"] < e["xr"])),
             F.lit(0.0),
-            lambda acc2, f: acc2 + e["s"] * f["s"] * _pair_integral(e, f),
-        ),
-    )
-    return F.greatest(total * -0.5, F.lit(0.0))
+            lambda part, f: part + e["s"] * f["s"] * _pair_integral(e, f),
+        )))
+
+    return F.greatest(F.coalesce(let(_window(slopes_b), within), F.lit(0.0)) * -0.5, F.lit(0.0))
 
 
 def positive_overlap(overlap: Column, area_a: Column, area_b: Column, rel: float = 1e-12) -> Column:
@@ -275,16 +318,15 @@ def _boxes_meet(e: Column, f: Column) -> Column:
 
 
 def _inside(p: Column, edge_arr: Column) -> Column:
-    """Even-odd test of a point against the polygon edges of a geometry."""
+    """Whether a point lies in some polygon part, by the even-odd test of each part."""
     px, py = p["x"], p["y"]
-    crossings = F.aggregate(
-        F.filter(edge_arr, lambda e: e["areal"] & ((e["y0"] > py) != (e["y1"] > py))),
-        F.lit(0),
-        lambda c, e: c + F.when(
-            px < e["x0"] + (py - e["y0"]) * (e["x1"] - e["x0"]) / (e["y1"] - e["y0"]), 1
-        ).otherwise(0),
+    crossed = F.filter(
+        edge_arr,
+        lambda e: e["areal"] & ((e["y0"] > py) != (e["y1"] > py))
+        & (px < e["x0"] + F.try_divide((py - e["y0"]) * (e["x1"] - e["x0"]), e["y1"] - e["y0"])),
     )
-    return crossings % 2 == 1
+    parts = F.transform(crossed, lambda e: e["part"])
+    return let(parts, lambda c: F.exists(F.array_distinct(c), lambda k: F.size(F.filter(c, lambda x: x == k)) % 2 == 1))
 
 
 def intersects(a: Column, b: Column) -> Column:

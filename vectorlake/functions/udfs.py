@@ -214,7 +214,7 @@ def parse_geojson_value(text) -> dict:
     try:
         doc = gj.parse_document(text)
     except gj.GeoJsonError as e:
-        return {"valid": False, "error": str(e), "root_type": gj.root_type(text)}
+        return {"valid": False, "error": gj.well_formed(str(e)), "root_type": gj.root_type(text)}
     feats = []
     for f in doc.features:
         g = f.geometry
@@ -252,7 +252,7 @@ def _parse_polygon_geojson(text):
     try:
         doc = gj.parse_document(text)
     except gj.GeoJsonError as e:
-        return {"error": str(e)}
+        return {"error": gj.well_formed(str(e))}
     if len(doc.features) != 1:
         return {"error": "collection must hold exactly one feature"}
     g = doc.features[0].geometry

@@ -15,12 +15,14 @@ import math
 import re
 
 from .numbers import wkt_number
-from .wkb import TYPE_NAMES, Geom
+from .wkb import MAX_DEPTH, TYPE_NAMES, Geom
 
 KEYWORDS = {name.upper(): code for code, name in TYPE_NAMES.items()}
 
+# A dimension marker may follow its keyword without a space.
+_KEYWORD = re.compile(f"({'|'.join(KEYWORDS)})(ZM|Z|M|)")
 _TOKEN = re.compile(
-    r"\s*(?:(?P<num>[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)|(?P<word>[A-Za-z]+)|(?P<punct>[(),]))"
+    r"\s*(?:(?P<num>[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?(?![\w.+-]))|(?P<word>[A-Za-z]+)|(?P<punct>[(),]))"
 )
 _SRID = re.compile(r"\s*SRID\s*=\s*(-?\d+)\s*;", re.IGNORECASE)
 
@@ -72,6 +74,7 @@ class _Tokens:
 class _Parser:
     def __init__(self, text: str):
         self.t = _Tokens(text)
+        self.depth = 0
         self.nd: int | None = None  # ordinates per point, fixed once seen
 
     def point(self) -> tuple:
@@ -103,7 +106,7 @@ class _Parser:
 
     def ring(self) -> list:
         pts = self.point_list()
-        if len(pts) < 4 or pts[0] != pts[-1]:
+        if len(pts) < 4 or pts[0][:2] != pts[-1][:2]:
             raise WktError("polygon ring not closed or fewer than four points")
         return pts
 
@@ -139,13 +142,15 @@ class _Parser:
 
     def tagged(self) -> tuple[int, str, object]:
         kind, word = self.t.take()
-        if kind != "word" or word.upper() not in KEYWORDS:
+        found = _KEYWORD.fullmatch(word.upper()) if kind == "word" else None
+        if found is None:
             raise WktError(f"unknown keyword {word!r}")
-        code = KEYWORDS[word.upper()]
-        marker = ""
+        code = KEYWORDS[found[1]]
+        marker = found[2]
         t = self.t.peek()
-        if t is not None and t[0] == "word" and t[1].upper() in ("Z", "M", "ZM"):
+        if not marker and t is not None and t[0] == "word" and t[1].upper() in ("Z", "M", "ZM"):
             marker = self.t.take()[1].upper()
+        if marker:
             want = {"Z": 3, "M": 3, "ZM": 4}[marker]
             if self.nd is None:
                 self.nd = want
@@ -179,7 +184,12 @@ class _Parser:
             return code, marker, self.members(lambda: None if self.empty() else self.line())
         if code == 6:
             return code, marker, self.members(lambda: None if self.empty() else self.polygon())
-        return code, marker, self.members(self.tagged)
+        if self.depth == MAX_DEPTH:
+            raise WktError("collections nested too deeply")
+        self.depth += 1
+        members = self.members(self.tagged)
+        self.depth -= 1
+        return code, marker, members
 
 
 def _build(node: tuple, has_z: bool, has_m: bool) -> Geom:
@@ -211,6 +221,8 @@ def parse(text: str) -> tuple[Geom, int | None]:
     srid = None
     m = _SRID.match(text)
     if m:
+        if len(m.group(1)) > 11 or not -(2**31) <= int(m.group(1)) < 2**31:
+            raise WktError("SRID out of range")
         srid = int(m.group(1))
         text = text[m.end():]
     p = _Parser(text)

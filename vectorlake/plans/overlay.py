@@ -141,7 +141,7 @@ def aoi_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("intersecting"), F.lit(0)).cast("bigint").alias("intersecting"),
         F.coalesce(F.col("overlapping"), F.lit(0)).cast("bigint").alias("overlapping"),
         covered.alias("covered_area"),
-        (covered / F.col("a_area")).alias("coverage"),
+        F.try_divide(covered, F.col("a_area")).alias("coverage"),
     )
 
 

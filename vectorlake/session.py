@@ -9,6 +9,8 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
+MIN_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 # Settings this library relies on: adaptive execution (runtime join
 # strategy, partition coalescing and skew splitting) and UTC timestamps.
 RECOMMENDED_CONF = {
@@ -19,7 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Geometry decoding costs far more per byte than scanning, so small
     # shuffle outputs should still be split across the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    MIN_PARTITION: "128KB",
 }
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
@@ -36,12 +38,12 @@ def build_session(master: str = "local[*]", app_name: str = "vectorlake", **conf
 
 
 def prepare(spark: SparkSession) -> None:
-    """Apply session settings and make the package importable on executors."""
-    for k, v in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(k, v)
-        except Exception:
-            pass
+    """Make the package importable on executors, and split small shuffles unless the session says how.
+
+    All other settings stay as the caller has them.
+    """
+    if not spark.sparkContext.getConf().contains(MIN_PARTITION):
+        spark.conf.set(MIN_PARTITION, RECOMMENDED_CONF[MIN_PARTITION])
     ship_package(spark)
 
 
