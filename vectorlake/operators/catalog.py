@@ -16,7 +16,7 @@ import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,7 +120,7 @@ def footer_record(path: str, size: int | None) -> dict:
         with fs.open_input_file(p) as f:
             md = pq.ParquetFile(f).metadata
     except Exception as e:  # any unreadable file becomes an audit row
-        rec["error"] = f"{type(e).__name__}: {e}"[:500]
+        rec["error"] = f"{type(e).__name__}: {e}"
         return rec
     schema = md.schema
     reps = [m.group(1).upper() for line in str(schema).splitlines() if (m := _LEAF_LINE.match(line))]
@@ -233,7 +233,7 @@ def geo_metadata(footers: DataFrame) -> DataFrame:
     known = (n.isin(4, 6) & ~F.exists(bb, lambda v: v.isNull() | F.isnan(v)) & (pick["xmin"] <= pick["xmax"]))
     good = good.select(
         "path", "column_name",
-        (F.col("column_name") == F.col("primary_column")).alias("is_primary"),
+        F.coalesce(F.col("column_name") == F.col("primary_column"), F.lit(False)).alias("is_primary"),
         F.col("c.encoding").alias("encoding"),
         F.array_join(F.array_sort(F.coalesce(F.col("c.geometry_types"), F.array().cast("array<string>"))),
                      ",").alias("geometry_types"),
@@ -318,12 +318,6 @@ def layout_records(footers: DataFrame) -> DataFrame:
         "path", F.to_json(rec, {"ignoreNullFields": "false"}).alias("layout"))
 
 
-def running_first_rows(extents: DataFrame) -> DataFrame:
-    """Recompute ``first_row`` from row counts (for extents built elsewhere)."""
-    w = Window.partitionBy("path").orderBy("row_group").rowsBetween(Window.unboundedPreceding, -1)
-    return extents.withColumn("first_row", F.coalesce(F.sum("row_count").over(w), F.lit(0)).cast("bigint"))
-
-
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     if isinstance(dt, T.StringType):
         return pa.string()

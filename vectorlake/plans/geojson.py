@@ -35,6 +35,11 @@ _RECORD_SEPARATOR = "^\u001e"
 FEATURE_COLUMNS = ["feature_id", "properties", "geom_type", "geometry", *BOX_FIELDS]
 
 
+# Fixed sizes, so that files and row groups grow in number with the data.
+FEATURES_PER_FILE = 100_000
+FEATURES_PER_GROUP = 5_000
+
+
 def minify_json(col: F.Column) -> F.Column:
     """Remove white space outside strings; everything else stays as written."""
     return F.regexp_replace(col, _MINIFY_PATTERN, "$1")
@@ -135,10 +140,8 @@ def geojson_to_geoparquet(spark: SparkSession, tables_dir: str, out_dir: str | N
     rows = with_bbox_struct(feature_table(parsed))
     out = out_dir or run_folder(spark, "geojson_to_geoparquet")
     quarantine_documents(parsed).write.mode("errorifexists").parquet(f"{out}/_quarantine")
-    n = rows.count()
-    per_file = max(1000, math.ceil(n / 16))
-    write_geoparquet(rows, out, max(1, math.ceil(n / per_file)), max(100, math.ceil(per_file / 4)))
-    back = spark.read.parquet(out)
+    write_geoparquet(rows, out, max(1, math.ceil(rows.count() / FEATURES_PER_FILE)), FEATURES_PER_GROUP)
+    back = spark.read.schema(rows.schema).parquet(out)
     return back.select("doc_id", "feature_index", "feature_id", "properties", "geom_type", "geometry",
                        *[F.col(f"bbox.{c}").alias(c) for c in BOX_FIELDS])
 
@@ -262,14 +265,15 @@ def geojson_collection_write(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def geojson_seq_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      files_per_region: int = 8) -> DataFrame:
+                      lines_per_file: int = 500_000) -> DataFrame:
     """Write newline-delimited Feature files under a folder per region; return the lines.
 
-    Each region is spread over a few tasks by a hash of the id, so a
-    very large region is written in parallel as several files.
+    A region gets one writer for each ``lines_per_file`` lines, by a hash
+    of the id, so a very large region is written in parallel.
     """
     lines = materialize(spark, building_lines(spark, tables_dir), "feature_lines")
     out = out_dir or run_folder(spark, "geojson_seq_write")
-    spread = F.pmod(F.xxhash64("id"), F.lit(files_per_region))
-    lines.repartition("region", spread).select("region", "line").write.partitionBy("region").text(out)
+    writers = lines.groupBy("region").agg(F.ceil(F.count("*") / lines_per_file).alias("writers"))
+    spread = F.pmod(F.xxhash64("id"), F.col("writers"))
+    lines.join(writers, "region").repartition("region", spread).select("region", "line").write.partitionBy("region").text(out)
     return lines

@@ -27,24 +27,16 @@ from ..operators import overlay as O
 from ..operators.spatial_join import bbox_join
 from ..session import materialize, prepare, run_folder
 from ..sources.files import as_uri
-from ..sources.geoparquet import BOX_FIELDS, read_geoparquet, write_geoparquet
+from ..sources.geoparquet import BOX_FIELDS, read_geoparquet, read_row_groups, write_geoparquet
 from ..sources.tables import read_table
 
 # Query box of the box searches: (xmin, ymin, xmax, ymax).
 DEFAULT_BOX = (176.37, -38.135, 176.39, -38.115)
 
-
-def _layout(rows: int) -> tuple[int, int]:
-    """Files and rows per row group for a dataset of ``rows`` rows.
-
-    About 32 files (at least 500 and at most 5 million rows each) and 8
-    row groups per file (at least 100 and at most a million rows each),
-    so small test data still shows pruning and large data gets files of
-    a sensible size.
-    """
-    per_file = min(5_000_000, max(500, math.ceil(rows / 32)))
-    per_group = min(1_000_000, max(100, math.ceil(per_file / 8)))
-    return max(1, math.ceil(rows / per_file)), per_group
+# Fixed sizes, so that files and row groups grow in number with the data.
+# A building takes about 200 bytes.
+ROWS_PER_FILE = 100_000
+ROWS_PER_GROUP = 5_000
 
 
 def current_for_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,13 +52,13 @@ def current_for_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[str, DataFrame]:
+def publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rows_per_file: int = ROWS_PER_FILE,
+            rows_per_group: int = ROWS_PER_GROUP) -> tuple[str, DataFrame]:
     """Write the footprint dataset; returns its folder URI and the per-file summary."""
     rows = materialize(spark, current_for_publish(spark, tables_dir), "publish_rows")
-    n = rows.count()
-    files, per_group = _layout(n)
+    files = max(1, math.ceil(rows.count() / rows_per_file))
     folder = as_uri(out_dir or run_folder(spark, "geoparquet"))
-    summary = write_geoparquet(rows, folder, files, per_group)
+    summary = write_geoparquet(rows, folder, files, rows_per_group)
     return folder, summary
 
 
@@ -81,58 +73,63 @@ def footers(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(spark, C.read_footers(C.list_files(spark, folder)), "footers")
 
 
-def _dataset_footers(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    folder, _ = publish(spark, tables_dir)
+def _dataset(spark: SparkSession, tables_dir: str, dataset_dir: str | None) -> str:
+    """The given dataset's folder, or that of the footprints published for this call."""
+    prepare(spark)
+    return as_uri(dataset_dir) if dataset_dir else publish(spark, tables_dir)[0]
+
+
+def _dataset_footers(spark: SparkSession, tables_dir: str, dataset_dir: str | None) -> tuple[str, DataFrame]:
+    folder = _dataset(spark, tables_dir, dataset_dir)
     return folder, footers(spark, folder)
 
 
-def dataset_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dataset_file_listing(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Data files of the published dataset with their sizes."""
-    folder, _ = publish(spark, tables_dir)
-    return C.list_files(spark, folder)
+    return C.list_files(spark, _dataset(spark, tables_dir, dataset_dir))
 
 
-def file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_catalog(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Footer audit row per file of the published dataset."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     return C.file_catalog(f)
 
 
-def geo_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+def geo_metadata(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Decoded ``geo`` footer metadata, one row per file and geometry column."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     return C.geo_metadata(f)
 
 
-def schema_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schema_catalog(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Every leaf column of every file with its Parquet types."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     return C.schema_catalog(f)
 
 
-def column_chunk_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def column_chunk_stats(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Sizes and decoded min/max statistics per file, row group and leaf column."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     return C.column_chunk_stats(f)
 
 
-def row_group_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def row_group_extents(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Box and first row of each row group from ``bbox`` statistics."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     return C.row_group_extents(f)
 
 
-def layout_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def layout_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, dataset_dir: str | None = None) -> DataFrame:
     """Write one JSON layout record per file and return them."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     out = out_dir or run_folder(spark, "layout_export")
     C.layout_records(f).write.mode("errorifexists").json(out)
     return spark.read.schema("path string, layout string").json(out)
 
 
-def dataset_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dataset_totals(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Files, bytes, rows and row groups of the dataset from footers alone."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     return C.dataset_totals(C.file_catalog(f))
 
 
@@ -168,10 +165,9 @@ def audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataF
     return out_df
 
 
-def geoparquet_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def geoparquet_audit(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """End-to-end footer audit of the published dataset: one verdict per file."""
-    folder, _ = publish(spark, tables_dir)
-    return audit(spark, folder)
+    return audit(spark, _dataset(spark, tables_dir, dataset_dir))
 
 
 # --------------------------------------------------------------------------
@@ -183,16 +179,16 @@ def _kept_paths(catalog: DataFrame, geo: DataFrame, box: tuple, strict: bool = F
     return [r.path for r in S.prune_files(catalog, geo, box, strict).select("path").collect()]
 
 
-def file_prune(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX, strict: bool = False) -> DataFrame:
+def file_prune(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX, strict: bool = False, dataset_dir: str | None = None) -> DataFrame:
     """Dataset files whose geo box meets the query box, or whose extent is unknown."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     return S.prune_files(C.file_catalog(f), C.geo_metadata(f), box, strict)
 
 
 def row_group_prune(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX,
-                    strict: bool = False) -> DataFrame:
+                    strict: bool = False, dataset_dir: str | None = None) -> DataFrame:
     """Row groups of kept files whose statistics meet the box, or are unknown."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     kept = S.prune_files(C.file_catalog(f), C.geo_metadata(f), box, strict)
     return S.prune_row_groups(C.row_group_extents(f), kept, box, strict)
 
@@ -202,15 +198,15 @@ def _locate(spark: SparkSession, f: DataFrame, box: tuple, strict: bool) -> tupl
     return paths, S.locate_rows(spark, paths, C.row_group_extents(f), box, strict)
 
 
-def row_locate(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX, strict: bool = False) -> DataFrame:
+def row_locate(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX, strict: bool = False, dataset_dir: str | None = None) -> DataFrame:
     """File, row group and position of every dataset row whose box meets the query box."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     return _locate(spark, f, box, strict)[1]
 
 
-def row_fetch(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX, strict: bool = False) -> DataFrame:
+def row_fetch(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX, strict: bool = False, dataset_dir: str | None = None) -> DataFrame:
     """Primary name and geometry of the rows found by ``row_locate``, fetched by address."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     paths, located = _locate(spark, f, box, strict)
     located = materialize(spark, located, "located_rows")
     got = S.fetch_rows(spark, located.select("path", "row_index", "row_group", "row_in_group"),
@@ -219,16 +215,16 @@ def row_fetch(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX, st
 
 
 def row_group_matches(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX,
-                      strict: bool = False) -> DataFrame:
+                      strict: bool = False, dataset_dir: str | None = None) -> DataFrame:
     """Matching row positions per file and row group, in order."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     return S.group_matches(_locate(spark, f, box, strict)[1])
 
 
 def geoparquet_read_bbox(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX,
-                         strict: bool = False) -> DataFrame:
+                         strict: bool = False, dataset_dir: str | None = None) -> DataFrame:
     """Dataset rows whose box meets the query box, reading only files and row groups that can match."""
-    _, f = _dataset_footers(spark, tables_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
     paths = _kept_paths(C.file_catalog(f), C.geo_metadata(f), box, strict)
     df = read_geoparquet(spark, paths, box=box, strict=strict)
     return df.select("id", "version", "region", "geometry", *[F.col(f"bbox.{c}").alias(c) for c in BOX_FIELDS])
@@ -248,7 +244,7 @@ def _dataset_shapes(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None = None) -> DataFrame:
+def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None = None, dataset_dir: str | None = None) -> DataFrame:
     """For one AOI, the dataset footprint with the largest positive overlap.
 
     Narrows files by footer extent, row groups by pushed-down ``bbox``
@@ -272,7 +268,7 @@ def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None
     aoi_geom = wk.decode(bytes(row["geometry"])).geom
     aoi_shape = shape_literal(spark, aoi_geom)
 
-    folder, f = _dataset_footers(spark, tables_dir)
+    folder, f = _dataset_footers(spark, tables_dir, dataset_dir)
     catalog, geo, extents = C.file_catalog(f), C.geo_metadata(f), C.row_group_extents(f)
     kept_files = S.prune_files(catalog, geo, box, strict=True)
     paths = [r.path for r in kept_files.select("path").collect()]
@@ -306,28 +302,6 @@ def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None
     return result
 
 
-def _coarse_cover(boxes: DataFrame, limit: int = 64) -> list[tuple]:
-    """At most ``limit`` boxes that together cover every box of ``boxes``.
-
-    Boxes are merged per cell of the finest power-of-two grid that has at
-    most ``limit`` occupied cells; only the merged boxes reach the driver.
-    """
-    levels = list(range(-20, 31))
-    cx = (F.col("xmin") + F.col("xmax")) / 2
-    cy = (F.col("ymin") + F.col("ymax")) / 2
-    at = boxes.select(cx.alias("cx"), cy.alias("cy"), F.explode(F.array(*[F.lit(v) for v in levels])).alias("lv"))
-    side_at = F.pow(F.lit(2.0), F.col("lv"))
-    occupied = at.select("lv", F.floor(F.col("cx") / side_at).alias("gx"), F.floor(F.col("cy") / side_at).alias("gy"))
-    counts = {r.lv: r["count"] for r in occupied.distinct().groupBy("lv").count().collect()}
-    level = next((lv for lv in levels if counts.get(lv, 0) <= limit), levels[-1])
-    side = F.lit(2.0 ** level)
-    merged = boxes.groupBy(F.floor(cx / side).alias("cx"), F.floor(cy / side).alias("cy")).agg(
-        F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"),
-        F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"),
-    )
-    return [tuple(r[c] for c in BOX_FIELDS) for r in merged.collect()]
-
-
 def _box_test(box: tuple, strict: bool):
     """The box test on the bare ``bbox`` leaves, in the form Parquet pushdown accepts."""
     leaves = tuple(F.col(f"bbox.{c}") for c in BOX_FIELDS)
@@ -350,48 +324,51 @@ def _file_hits(left: DataFrame, files: DataFrame, strict: bool) -> DataFrame:
     return bbox_join(left, known, A_BOX, tuple("f_" + c for c in BOX_FIELDS), strict=strict).select("aoi_id", "path")
 
 
-def pruned_pairs(spark: SparkSession, aois: DataFrame, f: DataFrame, strict: bool = True,
-                 left: DataFrame | None = None, paths: list[str] | None = None):
-    """Dataset rows whose box meets some AOI box (strictly by default), found through pruning.
+CANDIDATE = "id string, geometry binary, bbox struct<xmin:double,ymin:double,xmax:double,ymax:double>"
+
 
-    Returns candidate pairs ``(aoi_id, path, row_index)``, the kept paths
-    and the pushed-down predicate (a cover of all AOI boxes) that every
-    candidate satisfies.  ``left`` (the AOI boxes) and ``paths`` (files
-    already kept) may be passed by a caller that has them.
+def matching_groups(left: DataFrame, f: DataFrame, strict: bool) -> DataFrame:
+    """(path, row_group, first_row) of the row groups that may hold a row some AOI box meets.
+
+    File extents are joined first and row-group extents then; unknown ones
+    are kept.  The list stays distributed, however long it is.
     """
-    a_box = A_BOX
-    left = left if left is not None else aois.select("aoi_id", *a_box)
-    if paths is None:
-        files = _file_boxes(f)
-        kept = _file_hits(left, files, strict).select("path").union(
-            files.where(F.col("f_xmin").isNull()).select("path")).distinct()
-        paths = [r.path for r in kept.collect()]
-    cover = _coarse_cover(aois.select(*[F.col(a).alias(c) for a, c in zip(a_box, BOX_FIELDS)]))
-    scan = read_geoparquet(spark, paths)
-    pred = None
-    for b in cover:
-        one = _box_test(b, False)
-        pred = one if pred is None else (pred | one)
-    if pred is not None:
-        scan = scan.where(pred)
-    rows = S.with_address(scan.select("id", "bbox", "_metadata")).select(
-        "path", "row_index", *[F.col(f"bbox.{c}").alias("r_" + c) for c in BOX_FIELDS])
-    pairs = bbox_join(left, rows, a_box, tuple("r_" + c for c in BOX_FIELDS), strict=strict)
-    return pairs.select("aoi_id", "path", "row_index"), paths, pred
-
-
-def aoi_pruned_batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = _file_boxes(f)
+    kept = _file_hits(left, files, strict).select("path").union(files.where(F.col("f_xmin").isNull()).select("path")).distinct()
+    groups = C.row_group_extents(f).join(kept, "path", "left_semi")
+    address = ["path", "row_group", "first_row"]
+    known = groups.where(F.col("xmin").isNotNull()).select(*address, *[F.col(c).alias("g_" + c) for c in BOX_FIELDS])
+    met = bbox_join(left, known, A_BOX, tuple("g_" + c for c in BOX_FIELDS), strict=strict).select(*address)
+    return met.union(groups.where(F.col("xmin").isNull()).select(*address)).distinct()
+
+
+def pruned_pairs(spark: SparkSession, left: DataFrame, f: DataFrame, strict: bool = True) -> DataFrame:
+    """(aoi_id, path, row_group, first_row, row_index) of every AOI and dataset row whose boxes meet.
+
+    Only row groups that some AOI meets are read, and of them only ``bbox``.
+    """
+    groups = materialize(spark, matching_groups(left, f, strict), "matching_groups")
+    rows = read_row_groups(groups.withColumn("rows", F.lit(None)), CANDIDATE.split(", ", 2)[2]).select(
+        "path", "row_group", "row_index", *[F.col(f"bbox.{c}").alias("r_" + c) for c in BOX_FIELDS])
+    rows = materialize(spark, rows, "group_boxes")
+    pairs = bbox_join(left, rows, A_BOX, tuple("r_" + c for c in BOX_FIELDS), strict=strict)
+    return pairs.select("aoi_id", "path", "row_group", "row_index").join(groups, ["path", "row_group"])
+
+
+def _candidate_shapes(spark: SparkSession, pairs: DataFrame) -> DataFrame:
+    """The decoded buildings of ``pairs``; other rows are dropped by the task that reads their row group."""
+    wanted = pairs.groupBy("path", "row_group", "first_row").agg(F.collect_set(F.col("row_index") - F.col("first_row")).alias("rows"))
+    fetched = read_row_groups(materialize(spark, wanted, "wanted_rows"), CANDIDATE)
+    return materialize(spark, _dataset_shapes(fetched, keep=("path", "row_index")), "candidate_shapes")
+
+
+def aoi_pruned_batch_search(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Best-overlap search for every AOI against the dataset, with file and row-group pruning."""
     prepare(spark)
     aois = materialize(spark, A.prepared_aois(read_table(spark, tables_dir, "aois")), "prepared_aois")
-    _, f = _dataset_footers(spark, tables_dir)
-    pairs, paths, cover = pruned_pairs(spark, aois, f)
-    pairs = materialize(spark, pairs, "candidate_pairs")
-    wanted = pairs.select("path", "row_index").distinct()
-    fetched = S.fetch_rows(spark, wanted, ["id", "geometry", "bbox"], paths, where=cover)
-    shapes = materialize(spark, _dataset_shapes(fetched.select("path", "row_index", "id", "geometry", "bbox"),
-                                                keep=("path", "row_index")), "candidate_shapes")
-    joined = pairs.join(shapes, ["path", "row_index"]).join(aois, "aoi_id")
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
+    pairs = materialize(spark, pruned_pairs(spark, aois.select("aoi_id", *A_BOX), f), "candidate_pairs")
+    joined = pairs.join(_candidate_shapes(spark, pairs), ["path", "row_index"]).join(aois, "aoi_id")
     scored = O.with_overlap(joined).where(F.col("overlap_area") > 0)
     return scored.groupBy("aoi_id").agg(
         F.min_by(F.struct("building_id", "overlap_area"),
@@ -399,11 +376,11 @@ def aoi_pruned_batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("aoi_id", "w.building_id", "w.overlap_area")
 
 
-def pruning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pruning_report(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
     """Per valid AOI: files, row groups and rows surviving each stage of a pruned search."""
     prepare(spark)
     aois = materialize(spark, A.prepared_aois(read_table(spark, tables_dir, "aois")), "prepared_aois")
-    folder, f = _dataset_footers(spark, tables_dir)
+    folder, f = _dataset_footers(spark, tables_dir, dataset_dir)
     catalog, extents = C.file_catalog(f), C.row_group_extents(f)
     a_box = A_BOX
     a = aois.select("aoi_id", *a_box)
@@ -429,14 +406,8 @@ def pruning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("xmin").isNull()).count()
 
     # Row stages: box candidates through pruning, geometry fetched for them only.
-    kept_paths = [r.path for r in file_hits.select("path").union(unknown_files).distinct().collect()]
-    cand, paths, cover = pruned_pairs(spark, aois, f, strict=False, left=a, paths=kept_paths)
-    cand = materialize(spark, cand, "candidate_pairs")
-    wanted = cand.select("path", "row_index").distinct()
-    fetched = S.fetch_rows(spark, wanted, ["id", "geometry", "bbox"], paths, where=cover)
-    shapes = materialize(spark, _dataset_shapes(fetched.select("path", "row_index", "id", "geometry", "bbox"),
-                                                keep=("path", "row_index")), "candidate_shapes")
-    pairs = cand.join(shapes, ["path", "row_index"]).join(aois, "aoi_id")
+    cand = materialize(spark, pruned_pairs(spark, a, f, strict=False), "candidate_pairs")
+    pairs = cand.join(_candidate_shapes(spark, cand), ["path", "row_index"]).join(aois, "aoi_id")
     pairs = O.with_overlap(O.with_intersects(pairs))
     row_counts = pairs.groupBy("aoi_id").agg(
         F.count(F.lit(1)).alias("bbox_rows"),

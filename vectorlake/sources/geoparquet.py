@@ -29,6 +29,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..functions.geometry import boxes_meet
 from ..functions.wkb import TYPE_NAMES
@@ -36,6 +37,7 @@ from .files import resolve
 
 BOX_FIELDS = ("xmin", "ymin", "xmax", "ymax")
 GEO_VERSION = "1.1.0"
+GROUPS_PER_TASK = 8
 
 FILE_SUMMARY = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -239,3 +241,38 @@ def read_geoparquet(spark: SparkSession, paths: list[str], base_path: str | None
         leaves = tuple(F.col(f"bbox.{c}") for c in BOX_FIELDS)
         df = df.where(boxes_meet(leaves, tuple(F.lit(float(v)) for v in box), strict))
     return df
+
+
+def read_row_groups(groups: DataFrame, schema: str) -> DataFrame:
+    """Read exactly the given row groups, each by one task and none twice.
+
+    ``groups`` has (path, row_group, first_row, rows), where ``rows`` lists
+    the wanted positions within the group, or is null for all of them.
+    ``schema`` names the top-level columns to read, with their types.
+    Returns path, row_group, row_index (within the file) and those columns.
+    ``groups`` is counted first, so pass a written table.
+    """
+    spark = groups.sparkSession
+    wanted = T.StructType.fromDDL(schema)
+    result = T.StructType.fromDDL("path string, row_group int, row_index bigint, " + schema)
+    target = to_arrow_schema(wanted)
+
+    def run(batches):
+        for batch in batches:
+            for path, group, first, rows in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                fs, name = resolve(path)
+                with fs.open_input_file(name) as source:
+                    table = pq.ParquetFile(source).read_row_group(group, columns=target.names)
+                at = pa.array(range(table.num_rows) if rows is None else rows, pa.int64())
+                table = table.select(target.names).cast(target)
+                if rows is not None:
+                    table = table.take(at)
+                columns = [pa.array([path] * len(at), pa.string()), pa.array([group] * len(at), pa.int32()), pc.add(at, first)]
+                for i, column in enumerate(columns):
+                    table = table.add_column(i, result.names[i], column)
+                yield from table.to_batches()
+
+    n = groups.count()
+    tasks = max(1, min(n, spark.sparkContext.defaultParallelism), -(-n // GROUPS_PER_TASK))
+    placed = groups.select("path", F.col("row_group").cast("int"), F.col("first_row").cast("bigint"), F.col("rows").cast("array<bigint>"))
+    return placed.repartition(tasks, "path", "row_group").mapInArrow(run, result)
