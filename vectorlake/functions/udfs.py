@@ -245,7 +245,7 @@ POLYGON_PARSED = T.StructType([
 ])
 
 
-def _parse_polygon_geojson(text):
+def parse_polygon_value(text) -> dict:
     """One polygonal geometry from a bare geometry, a Feature or a one-feature collection."""
     if text is None:
         return {"error": "null text"}
@@ -264,7 +264,7 @@ def _parse_polygon_geojson(text):
 
 
 parse_wkt = F.udf(_parse_wkt, WKT_PARSED, useArrow=True).asNondeterministic()
-parse_polygon_geojson = F.udf(_parse_polygon_geojson, POLYGON_PARSED, useArrow=True).asNondeterministic()
+parse_polygon_geojson = F.udf(parse_polygon_value, POLYGON_PARSED, useArrow=True).asNondeterministic()
 parse_geojson = F.udf(_parse_geojson, GEOJSON_DOC, useArrow=True).asNondeterministic()
 
 

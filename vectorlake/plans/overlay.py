@@ -20,6 +20,7 @@ from ..functions.udfs import parse_geojson, parse_wkt, shape_literal, wkb_to_geo
 from ..operators import aois as A
 from ..operators import buildings as B
 from ..operators import overlay as O
+from ..operators.spatial_join import bbox_join
 from ..session import materialize, prepare
 from ..sources.tables import read_table
 
@@ -145,6 +146,45 @@ def aoi_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def aoi_best_match_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, the candidate pairs to work through and the best matches found there."""
+    a, b = prepared_sides(spark, tables_dir)
+    narrow = O.candidate_pairs(a.select("aoi_id", *O.A_BOX), b.select("building_id", *O.B_BOX)).select("building_id")
+    region = b.select("building_id", "region")
+    candidates = narrow.join(region, "building_id").groupBy("region").agg(F.count("*").alias("candidate_pairs"))
+    matches = O.best_matches(a, b).join(region, "building_id").groupBy("region").agg(
+        F.count("*").alias("matched_aois"), F.count_distinct("building_id").alias("matched_buildings"), F.sum("overlap_area").alias("overlap_area"))
+    every = region.select("region").distinct().join(candidates, "region", "left").join(matches, "region", "left")
+    return every.fillna(0, ["candidate_pairs", "matched_aois", "matched_buildings", "overlap_area"])
+
+
+def overlapping_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of different current buildings that overlap with positive area."""
+    b = materialize(spark, B.prepared_buildings(_buildings(spark, tables_dir)), "prepared_buildings")
+    boxes = b.select("building_id", *O.B_BOX)
+    first = boxes.toDF("building_a", *O.A_BOX)
+    pairs = bbox_join(first, boxes, O.A_BOX, O.B_BOX, strict=True).where("building_a < building_id").select("building_a", F.col("building_id").alias("building_b"))
+    side = lambda s: b.select(F.col("building_id").alias(f"building_{s}"), F.col("b_area").alias(f"area_{s}"), F.col("b_parts").alias(f"parts_{s}"))
+    shaped = pairs.join(side("a"), "building_a").join(side("b"), "building_b")
+    overlap = G.let(G.shape(F.col("parts_a")), lambda x: G.let(G.shape(F.col("parts_b")), lambda y: G.overlap_area(x["slopes"], y["slopes"])))
+    found = shaped.select("building_a", "building_b", "area_a", "area_b", overlap.alias("raw"))
+    found = found.withColumn("overlap_area", G.positive_overlap(F.col("raw"), F.col("area_a"), F.col("area_b"))).where("overlap_area > 0")
+    return found.select("building_a", "building_b", "overlap_area", F.least(F.lit(1.0), F.col("overlap_area") / F.least("area_a", "area_b")).alias("smaller_fraction"))
+
+
+def built_up_grid(spark: SparkSession, tables_dir: str, size: float = 0.015625) -> DataFrame:
+    """Per cell of a grid of ``size`` degrees, the buildings standing in it and the area they cover."""
+    b = materialize(spark, B.prepared_buildings(_buildings(spark, tables_dir)), "prepared_buildings")
+    cells = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / size).cast("int"), F.floor(F.col(high) / size).cast("int")))
+    placed = b.where("b_area > 0").withColumn("cell_x", cells("b_xmin", "b_xmax")).withColumn("cell_y", cells("b_ymin", "b_ymax"))
+    # A cell's two level edges are all that its overlap needs.
+    edge = lambda s, y: F.struct(F.lit(s).alias("s"), (F.col("cell_x") * size).alias("xl"), (y * size).alias("yl"), ((F.col("cell_x") + 1) * size).alias("xr"), F.lit(0.0).alias("k"))
+    cell = F.array(edge(1.0, F.col("cell_y")), edge(-1.0, F.col("cell_y") + 1))
+    overlap = G.let(G.shape(F.col("b_parts")), lambda y: G.overlap_area(cell, y["slopes"]))
+    part = placed.select("cell_x", "cell_y", "b_area", overlap.alias("raw")).select("cell_x", "cell_y", G.positive_overlap(F.col("raw"), F.lit(size * size), F.col("b_area")).alias("part"))
+    return part.where("part > 0").groupBy("cell_x", "cell_y").agg(F.count("*").alias("buildings"), F.sum("part").alias("covered_area")).withColumn("coverage", F.col("covered_area") / (size * size))
+
+
 def polygon_filter(buildings: DataFrame, polygon_wkt: str) -> DataFrame:
     """Prepared buildings whose exact geometry shares a point with one polygon.
 
