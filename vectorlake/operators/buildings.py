@@ -44,18 +44,24 @@ def polygon_status(info: str = "g") -> F.Column:
     )
 
 
-def decoded_latest(raw: DataFrame, with_parts: bool = False) -> DataFrame:
-    """The latest row of every building, its geometry decoded, with a reason when unusable."""
+def decoded_latest(raw: DataFrame, with_parts: bool = False, where: F.Column | None = None) -> DataFrame:
+    """The latest row of every building, its geometry decoded, with a reason when unusable.
+
+    Rows that fail ``where``, a condition on attributes, are dropped before
+    anything is decoded.
+    """
     base = raw.select(
         "id", "version", "update_time", "region", "geometry",
         F.col("names.primary").alias("names_primary"),
         "subtype", "class", "height", "num_floors",
     )
     latest = latest_rows(base, SNAPSHOT_COLUMNS)
+    if where is not None:
+        latest = latest.where(where)
     return latest.withColumn("g", wkb_info(F.col("geometry"), with_parts)).withColumn("reason", polygon_status())
 
 
-def current_buildings(raw: DataFrame, with_parts: bool = False) -> tuple[DataFrame, DataFrame]:
+def current_buildings(raw: DataFrame, with_parts: bool = False, where: F.Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Split the latest row of every building into (current, quarantine).
 
     Current rows carry geometry rewritten as little-endian ISO 2-D WKB with
@@ -63,7 +69,7 @@ def current_buildings(raw: DataFrame, with_parts: bool = False) -> tuple[DataFra
     latest row is unusable is quarantined with a reason; an older version
     never stands in for it.
     """
-    return split_decoded(decoded_latest(raw, with_parts), with_parts)
+    return split_decoded(decoded_latest(raw, with_parts, where), with_parts)
 
 
 def split_decoded(decoded: DataFrame, with_parts: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -90,13 +96,13 @@ def with_measures(df: DataFrame, parts: str = "parts") -> DataFrame:
     )
 
 
-def prepared_buildings(raw: DataFrame, extra: tuple[str, ...] = (), with_parts: bool = True) -> DataFrame:
+def prepared_buildings(raw: DataFrame, extra: tuple[str, ...] = (), with_parts: bool = True, where: F.Column | None = None) -> DataFrame:
     """Current buildings with box, area and (``with_parts``) their parts.
 
     Pair predicates build the edge form from the parts per candidate pair,
     which keeps the written table to about two doubles per vertex.
     """
-    current, _ = current_buildings(raw, with_parts=True)
+    current, _ = current_buildings(raw, with_parts=True, where=where)
     p = F.col("parts")
     return current.select(
         F.col("id").alias("building_id"),

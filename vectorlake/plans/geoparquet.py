@@ -159,7 +159,7 @@ def audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataF
     )
     out_df = cat.join(per_file, "path", "left").select(
         "path", "row_count", "row_group_count", "has_geo",
-        F.coalesce(F.col("stats_complete"), F.lit(True)).alias("stats_complete"),
+        F.coalesce(F.col("stats_complete"), F.col("error").isNull()).alias("stats_complete"),
         F.when(F.coalesce(F.col("geo_known"), F.lit(False)), F.col("contained")).alias("extent_ok"),
     )
     return out_df

@@ -207,16 +207,19 @@ def intersects_filter(spark: SparkSession, tables_dir: str, polygon_wkt: str = D
     return polygon_filter(b, polygon_wkt).select(F.col("building_id").alias("id"), "region")
 
 
-def aoi_attribute_query(spark: SparkSession, tables_dir: str, polygon_wkt: str = DEFAULT_POLYGON) -> DataFrame:
-    """Spatial predicate combined with attribute predicates and a projection.
-
-    ``geometry intersects P AND num_floors > 0 AND height >= 10 AND subtype
-    NOT IN (...)`` with SQL null semantics; the attribute predicates run
-    before the exact geometry test.
+def aoi_attribute_query(spark: SparkSession, tables_dir: str, polygon_wkt: str = DEFAULT_POLYGON, where: F.Column | str | None = None,
+                        columns: tuple[str, ...] = ("height", "num_floors", "subtype")) -> DataFrame:
+    """Current buildings that share a point with a polygon and meet a condition on their attributes.
+
+    ``where`` is any condition on the snapshot's columns, with SQL null
+    semantics; by default buildings of at least 10 m with floors that are
+    no outbuilding or service building.  It is tested before any geometry
+    is decoded.  ``columns`` are returned next to the id.
     """
-    b = B.prepared_buildings(_buildings(spark, tables_dir), extra=("height", "num_floors", "subtype"))
-    b = b.where((F.col("num_floors") > 0) & (F.col("height") >= 10) & ~F.col("subtype").isin(*EXCLUDED_SUBTYPES))
-    return polygon_filter(b, polygon_wkt).select(F.col("building_id").alias("id"), "height", "num_floors", "subtype")
+    if where is None:
+        where = (F.col("num_floors") > 0) & (F.col("height") >= 10) & ~F.col("subtype").isin(*EXCLUDED_SUBTYPES)
+    b = B.prepared_buildings(_buildings(spark, tables_dir), extra=columns, where=F.expr(where) if isinstance(where, str) else where)
+    return polygon_filter(b, polygon_wkt).select(F.col("building_id").alias("id"), *columns)
 
 
 def geometry_format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

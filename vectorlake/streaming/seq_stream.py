@@ -1,22 +1,22 @@
 """Structured Streaming ingest of GeoJSON text sequences.
 
 Lines arrive as a stream (a folder of Parquet files landing over time).
-Re-sent copies of a line, identified by source, line number and text,
-are resolved by a streaming aggregation (``min_by`` over arrival time,
-then ``line_id``) held in Spark's state store; no watermark drops late
-lines.  In update mode each micro-batch hands only the keys whose
-earliest copy changed to ``foreachBatch``, which parses them once and
-appends them under a folder named by the batch.  Readers keep, per key,
-the row of the latest batch, so a replayed batch (after a restart from
-the same checkpoint) or a key updated twice never yields two rows.
-
-``stream_aoi_hits`` matches each micro-batch's new features against a
-fixed, prepared AOI table with the grid range join and the exact
-intersection predicate.
+Each micro-batch is parsed once and appended to staged tables; the stream
+itself keeps no state but its progress.  Re-sent copies of a line,
+identified by source, line number and text, are resolved when a run ends:
+the earliest copy wins, however late it came, and the feature table and the
+quarantine are written with each line once.  A batch that is replayed after
+a restart stages the same rows again, which the same rule removes.
+
+``stream_aoi_hits`` matches each micro-batch's features against a fixed,
+prepared AOI table with the grid range join and the exact intersection
+predicate.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,22 +46,10 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
         "line_id", "source", "line_no", "received_at", "text")
 
 
-def resolve_resends_stream(lines: DataFrame) -> DataFrame:
-    """Streaming re-send resolution: per (source, line_no, hash of text), the earliest copy.
-
-    A streaming aggregation kept in Spark's state store; in update mode
-    each micro-batch emits only the keys whose earliest copy changed,
-    which for lines arriving in order means each key once.
-    """
-    keyed = lines.where(F.col("text").isNotNull()).withColumn("text_key", F.sha2(F.col("text"), 256))
-    pick = F.min_by(F.struct("line_id", "received_at", "text"), F.struct("received_at", "line_id"))
-    return keyed.groupBy("source", "line_no", "text_key").agg(pick.alias("k")).select(
-        "source", "line_no", "text_key", "k.line_id", "k.received_at", "k.text")
-
-
 def parse_lines(kept: DataFrame) -> DataFrame:
-    """Kept lines with their feature columns, or a reason when the line is not one valid Feature."""
-    c = kept.withColumn("clean", clean_line(F.col("text"))).where(F.length("clean") > 0)
+    """Lines with their feature columns, or a reason when the line is not one valid Feature."""
+    keyed = kept.where(F.col("text").isNotNull()).withColumn("text_key", F.sha2(F.col("text"), 256))
+    c = keyed.withColumn("clean", clean_line(F.col("text"))).where(F.length("clean") > 0)
     c = c.withColumn("doc", parse_geojson(F.col("clean")))
     ok = F.coalesce(F.col("doc.valid") & (F.col("doc.root_type") == "Feature"), F.lit(False))
     f = F.try_element_at("doc.features", F.lit(1))
@@ -77,10 +65,10 @@ def parse_lines(kept: DataFrame) -> DataFrame:
 def run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
     """Run ``handle(batch_df, batch_id)`` over everything available, then stop.
 
-    Progress and aggregation state live under ``checkpoint``, so a rerun
-    resumes where the last one stopped.
+    Progress lives under ``checkpoint``, so a rerun resumes where the last
+    one stopped.
     """
-    q = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(handle).trigger(availableNow=True).start())
     q.awaitTermination()
     err = q.exception()
@@ -90,51 +78,43 @@ def run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     # A replayed batch appends the same rows again; readers keep one per key.
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-        f"{folder}/batch={batch_id}")
+    df.write.mode("append").parquet(f"{folder}/batch={batch_id}")
 
 
 KEY = ["source", "line_no", "text_key"]
 
 
-def latest_rows(table: DataFrame) -> DataFrame:
-    """One row per line key: the one written by the latest micro-batch."""
-    cols = [c for c in table.columns if c not in KEY and c != "batch"]
-    return table.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select(*KEY, "r.*")
+def earliest_copies(lines: DataFrame) -> DataFrame:
+    """One row per line key: the copy received first, ties to the lowest ``line_id``."""
+    cols = [c for c in lines.columns if c not in (*KEY, "batch")]
+    return lines.groupBy(*KEY).agg(F.min_by(F.struct(*cols), F.struct("received_at", "line_id")).alias("r")).select(*KEY, "r.*")
 
 
-def ingest_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
-                  extra=None) -> DataFrame:
-    """Stream ``source`` into ``out/lines`` (features and quarantine); return the features.
+def ingest_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None, keep=None) -> DataFrame:
+    """Stream ``source`` into ``out`` and return the resolved lines of this run's end.
 
-    ``extra(parsed_batch)`` may add columns (such as a filter flag) to the
-    rows written for each micro-batch.
+    Features and quarantined lines are written below ``out/features`` and
+    ``out/quarantine``, in a folder for each run.  ``keep`` may be a
+    condition on what is staged, for runs that only need part of the lines.
     """
     prepare(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch)
-        if extra is not None:
-            parsed = extra(parsed)
-        _write_batch(parsed, f"{out}/lines", batch_id)
-
-    run_batches(resolve_resends_stream(read_line_stream(spark, source, files_per_batch)),
-                f"{out}/_checkpoint/lines", handle)
-    return resolved_lines(spark, out)
+        _write_batch(parsed if keep is None else parsed.where(keep), f"{out}/lines", batch_id)
 
-
-def resolved_lines(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark.read.parquet(f"{out}/lines"))
+    run_batches(read_line_stream(spark, source, files_per_batch), f"{out}/_checkpoint/lines", handle)
+    lines = materialize(spark, earliest_copies(spark.read.parquet(f"{out}/lines")), "resolved_lines")
+    run = uuid.uuid4().hex
+    features_of(lines).write.parquet(f"{out}/features/run={run}")
+    lines.where("not valid").select("line_id", "reason").write.parquet(f"{out}/quarantine/run={run}")
+    return lines
 
 
 def features_of(lines: DataFrame) -> DataFrame:
     return lines.where("valid").select("line_id", "source", "line_no", "received_at", *FEATURE_COLUMNS)
 
 
-def quarantined(spark: SparkSession, out: str) -> DataFrame:
-    return resolved_lines(spark, out).where("not valid").select("line_id", "reason")
-
-
 def geojson_seq_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest text-sequence lines as a restartable stream into a feature table."""
     out = out_dir or run_folder(spark, "geojson_seq_stream")
@@ -143,14 +123,10 @@ def geojson_seq_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def box_filter_stream(spark: SparkSession, source: str, out: str, box: tuple,
                       files_per_batch: int | None = None) -> DataFrame:
+    """Stream the lines whose box meets ``box``; copies of a line share its box, so none is missed."""
     b = tuple(F.lit(float(v)) for v in box)
-
-    def flag(parsed: DataFrame) -> DataFrame:
-        meets = F.col("valid") & F.col("xmin").isNotNull() & boxes_meet(tuple(F.col(c) for c in BOX_FIELDS), b)
-        return parsed.withColumn("hit", F.coalesce(meets, F.lit(False)))
-
-    lines = ingest_stream(spark, source, out, files_per_batch, extra=flag)
-    return lines.where("hit").select("line_id", "feature_id", *BOX_FIELDS)
+    meets = F.col("valid") & F.col("xmin").isNotNull() & boxes_meet(tuple(F.col(c) for c in BOX_FIELDS), b)
+    return ingest_stream(spark, source, out, files_per_batch, keep=meets).select("line_id", "feature_id", *BOX_FIELDS)
 
 
 def stream_bbox_filter(spark: SparkSession, tables_dir: str, box: tuple = (176.37, -38.135, 176.39, -38.115),
@@ -173,22 +149,17 @@ def aoi_hits_stream(spark: SparkSession, source: str, aois: DataFrame, out: str,
     f_box = tuple(f"b_{c}" for c in BOX_FIELDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
-        _write_batch(parsed.drop(*FEATURE_COLUMNS[1:]), f"{out}/lines", batch_id)
-        feats = parsed.where("valid and geometry is not null and xmin is not null").select(
-            *KEY, "line_id", "feature_id", "geometry", *[F.col(c).alias(f"b_{c}") for c in BOX_FIELDS])
-        feats = materialize(spark, feats, "stream_batch_features")
-        pairs = bbox_join(prepared.select("aoi_id", *a_box, "a_shape"), feats, a_box, f_box)
-        shaped = pairs.withColumn("g", wkb_info(F.col("geometry"), True))
-        hits = shaped.where(G.let(G.shape(F.col("g.parts")), lambda s: G.intersects(F.col("a_shape"), s)))
-        _write_batch(hits.select(*KEY, "line_id", "aoi_id", "feature_id"), f"{out}/pairs", batch_id)
-
-    run_batches(resolve_resends_stream(read_line_stream(spark, source, files_per_batch)),
-                f"{out}/_checkpoint/lines", handle)
-    latest = latest_rows(spark.read.parquet(f"{out}/lines")).where("valid")
-    pairs = spark.read.parquet(f"{out}/pairs")
-    kept = pairs.join(latest.select(*KEY, "batch_id"), [*KEY, "batch_id"], "left_semi")
-    return kept.select("line_id", "aoi_id", "feature_id").dropDuplicates(["line_id", "aoi_id"])
+        parsed = parse_lines(batch).withColumn("g", F.when(F.col("xmin").isNotNull(), wkb_info(F.col("geometry"), True)))
+        parsed = materialize(spark, parsed.select(*KEY, "line_id", "received_at", "valid", "feature_id", F.col("g.parts").alias("parts"), *[F.col(c).alias(f"b_{c}") for c in BOX_FIELDS]), "stream_batch")
+        _write_batch(parsed.select(*KEY, "line_id", "received_at", "valid"), f"{out}/lines", batch_id)
+        near = bbox_join(prepared.select("aoi_id", *a_box), parsed.where("valid and b_xmin is not null").select("line_id", *f_box), a_box, f_box)
+        shaped = near.select("aoi_id", "line_id").join(parsed.select("line_id", "feature_id", "parts"), "line_id").join(prepared.select("aoi_id", "a_shape"), "aoi_id")
+        hits = shaped.where(G.let(G.shape(F.col("parts")), lambda s: G.intersects(F.col("a_shape"), s)))
+        _write_batch(hits.select("line_id", "aoi_id", "feature_id"), f"{out}/pairs", batch_id)
+
+    run_batches(read_line_stream(spark, source, files_per_batch), f"{out}/_checkpoint/lines", handle)
+    kept = earliest_copies(spark.read.parquet(f"{out}/lines")).where("valid").select("line_id")
+    return spark.read.parquet(f"{out}/pairs").join(kept, "line_id", "left_semi").select("line_id", "aoi_id", "feature_id").dropDuplicates(["line_id", "aoi_id"])
 
 
 def stream_aoi_hits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
