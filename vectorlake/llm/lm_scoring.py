@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -201,7 +200,8 @@ def score_documents(docs: DataFrame, target: str = "is_target", key: str = "doc_
 
     ``target`` is a boolean column that marks the target documents; null
     means no.  Keys are whole numbers; rows that share one, or have none,
-    are scored as one document.  Texts without words, null ones included,
+    are scored as one document.  Rows must come in the same order when a lost
+    task is repeated, as they do from files and sorted joins.  Texts without words, null ones included,
     have a null score.
     """
     spark = docs.sparkSession
