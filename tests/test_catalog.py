@@ -67,3 +67,17 @@ def test_catalog_and_geo_metadata(spark, folder):
     ext = {(r.path.rsplit("/", 1)[1], r.row_group): r for r in C.row_group_extents(footers).collect()}
     assert ext[("a.parquet", 1)].first_row == 2 and ext[("a.parquet", 1)].xmin == 2.0
     assert ext[("a.parquet", 2)].xmax == 6.0
+
+
+def test_crs_text_and_primary_column(spark):
+    """A string CRS keeps its quotes, and without a named primary column none is primary."""
+    import json
+
+    from vectorlake.operators.catalog import geo_metadata
+
+    columns = {"a": {"encoding": "WKB", "crs": "EPSG:2193"}, "b": {"encoding": "WKB", "crs": None}, "c": {"encoding": "WKB", "crs": {"id": 1}}}
+    rows = [("named", [("geo", json.dumps({"primary_column": "a", "columns": columns}))], None), ("unnamed", [("geo", json.dumps({"columns": columns}))], None)]
+    footers = spark.createDataFrame(rows, "path string, kv array<struct<key:string,value:string>>, error string")
+    found = {(r.path, r.column_name): (r.crs, r.is_primary) for r in geo_metadata(footers).collect()}
+    assert [found["named", c] for c in "abc"] == [('"EPSG:2193"', True), (None, False), ('{"id":1}', False)]
+    assert not any(found["unnamed", c][1] for c in "abc")

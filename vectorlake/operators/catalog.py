@@ -237,7 +237,8 @@ def geo_metadata(footers: DataFrame) -> DataFrame:
         F.col("c.encoding").alias("encoding"),
         F.array_join(F.array_sort(F.coalesce(F.col("c.geometry_types"), F.array().cast("array<string>"))),
                      ",").alias("geometry_types"),
-        F.col("c.crs").alias("crs"),
+        # Reading a string value drops its quotes; they belong to its JSON text.
+        F.when(F.col("c.crs").rlike(r"^[\[{]"), F.col("c.crs")).when(F.col("c.crs").isNotNull(), F.regexp_extract(F.to_json(F.array("c.crs")), r"^\[(.*)\]$", 1)).alias("crs"),
         *[F.when(F.coalesce(known, F.lit(False)), v).alias(k) for k, v in pick.items()],
         F.lit(True).alias("geo_valid"),
     )

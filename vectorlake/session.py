@@ -100,6 +100,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/vectorlake/{name}/{uuid.uuid4().hex}"
 
 
+_written: dict[str, list[str]] = {}
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write ``df`` once to a fresh folder in the shared checkpoint area and read it back.
 
@@ -109,4 +112,18 @@ def materialize(spark: SparkSession, df, name: str):
     """
     path = run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
+    _written.setdefault(spark.sparkContext.applicationId, []).append(path)
     return spark.read.parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Remove the tables that ``materialize`` wrote in this application; returns their number.
+
+    Call it once results are stored: DataFrames that jobs returned may still
+    read these tables.  Nothing else in the checkpoint area is touched.
+    """
+    paths = _written.pop(spark.sparkContext.applicationId, [])
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return len(paths)
