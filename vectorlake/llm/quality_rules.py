@@ -28,12 +28,12 @@ MAX_REPEAT_SHARE = 0.5
 
 # Ratio name -> (numerator, denominator, least width of the normal range).
 # The width keeps a group of near-identical texts from rejecting a document
-# for a tiny difference.
+# for a tiny difference.  Repeated words have no range of their own: the base
+# rule already says how many are too many, whatever the source.
 RATIOS = {
     "word_length": ("word_chars", "n_words", 2.0),
     "symbol_share": ("n_symbols", "word_chars", 0.05),
     "dup_line_share": ("n_dup_lines", "n_lines", 0.4),
-    "repeat_share": ("n_repeat_words", "n_words", 0.35),
 }
 FENCE = 3.0
 MIN_GROUP = 100
