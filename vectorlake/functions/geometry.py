@@ -345,6 +345,43 @@ def intersects(a: Column, b: Column) -> Column:
     return boundary | a_in_b | b_in_a
 
 
+def _point_distance(px: Column, py: Column, s: Column) -> Column:
+    """Distance of a point from a segment, the same whichever way the segment runs."""
+    dx, dy = s["x1"] - s["x0"], s["y1"] - s["y0"]
+    along = (px - s["x0"]) * dx + (py - s["y0"]) * dy
+    return (
+        F.when(along <= 0, F.hypot(px - s["x0"], py - s["y0"]))
+        .when(along >= dx * dx + dy * dy, F.hypot(px - s["x1"], py - s["y1"]))
+        .otherwise(F.abs(_orient(s["x0"], s["y0"], s["x1"], s["y1"], px, py)) / F.hypot(dx, dy))
+    )
+
+
+def boundary_distance(edges_a: Column, edges_b: Column) -> Column:
+    """Smallest distance between two boundaries that do not meet.
+
+    Neighbouring shapes hold a common edge in opposite directions.  Each
+    edge is turned to run from its lower end, so that both give equal
+    distances and ties are seen as such.
+    """
+    def turned(edges: Column) -> Column:
+        def turn(e: Column) -> Column:
+            back = (e["x0"] > e["x1"]) | ((e["x0"] == e["x1"]) & (e["y0"] > e["y1"]))
+            pick = lambda a, b: F.when(back, e[b]).otherwise(e[a]).alias(a)
+            return F.struct(pick("x0", "x1"), pick("y0", "y1"), pick("x1", "x0"), pick("y1", "y0"))
+
+        return F.transform(edges, turn)
+
+    def apart(e: Column, f: Column) -> Column:
+        return F.least(
+            _point_distance(e["x0"], e["y0"], f), _point_distance(e["x1"], e["y1"], f),
+            _point_distance(f["x0"], f["y0"], e), _point_distance(f["x1"], f["y1"], e),
+        )
+
+    far = F.lit(float("inf"))
+    return let(turned(edges_b), lambda b: F.aggregate(
+        turned(edges_a), far, lambda least, e: F.least(least, F.aggregate(b, far, lambda near, f: F.least(near, apart(e, f))))))
+
+
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 

@@ -43,6 +43,11 @@ def current_for_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current buildings in the published row shape: WKB, ``names`` and a double ``bbox``."""
     prepare(spark)
     current, _ = B.current_buildings(read_table(spark, tables_dir, "buildings"), with_parts=True)
+    return published_rows(current)
+
+
+def published_rows(current: DataFrame) -> DataFrame:
+    """Current buildings with their parts in the shape that the dataset stores."""
     box = G.bbox_cols(F.col("parts"))
     return current.select(
         "id", "version", "update_time", "region", "geometry",
@@ -55,11 +60,14 @@ def current_for_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rows_per_file: int = ROWS_PER_FILE,
             rows_per_group: int = ROWS_PER_GROUP) -> tuple[str, DataFrame]:
     """Write the footprint dataset; returns its folder URI and the per-file summary."""
-    rows = materialize(spark, current_for_publish(spark, tables_dir), "publish_rows")
-    files = max(1, math.ceil(rows.count() / rows_per_file))
     folder = as_uri(out_dir or run_folder(spark, "geoparquet"))
-    summary = write_geoparquet(rows, folder, files, rows_per_group)
-    return folder, summary
+    return folder, write_dataset(spark, current_for_publish(spark, tables_dir), folder, rows_per_file, rows_per_group)
+
+
+def write_dataset(spark: SparkSession, rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, rows_per_group: int = ROWS_PER_GROUP) -> DataFrame:
+    """Write published rows into the new ``folder``; returns the per-file summary."""
+    rows = materialize(spark, rows, "publish_rows")
+    return write_geoparquet(rows, folder, max(1, math.ceil(rows.count() / rows_per_file)), rows_per_group)
 
 
 def geoparquet_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from ..functions import wkt as wt
 from ..functions.udfs import parse_geojson, parse_wkt, shape_literal, wkb_to_geojson, wkb_to_wkt
 from ..operators import aois as A
 from ..operators import buildings as B
+from ..operators import nearest as N
 from ..operators import overlay as O
 from ..operators.spatial_join import bbox_join
 from ..session import materialize, prepare
@@ -94,6 +95,13 @@ def aois_without_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.select("aoi_id", "label").join(hits, "aoi_id", "left_anti")
 
 
+def aoi_nearest_building(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every valid AOI that intersects no building, the nearest one and its planar distance in degrees."""
+    a, b = prepared_sides(spark, tables_dir)
+    alone = a.join(_intersecting(a, b).select("aoi_id"), "aoi_id", "left_anti")
+    return N.nearest_buildings(spark, materialize(spark, alone, "aois_alone"), b)
+
+
 def buildings_in_aois(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current buildings that intersect at least one AOI, with how many."""
     a, b = prepared_sides(spark, tables_dir)
