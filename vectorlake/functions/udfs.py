@@ -170,6 +170,13 @@ def wkb_to_geojson(blob):
     return None if g is None else gj.format_geojson(g)
 
 
+@F.udf(T.StructType([T.StructField("geojson", T.LongType()), T.StructField("wkt", T.LongType())]), useArrow=True)
+def text_bytes(blob):
+    """Bytes that a readable blob takes as GeoJSON and as WKT; null otherwise."""
+    g = _decoded_or_none(blob)
+    return None if g is None else {"geojson": len(gj.format_geojson(g).encode()), "wkt": len(wt.format_wkt(g).encode())}
+
+
 WKT_PARSED = T.StructType([
     T.StructField("valid", T.BooleanType()),
     T.StructField("error", T.StringType()),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..functions.udfs import wkb_info, wkb_to_geojson, wkb_to_wkt
+from ..functions.udfs import text_bytes, wkb_info, wkb_to_geojson
 from ..operators import buildings as B
 from ..session import materialize, prepare, run_folder
 from ..sources.tables import read_table
@@ -151,22 +151,16 @@ def geometry_to_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoding_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region: vertices and bytes of current footprints as GeoJSON, WKT and WKB.
 
-    The text forms are produced per row and only their lengths travel to
-    the per-region partial aggregation.
+    The text forms are produced where the row is, and only their lengths
+    leave the Python worker.
     """
     cur = current_with_parts(spark, tables_dir)
-    sized = cur.select(
-        "region",
-        G.vertex_count(F.col("parts")).alias("v"),
-        F.octet_length(wkb_to_geojson(F.col("geometry"))).alias("gj"),
-        F.octet_length(wkb_to_wkt(F.col("geometry"))).alias("wt"),
-        F.octet_length("geometry").alias("wb"),
-    )
+    sized = cur.select("region", G.vertex_count(F.col("parts")).alias("v"), text_bytes("geometry").alias("text"), F.octet_length("geometry").alias("wb"))
     agg = sized.groupBy("region").agg(
         F.count(F.lit(1)).alias("buildings"),
         F.sum("v").cast("bigint").alias("vertices"),
-        F.sum("gj").cast("bigint").alias("geojson_bytes"),
-        F.sum("wt").cast("bigint").alias("wkt_bytes"),
+        F.sum("text.geojson").cast("bigint").alias("geojson_bytes"),
+        F.sum("text.wkt").cast("bigint").alias("wkt_bytes"),
         F.sum("wb").cast("bigint").alias("wkb_bytes"),
     )
     return agg.select(
