@@ -20,8 +20,8 @@ from ..functions import geometry as G
 from ..session import materialize
 from .overlay import A_BOX, B_BOX
 
-# Levels of the pyramid that are skipped at a time: a cell has up to 64 below it.
-STEP = 3
+# Grid levels between two levels of the pyramid: a cell has up to 256 below it.
+STEP = 4
 # Room for rounding when bounds are compared.
 SLACK = 1 + 1e-9
 
@@ -74,8 +74,8 @@ def nearest_candidates(spark: SparkSession, areas: DataFrame, buildings: DataFra
     if extent is None:
         return areas.select("aoi_id", F.lit(None).cast("string").alias("building_id")).where(F.lit(False))
     top = math.ceil(math.log2(extent)) if extent > 0 else 0
-    # The lowest cells are some buildings wide.
-    bottom = min(top, math.ceil(math.log2(typical)) + 2) if typical > 0 else top - 10 * STEP
+    # The lowest cells are 32 buildings wide or more.
+    bottom = min(top, math.ceil(math.log2(typical)) + 5) if typical > 0 else top - 10 * STEP
     levels = list(range(bottom, top + STEP, STEP))
 
     box = [F.min("b_xmin").alias("b_xmin"), F.min("b_ymin").alias("b_ymin"), F.max("b_xmax").alias("b_xmax"), F.max("b_ymax").alias("b_ymax")]
@@ -106,7 +106,7 @@ def nearest_buildings(spark: SparkSession, areas: DataFrame, buildings: DataFram
 
     No area may meet a building.  ``buildings`` also has ``b_parts``.
     """
-    pairs = materialize(spark, nearest_candidates(spark, areas, buildings), "nearest_candidates")
+    pairs = nearest_candidates(spark, areas, buildings)
     shaped = pairs.join(buildings.select("building_id", "b_parts"), "building_id").join(areas.select("aoi_id", "a_shape"), "aoi_id")
     distance = G.let(G.edges(F.col("b_parts")), lambda b: G.boundary_distance(F.col("a_shape.edges"), b))
     measured = shaped.select("aoi_id", "building_id", distance.alias("distance"))
