@@ -66,13 +66,12 @@ def test_word_hashes():
     assert len(set(seen.values())) == len(seen)
 
 
-@pytest.mark.parametrize("hot_pair", [10_000_000, 15])
-def test_likeness_scores(spark, hot_pair):
-    rng = random.Random(4)
-    docs = {i: (i % 3 == 0, invented(rng, "xx" if i % 3 == 0 else "yy", rng.randint(1, 60))) for i in range(60)} | {60: (None, None), 61: (True, "")}
+def check_scores(spark, docs: dict[int, tuple[bool | None, str | None]], **options) -> None:
+    """Compare the scores of ``docs`` (id -> target flag, text) with those of models that count whole words."""
     rows = [(i, flag, text) for i, (flag, text) in docs.items()]
-    found = {r["id"]: r for r in lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id bigint, is_target boolean, text string"), hot_pair=hot_pair).collect()}
-    words = {i: [0, *[int(h) >> (64 - lm_scoring.WORD_BITS) for _, _, hashes, _ in hashed_words([text]) for h in hashes]] for i, (_, text) in docs.items()}
+    found = {r["id"]: r for r in lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id bigint, is_target boolean, text string"), **options).collect()}
+    words = {i: ["", *(text or "").split()] for i, (_, text) in docs.items()}
+    distinct = len({w for mine in words.values() for w in mine[1:]})
 
     def model(ids: list[int]) -> tuple[Counter, Counter, Counter]:
         return (Counter(w for i in ids for w in words[i][1:]), Counter(w for i in ids for w in words[i][:-1]), Counter(p for i in ids for p in zip(words[i], words[i][1:], strict=False)))
@@ -85,6 +84,23 @@ def test_likeness_scores(spark, hot_pair):
         _, own_before, own_pairs = model([i])
         losses = []
         for (single, before, pairs), inside in zip(models, (bool(docs[i][0]), True), strict=True):
-            share = lambda w: lm_scoring.PRIOR * (single[w] + 1) / (single.total() + lm_scoring.WORDS)
+            share = lambda w: lm_scoring.PRIOR * (single[w] + 1) / (single.total() + distinct)
             losses.append(-sum(math.log((pairs[a, b] - inside * own_pairs[a, b] + share(b)) / (before[a] - inside * own_before[a] + lm_scoring.PRIOR)) for a, b in zip(mine, mine[1:], strict=False)) / (len(mine) - 1))
         assert found[i]["score"] == pytest.approx(losses[0] - losses[1], abs=1e-4)
+
+
+@pytest.mark.parametrize("hot_pair", [10_000_000, 15])
+def test_likeness_scores(spark, hot_pair):
+    rng = random.Random(4)
+    docs = {i: (i % 3 == 0, invented(rng, "xx" if i % 3 == 0 else "yy", rng.randint(1, 60))) for i in range(60)} | {60: (None, None), 61: (True, "")}
+    check_scores(spark, docs, hot_pair=hot_pair)
+
+
+def test_words_with_similar_hashes_keep_their_own_counts(spark):
+    names = [f"w{i}" for i in range(20_000)]
+    hashes = np.concatenate([h for _, _, h, _ in hashed_words(names)]) >> np.uint64(44)
+    order = np.argsort(hashes)
+    twins = [(names[a], names[b]) for a, b in zip(order, order[1:], strict=False) if hashes[a] == hashes[b]][:20]
+    assert len(twins) == 20
+    docs = {i: (i % 2 == 0, " ".join(pair[i % 2] for pair in twins[i % 5 :])) for i in range(20)}
+    check_scores(spark, docs)
