@@ -38,11 +38,22 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key ends with its END line.  Where another marker or the end of the
+# text comes first, the key is taken to be the lines of base64 after its BEGIN
+# line, of which the last may be short.
+_BASE64 = "[A-Za-z0-9+/=]"
+_BREAK = r"(?:\\[nr]|[^A-Za-z0-9+/=-]){0,8}+"
+_PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    r"(?:[^-]*+(?:(?!-----(?:BEGIN|END) )-[^-]*+)*+-----END \1PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n]*+)*+(?:{_BREAK}{_BASE64}{{16,}}+)*+(?:(?<=[A-Za-z0-9+/]{{16}}){_BREAK}{_BASE64}++)?)"
+)
+
 RULES = (
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2, least=8),
     Rule("access", 1, r"AKIA[A-Z0-9]+", least=16),
     Rule("hex", 1, r"[0-9a-f]{32,}", least=32),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", least=1),
+    Rule("private_key", 2, _PRIVATE_KEY),
 )
 
 LEDGER_SCHEMA = "blob binary, rules array<string>, findings array<struct<start:bigint,end:bigint,rule:string>>"
