@@ -40,8 +40,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
-    found = decontaminate.find_overlap(docs, read_table(spark, tables_dir, "benchmark"))
+    """Drop documents that hold ten words in a row of a benchmark item.
+
+    Shorter items are left out: their few words also occur in clean text.
+    """
+    items = read_table(spark, tables_dir, "benchmark").where(F.size(decontaminate.words_of(F.col("text"))) >= decontaminate.WINDOW)
+    found = decontaminate.find_overlap(docs, items)
     return found.where("n_hit = 0").select(docs.columns)
 
 

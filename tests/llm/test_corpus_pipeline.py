@@ -27,6 +27,14 @@ def test_stages(spark, request, table):
     assert kept.select("doc_id").distinct().count() == docs.count()
 
 
+def test_short_benchmark_items_drop_nothing(spark, tmp_path):
+    long = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "the"), (2, long)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "the clean text"), (2, f"the {long} eleven"), (3, long[4:])], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, is_target boolean")
     measured = quality_rules.measure(docs)
