@@ -6,8 +6,8 @@ the last returns token pieces with their places.  ``run`` writes each
 result before the next stage reads it, so a lost executor never repeats
 more than one stage.
 
-Ids are expected to be unique.  Repeated rows stay repeated, a null text is
-an empty one (too short for the quality rules), null languages and sources
+Ids are expected to be unique.  Of rows that repeat both id and text one
+stays, a null text is an empty one (too short for the quality rules), null languages and sources
 are groups of their own, and further columns are passed on.
 """
 
@@ -33,10 +33,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    dropped = groups.where(~F.col("kept")).select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by id and text, since an id can be missing or come
+    with several texts.  Null ids come last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_row", row)
+    groups = near_duplicates.group_near_duplicates(keyed, key="_row").groupBy(F.col("id").alias("_row"))
+    copies = materialize(spark, groups.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "copies")
+    single = keyed.join(copies, "_row", "left_anti")
+    repeated = copies.where("kept").select("_row")
+    if not repeated.isEmpty():
+        single = single.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return single.select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,6 +27,13 @@ def test_stages(spark, request, table):
     assert kept.select("doc_id").distinct().count() == docs.count()
 
 
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(200)) for x in "abc")
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c), (None, c + " end"), (None, a), (None, "alone " * 9), (None, "alone " * 9), (4, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, "alone " * 9), (4, None)], key=str)
+
+
 def test_short_benchmark_items_drop_nothing(spark, tmp_path):
     long = "one two three four five six seven eight nine ten"
     spark.createDataFrame([(1, "the"), (2, long)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
