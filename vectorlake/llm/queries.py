@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, run_folder
 from ..sources.tables import read_table
-from . import decontaminate, id_matrices, language_id, lm_scoring, near_duplicates, packing, quality_model, quality_rules, secret_scan, warc
+from . import chat_format, decontaminate, id_matrices, language_id, lm_scoring, near_duplicates, packing, quality_model, quality_rules, secret_scan, warc, word_runs
 from .tokens import token_pieces
 
 SEQUENCE_TOKENS = 4096
@@ -125,3 +125,37 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
     model = quality_model.train(described.where(~F.col("held_out")).join(labels, "doc_id"))
     return quality_model.with_score(described, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Stretches of words that repeat at least four times in a row, per document.
+
+    Shows the run with the most repetitions, and digests of all runs and of
+    the text that is left when each keeps one period only.
+    """
+    found = word_runs.with_runs(docs.select("doc_id", "text"))
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda top, run: F.when(more(run, top), run).otherwise(top))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations as training examples and sum up what reads back from them."""
+    examples = chat_format.format_examples(turns)
+    said = F.transform(chat_format.read_turns(F.col("text")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    each = examples.select(
+        "conv_id", "example", F.length("text").alias("chars"), F.when(F.col("is_last"), said).alias("said"),
+        chat_format.read_loss(F.col("text"), F.col("loss_start"), F.col("loss_end")).alias("loss"),
+    ).select("conv_id", "example", "chars", "loss", F.when(F.col("said").isNotNull(), F.struct(F.size("said").cast("long").alias("n"), F.sha2(F.array_join("said", ""), 256).alias("hash"))).alias("whole"))
+    replies = F.array_join(F.transform(F.sort_array("losses"), lambda x: x["loss"]), "")
+    return (
+        each.groupBy("conv_id").agg(F.max("whole").alias("whole"), F.collect_list(F.struct("example", "loss")).alias("losses"), F.count("*").alias("n_examples"), F.sum("chars").alias("chars"))
+        .select("conv_id", "whole", "n_examples", "chars", replies.alias("loss"))
+        .select("conv_id", F.col("whole.n").alias("n_turns"), F.col("whole.hash").alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.col("chars").alias("formatted_chars"), "n_examples")
+    )
