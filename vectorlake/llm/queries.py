@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, run_folder
 from ..sources.tables import read_table
-from . import chat_format, decontaminate, id_matrices, language_id, lm_scoring, near_duplicates, packing, quality_model, quality_rules, secret_scan, warc, word_runs
+from . import chat_format, decontaminate, id_matrices, language_id, lm_scoring, near_duplicates, packing, phrases, quality_model, quality_rules, secret_scan, warc, word_runs
 from .tokens import token_pieces
 
 SEQUENCE_TOKENS = 4096
@@ -127,6 +127,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_model.with_score(described, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def phrase_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.best_phrases(read_table(spark, tables_dir, "documents"))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Stretches of words that repeat at least four times in a row, per document.
 
