@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from vectorlake.llm import language_id, lm_scoring, quality_model
+from vectorlake.llm import language_id, lm_scoring, quality_model, queries
 from vectorlake.llm.arrays import hashed_words, shingle_sets
 
 SYLLABLES = {"xx": "ba be bi bo bu".split(), "yy": "ka ké ki ko ku".split(), "zz": "ma me mi mo mü".split()}
@@ -24,7 +25,7 @@ def test_language_of_held_out_text(spark):
     rows = [(i, invented(rng, lang, 30), lang) for i, lang in enumerate(sorted(SYLLABLES) * 60)]
     model = language_id.train(spark.createDataFrame([*rows, (1000, None, "xx"), (1001, "text", None)], "doc_id int, text string, lang string"))
     tests = [(i, invented(rng, lang, 12), lang) for i, lang in enumerate(sorted(SYLLABLES) * 20)]
-    odd = [(900, None, "xx"), (901, "12 ... 34", "xx"), (902, "", None)]
+    odd = [(900, None, "xx"), (901, "12 ... 34 ½ ²", "xx"), (902, "", None)]
     found = {r["doc_id"]: r for r in language_id.identify(spark.createDataFrame([*tests, *odd], "doc_id int, text string, score string"), model).collect()}
     assert np.mean([found[i]["lang_pred"] == lang for i, _, lang in tests]) > 0.95
     assert all(found[i]["lang_pred"] == "und" and not found[i]["accepted"] for i in (900, 901, 902))
@@ -38,6 +39,20 @@ def test_no_labels():
         quality_model.grow(np.zeros((0, 3), np.float32), np.zeros(0))
 
 
+def test_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], "doc_id bigint, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.predicted_languages(spark, str(tmp_path)).count() == 0
+    assert queries.quality_scores(spark, str(tmp_path)).count() == 0
+
+
+def test_models_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (1, "some text", None), (2, None, None)], "doc_id bigint, text string, lang string").withColumn("quality", F.lit(None).cast("int"))
+    assert {(r["lang_pred"], r["score"]) for r in language_id.identify(docs, language_id.train(docs)).collect()} == {("und", 0.0)}
+    described = quality_model.with_features(docs)
+    assert [r["score"] for r in quality_model.with_score(described, quality_model.train(described)).collect()] == [0.5] * 3
+
+
 def test_trees_learn_a_rule():
     rng = np.random.default_rng(2)
     x = rng.random((3000, 4)).astype(np.float32)

@@ -13,7 +13,6 @@ above which the wanted share of that part is right.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ from ..session import ship_package
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
 CHUNK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -55,7 +53,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, probability, accepted); texts without a letter are ``und`` and never accepted."""
-        if text is None or not LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0, False
         total, n = np.zeros(len(self.languages)), 0
         for buckets in subwords(text):
@@ -132,7 +130,8 @@ def train(labelled: DataFrame, key: str = "doc_id", label: str = "lang", text: s
 
     Rows are picked by a hash of their key; those with a null label or text
     are passed over.  At most ``sample`` sparse counts of 100 kB reach the
-    driver.
+    driver.  Without any such row the model knows no language and calls every
+    text ``und``.
     """
     ship_package(labelled.sparkSession)
     known = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"), F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)).alias("draw")).where("label is not null and text is not null")
@@ -141,6 +140,8 @@ def train(labelled: DataFrame, key: str = "doc_id", label: str = "lang", text: s
     # One row per language, of which the model holds a column each.
     chosen = known.join(F.broadcast(limits), (F.col("label") == F.col("_label")) & (F.col("draw") < F.col("below"))).select("label", "text")
     rows = chosen.mapInArrow(_count_subwords, "label string, buckets binary, counts binary").orderBy("label", "buckets", "counts").collect()
+    if not rows:
+        return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0)
     return fit([(r["label"], np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["counts"], np.float32)) for r in rows])
 
 

@@ -129,11 +129,14 @@ def train(labelled: DataFrame, key: str = "doc_id", label: str = "quality", samp
     """Fit on about ``sample`` rows with ``features`` and a 0/1 label, picked by a hash of the key.
 
     Null labels are passed over.  The sample is a few megabytes at most.
+    Without any label there are no trees, and every text scores 0.5.
     """
     known = labelled.where(F.col(label).isNotNull())
     share = min(1.0, sample / max(1, known.count()))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
     rows = known.where(draw).select(F.col(label).cast("double").alias("y"), "features").orderBy(key).toArrow()
+    if not rows.num_rows:
+        return Trees(np.zeros((0, 1), int), np.zeros((0, 1), np.float32), np.zeros((0, 2)), 0.0)
     x = np.array(rows["features"].to_pylist(), np.float32).reshape(-1, len(FEATURES))
     return grow(x, rows["y"].to_numpy())
 
