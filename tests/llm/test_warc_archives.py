@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from vectorlake.llm.queries import archived_pages
 from vectorlake.llm.warc import read_warc, write_warc
 
 
@@ -26,3 +27,19 @@ def test_no_pages(spark, tmp_path):
     folder = f"file://{tmp_path}/empty"
     write_warc(spark.createDataFrame([], "page_id bigint, url string, html string"), folder)
     assert read_warc(spark, folder).count() == 0
+
+
+def test_files_are_read_side_by_side(spark, tmp_path):
+    rows = [(i, f"http://{i}", f"page {i} " * 20) for i in range(40)] + [(None, None, "no id")]
+    folder = f"file://{tmp_path}/many"
+    files = write_warc(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder, file_bytes=400).count()
+    found = read_warc(spark, folder)
+    assert files > 5 and found.rdd.getNumPartitions() == files
+    assert sorted(r["record_key"] for r in found.collect()) == sorted(str(i) if i is not None else "" for i, _, _ in rows)
+
+
+def test_pages_without_an_id(spark, tmp_path):
+    rows = [(None, "http://a", "x" * 2000), (None, "http://b", "x" * 2000), (3, "http://c", None)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"]) for r in found) == [(0, 2000), (0, 2000), (3, 0)]

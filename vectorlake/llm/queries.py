@@ -81,13 +81,13 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every page to WARC files and list the records read back from them."""
+    """Write every page to WARC files and list the records read back from them; pages without an id have none here either."""
     folder = run_folder(spark, "warc")
     warc.write_warc(read_table(spark, tables_dir, "pages"), folder)
     records = warc.read_warc(spark, folder, with_payload=False)
     return records.select(
-        F.col("record_key").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("bigint").alias("refers_to"), "url",
+        F.col("record_key").try_cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").try_cast("bigint").alias("refers_to"), "url",
     )
 
 

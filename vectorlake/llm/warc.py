@@ -32,6 +32,7 @@ FILE_BYTES = 1_000_000_000
 REVISIT_FROM_BYTES = 1000
 SAMPLE_PER_RANGE = 20
 CHUNK = 1 << 16
+READ_TASKS = 10_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "path string, records bigint, bytes bigint, sha256 string"
 RECORD = "record_key string, url string, record_type string, refers_to string, payload_bytes bigint, payload_digest string"
@@ -232,4 +233,5 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
     kinds = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
     schema = RECORD + (", payload binary" if with_payload else "")
     arrow = pa.schema([(n, kinds[t]) for n, t in (f.split() for f in schema.split(", "))])
-    return files.repartition("path").mapInArrow(_reader(with_payload, arrow), schema)
+    # A fixed number of tasks: by size, the list of paths would be merged into one.
+    return files.repartition(max(1, min(files.count(), READ_TASKS))).mapInArrow(_reader(with_payload, arrow), schema)
