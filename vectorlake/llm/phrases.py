@@ -38,9 +38,10 @@ from .arrays import U64, mix
 
 MIN_COUNT = 10
 LONGEST = 3
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 500_000
+HELD_WORDS = 2_000_000
 FILTER_BITS = 1 << 27
-ROWS_OUT = 200_000
+ROWS_OUT = 50_000
 SHARES = 256
 
 _ENDS = b".,;:!?\x0b\x0c\r"
@@ -66,28 +67,30 @@ class _Block:
 def _occurrences(batches: Batches) -> Batches:
     """Write down which word stands where, in blocks of one language each."""
     blocks: defaultdict[str, _Block] = defaultdict(_Block)
-    size = 0
+    held = 0
 
-    def flush() -> Batches:
-        for lang, block in blocks.items():
-            codes = np.frombuffer(block.codes, np.int32)
-            counts = np.bincount(codes[codes != _BREAK], minlength=len(block.numbers))
-            words = pa.array(list(block.numbers), pa.binary()).cast(pa.string())
-            one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), one(words), one(pa.array(counts, pa.int64())), pa.array([codes.tobytes()], pa.binary())], names=["lang", "words", "counts", "codes"])
-        blocks.clear()
+    def row(lang: str) -> pa.RecordBatch:
+        block = blocks.pop(lang)
+        codes = np.frombuffer(block.codes, np.int32)
+        counts = np.bincount(codes[codes != _BREAK], minlength=len(block.numbers))
+        words = pa.array(list(block.numbers), pa.binary()).cast(pa.string())
+        one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
+        return pa.RecordBatch.from_arrays([pa.array([lang]), one(words), one(pa.array(counts, pa.int64())), pa.array([codes.tobytes()], pa.binary())], names=["lang", "words", "counts", "codes"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
             for piece in (text.as_py() or b"").translate(_PLAIN).split(b"\n"):
                 words = piece.split()
-                if words:
-                    blocks[lang].add(words)
-                    size += len(words)
-                    if size >= BLOCK_WORDS:
-                        yield from flush()
-                        size = 0
-    yield from flush()
+                if not words:
+                    continue
+                blocks[lang].add(words)
+                held += len(words) + 1
+                full = [lang] if len(blocks[lang].codes) >= BLOCK_WORDS else list(blocks) if held >= HELD_WORDS else []
+                for each in full:
+                    held -= len(blocks[each].codes)
+                    yield row(each)
+    for lang in list(blocks):
+        yield row(lang)
 
 
 def _hashes(words: pa.Array, lang: np.ndarray | str) -> np.ndarray:
