@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from vectorlake.plans import geojson as pj
+from vectorlake.sources import versions
 from vectorlake.streaming import seq_stream as st
 
 
@@ -36,12 +39,46 @@ def in_two_runs(landing, name, run):
 
 
 def test_features_and_quarantine(spark, data_dir, landing):
+    """However often the stream is started, the table as a whole equals one ingest of all lines."""
+    tables, out = os.path.join(data_dir, "sf0.01"), str(landing / "features-out")
     found = in_two_runs(landing, "features", lambda source, out: st.ingest_stream(spark, source, out, files_per_batch=1))
-    batch = pj.geojson_seq_ingest(spark, os.path.join(data_dir, "sf0.01"))
-    assert sorted(r.line_id for r in st.features_of(found).collect()) == sorted(r.line_id for r in batch.collect())
-    runs = sorted((landing / "features-out" / "features").iterdir(), key=lambda p: p.stat().st_mtime)
-    written = spark.read.parquet(str(runs[-1]))
-    assert written.count() == written.select("line_id").distinct().count() == batch.count()
+    raw = spark.read.parquet(f"{tables}/geojson_lines.parquet")
+    want = pj.geojson_seq_ingest(spark, tables)
+    bad = pj.seq_quarantine(pj.seq_lines(raw.select("line_id", "source", "line_no", "received_at", "text")))
+    for lines in (found, st.read_lines(spark, out), st.ingest_stream(spark, f"{landing}/features/*", out)):
+        assert sorted(map(tuple, st.features_of(lines).select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+        assert sorted(r.line_id for r in lines.where("not valid").collect()) == sorted(r.line_id for r in bad.collect())
+
+
+def made_up_lines(spark, rows):
+    """Feature lines from (line_id, source, line_no, minute); equal sources and numbers are re-sent copies."""
+    text = '{"type":"Feature","geometry":null,"properties":{}}'
+    at = lambda minute: datetime(2024, 1, 1, 0, minute)
+    return st.parse_lines(spark.createDataFrame([(i, s, n, at(m), text) for i, s, n, m in rows], st.LINE_SCHEMA))
+
+
+def test_only_touched_buckets_are_rewritten(spark, tmp_path):
+    table = str(tmp_path / "lines")
+    assert st.read_lines(spark, table).count() == 0
+    merge = lambda rows: st.merge_lines(spark, table, made_up_lines(spark, rows), buckets=64)
+    first = merge([(i, f"file{i % 20}", i, 30) for i in range(200)])
+    before = versions.latest(spark, table)[1]["folders"]
+    late = merge([(900, "file3", 3, 10), (901, "file3", 23, 50), (902, "file3", 1003, 50)])
+    after = versions.latest(spark, table)[1]["folders"]
+    assert len(first) > 5 and len(late) == 1
+    assert {b for b in after if after[b] != before.get(b)} == {str(b) for b in late}
+    lines = {(r.source, r.line_no): r.line_id for r in st.read_lines(spark, table).collect()}
+    assert len(lines) == st.read_lines(spark, table).count() == 201
+    assert lines["file3", 3] == 900 and lines["file3", 23] == 23 and lines["file3", 1003] == 902
+    assert merge([(900, "file3", 3, 10)]) == late and st.read_lines(spark, table).count() == 201
+
+
+def test_a_slower_writer_gets_an_error(spark, tmp_path):
+    table = str(tmp_path / "table")
+    assert versions.commit(spark, table, 0, {"folder": "_data/a"}) == 1
+    with pytest.raises(PySparkException):
+        versions.commit(spark, table, 0, {"folder": "_data/b"})
+    assert versions.latest(spark, table) == (1, {"folder": "_data/a"})
 
 
 def test_box_filter(spark, data_dir, landing):

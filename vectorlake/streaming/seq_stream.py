@@ -1,12 +1,15 @@
 """Structured Streaming ingest of GeoJSON text sequences.
 
 Lines arrive as a stream (a folder of Parquet files landing over time).
-Each micro-batch is parsed once and appended to staged tables; the stream
-itself keeps no state but its progress.  Re-sent copies of a line,
-identified by source, line number and text, are resolved when a run ends:
-the earliest copy wins, however late it came, and the feature table and the
-quarantine are written with each line once.  A batch that is replayed after
-a restart stages the same rows again, which the same rule removes.
+Each micro-batch is parsed once and merged into a table that holds every
+line once.  Re-sent copies of a line, identified by source, line number and
+text, may come in any batch and order: the earliest copy wins, however late
+it came.  Merging a batch again changes nothing, so replays after a restart
+are harmless, and the stream keeps no state but its progress.
+
+The table is cut into buckets by source and stretch of line numbers.  A
+batch reads and rewrites only the buckets that its lines belong to, and one
+commit then makes the new files count (see ``sources.versions``).
 
 ``stream_aoi_hits`` matches each micro-batch's features against a fixed,
 prepared AOI table with the grid range join and the exact intersection
@@ -15,8 +18,6 @@ predicate.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,7 @@ from ..operators import aois as A
 from ..operators.spatial_join import bbox_join
 from ..plans.geojson import FEATURE_COLUMNS, clean_line
 from ..session import materialize, prepare, run_folder
+from ..sources import versions
 from ..sources.geoparquet import BOX_FIELDS
 from ..sources.tables import read_table, read_table_stream, table_path
 
@@ -39,6 +41,9 @@ LINE_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+BUCKETS = 256
+LINES_TOGETHER = 10_000
+
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines as a stream from a Parquet file or folder; ``files_per_batch`` paces it."""
@@ -90,25 +95,59 @@ def earliest_copies(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*KEY).agg(F.min_by(F.struct(*cols), F.struct("received_at", "line_id")).alias("r")).select(*KEY, "r.*")
 
 
+def _bucket(buckets: int) -> F.Column:
+    """The bucket of a line; neighbouring lines of a source share one."""
+    return F.pmod(F.xxhash64("source", F.floor(F.col("line_no") / LINES_TOGETHER)), F.lit(buckets)).cast("int")
+
+
+def _read_buckets(spark: SparkSession, table: str, folders: dict[str, str]) -> DataFrame:
+    paths = [f"{table}/{folder}/bucket={bucket}" for bucket, folder in folders.items()]
+    rows = spark.read.option("basePath", f"{table}/_data").parquet(*paths).drop("run")
+    return rows.withColumn("valid", F.col("valid").cast("boolean"))
+
+
+def merge_lines(spark: SparkSession, table: str, lines: DataFrame, buckets: int = BUCKETS) -> list[int]:
+    """Merge parsed lines into ``table`` and return the buckets that were rewritten.
+
+    ``buckets`` counts for a new table only.
+    """
+    number, state = versions.latest(spark, table)
+    buckets, folders = state.get("buckets", buckets), state.get("folders", {})
+    new = materialize(spark, lines.withColumn("bucket", _bucket(buckets)), "new_lines")
+    touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
+    if touched:
+        known = {str(b): folders[str(b)] for b in touched if str(b) in folders}
+        rows = new.unionByName(_read_buckets(spark, table, known)) if known else new
+        folder = versions.new_data_folder(table, "run=")
+        earliest_copies(rows).hint("rebalance", "bucket").write.partitionBy("bucket", "valid").parquet(f"{table}/{folder}")
+        versions.commit(spark, table, number, {"buckets": buckets, "folders": folders | {str(b): folder for b in touched}})
+    return touched
+
+
+def read_lines(spark: SparkSession, table: str) -> DataFrame:
+    """All lines of a table that ``merge_lines`` keeps, each once, with features or a ``reason``."""
+    folders = versions.latest(spark, table)[1].get("folders")
+    if folders:
+        return _read_buckets(spark, table, folders).drop("bucket")
+    return parse_lines(spark.createDataFrame([], LINE_SCHEMA))
+
+
 def ingest_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None, keep=None) -> DataFrame:
-    """Stream ``source`` into ``out`` and return the resolved lines of this run's end.
+    """Stream ``source`` into the table ``out`` and return all its lines.
 
-    Features and quarantined lines are written below ``out/features`` and
-    ``out/quarantine``, in a folder for each run.  ``keep`` may be a
-    condition on what is staged, for runs that only need part of the lines.
+    Valid features and quarantined lines lie in files of their own.  ``keep``
+    may be a condition on what is stored, for runs that only need part of
+    the lines.
     """
     prepare(spark)
+    out = out.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch)
-        _write_batch(parsed if keep is None else parsed.where(keep), f"{out}/lines", batch_id)
+        merge_lines(spark, out, parsed if keep is None else parsed.where(keep))
 
     run_batches(read_line_stream(spark, source, files_per_batch), f"{out}/_checkpoint/lines", handle)
-    lines = materialize(spark, earliest_copies(spark.read.parquet(f"{out}/lines")), "resolved_lines")
-    run = uuid.uuid4().hex
-    features_of(lines).write.parquet(f"{out}/features/run={run}")
-    lines.where("not valid").select("line_id", "reason").write.parquet(f"{out}/quarantine/run={run}")
-    return lines
+    return read_lines(spark, out)
 
 
 def features_of(lines: DataFrame) -> DataFrame:
@@ -116,7 +155,10 @@ def features_of(lines: DataFrame) -> DataFrame:
 
 
 def geojson_seq_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest text-sequence lines as a restartable stream into a feature table."""
+    """Ingest text-sequence lines as a restartable stream into a feature table.
+
+    Run it again with the same ``out_dir`` to take in what has arrived since.
+    """
     out = out_dir or run_folder(spark, "geojson_seq_stream")
     return features_of(ingest_stream(spark, table_path(tables_dir, "geojson_lines"), out))
 
