@@ -81,3 +81,17 @@ def test_crs_text_and_primary_column(spark):
     found = {(r.path, r.column_name): (r.crs, r.is_primary) for r in geo_metadata(footers).collect()}
     assert [found["named", c] for c in "abc"] == [('"EPSG:2193"', True), (None, False), ('{"id":1}', False)]
     assert not any(found["unnamed", c][1] for c in "abc")
+
+
+def test_geo_must_be_one_json_value(spark):
+    """Text after the value makes it invalid; a value without columns is valid all the same."""
+    whole = json.dumps({"primary_column": "a", "columns": {"a": {"encoding": "WKB"}}})
+    valid = {"plain": whole, "spaced": f" {whole}\n", "no columns": '{"version":"1.1.0"}', "empty": '{"columns":{}}', "number": "5"}
+    broken = {"comma": whole + "," + whole, "word": whole + " x", "cut": whole[:-1], "blank": "", "bracket": whole + "]", "pair": "1,2", "closed early": whole + "],[1"}
+    rows = [(name, [("geo", text)], None) for name, text in (valid | broken).items()] + [("missing", [("other", "{}")], None)]
+    footers = spark.createDataFrame(rows, "path string, kv array<struct<key:string,value:string>>, error string")
+    found = C.geo_metadata(footers).collect()
+    assert len(found) == len(rows)
+    assert {r.path for r in found if r.geo_valid} == set(valid)
+    assert {r.path for r in found if r.column_name} == {"plain", "spaced"}
+    assert all(r.is_primary is None and r.geometry_types is None for r in found if not r.column_name)

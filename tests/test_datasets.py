@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from vectorlake.plans import buildings as pb
 from vectorlake.plans import datasets as pd
+from vectorlake.plans import geojson as pj
+from vectorlake.plans import geoparquet as pg
 from vectorlake.plans import overlay as po
+from vectorlake.sources import versions
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -71,3 +74,34 @@ def test_overlapping_buildings(spark, tmp_path, data_dir):
     pair = next(r for r in found if r.building_a == "0-copy" and r.building_b == ids[0])
     assert pair.smaller_fraction == pytest.approx(1)
     assert all(r.building_a < r.building_b and 0 < r.smaller_fraction <= 1 for r in found)
+
+
+def test_publishing_again_replaces_the_dataset(spark, tiny, odd, tmp_path):
+    """The same folder holds exactly the rows of the last run, and readers of the one before keep theirs."""
+    out = str(tmp_path / "footprints")
+    first, _ = pg.publish(spark, tiny, out)
+    reader = spark.read.parquet(first)
+    before = reader.count()
+    summary = pg.geoparquet_publish(spark, odd, out)
+    rows = lambda: pg.dataset_totals(spark, tiny, dataset_dir=out).first().total_rows
+    assert rows() == summary.agg({"row_count": "sum"}).first()[0] == pg.current_for_publish(spark, odd).count() != before
+    assert reader.count() == before
+    assert [f.removeprefix("file:") for f in versions.superseded(spark, out)] == [first.removeprefix("file:")]
+
+    features = str(tmp_path / "features")
+    pj.geojson_to_geoparquet(spark, tiny, features)
+    again = pj.geojson_to_geoparquet(spark, odd, features)
+    assert again.count() == pj.geojson_to_geoparquet(spark, odd).count()
+
+
+def test_a_failed_run_changes_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    versions.replace(spark, table, lambda folder: spark.range(3).write.parquet(folder))
+
+    def fail(folder):
+        spark.range(5).write.parquet(folder)
+        raise RuntimeError("stopped half-way")
+
+    with pytest.raises(RuntimeError):
+        versions.replace(spark, table, fail)
+    assert spark.read.parquet(versions.data_folder(spark, table)).count() == 3

@@ -214,15 +214,22 @@ GEO_SCHEMA = T.StructType([
 def geo_metadata(footers: DataFrame) -> DataFrame:
     """One row per file and geometry column of its ``geo`` footer value.
 
+    A file without valid JSON there, or without any column in it, has one
+    row with a null column name; ``geo_valid`` tells the two apart.
+
     A four-number box gives its values, a six-number box its first,
     second, fourth and fifth; anything else, or ``xmin > xmax``, gives an
     unknown (null) extent.
     """
     geo = F.try_element_at(F.filter("kv", lambda e: e["key"] == "geo"), F.lit(1))["value"]
     d = footers.where(F.col("error").isNull()).select("path", geo.alias("geo"))
-    valid = F.col("geo").isNotNull() & F.get_json_object("geo", "$").isNotNull() & F.col("g.columns").isNotNull()
+    # JSON readers stop at the end of the first value; as part of an array, text after it changes the length or breaks it.
+    length = lambda *after: F.json_array_length(F.concat(F.lit("["), "geo", *map(F.lit, after), F.lit("]")))
+    valid = (length() == 1) & (length(",0") == 2)
     d = d.withColumn("g", F.from_json("geo", GEO_SCHEMA)).withColumn("geo_valid", F.coalesce(valid, F.lit(False)))
-    good = d.where("geo_valid").select("path", "g.primary_column", F.explode("g.columns").alias("column_name", "c"))
+    columns = F.explode_outer(F.when(F.size("g.columns") > 0, F.col("g.columns")))
+    good = d.where("geo_valid").select("path", "g.primary_column", columns.alias("column_name", "c"))
+    named = F.col("column_name").isNotNull()
     bb = F.col("c.bbox")
     n = F.size(bb)
     pick = {
@@ -233,10 +240,9 @@ def geo_metadata(footers: DataFrame) -> DataFrame:
     known = (n.isin(4, 6) & ~F.exists(bb, lambda v: v.isNull() | F.isnan(v)) & (pick["xmin"] <= pick["xmax"]))
     good = good.select(
         "path", "column_name",
-        F.coalesce(F.col("column_name") == F.col("primary_column"), F.lit(False)).alias("is_primary"),
+        F.when(named, F.coalesce(F.col("column_name") == F.col("primary_column"), F.lit(False))).alias("is_primary"),
         F.col("c.encoding").alias("encoding"),
-        F.array_join(F.array_sort(F.coalesce(F.col("c.geometry_types"), F.array().cast("array<string>"))),
-                     ",").alias("geometry_types"),
+        F.when(named, F.array_join(F.array_sort(F.coalesce(F.col("c.geometry_types"), F.array().cast("array<string>"))), ",")).alias("geometry_types"),
         # Reading a string value drops its quotes; they belong to its JSON text.
         F.when(F.col("c.crs").rlike(r"^[\[{]"), F.col("c.crs")).when(F.col("c.crs").isNotNull(), F.regexp_extract(F.to_json(F.array("c.crs")), r"^\[(.*)\]$", 1)).alias("crs"),
         *[F.when(F.coalesce(known, F.lit(False)), v).alias(k) for k, v in pick.items()],

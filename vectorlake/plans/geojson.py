@@ -22,6 +22,7 @@ from ..functions.numbers import json_number
 from ..functions.udfs import parse_geojson, wkb_to_geojson
 from ..operators import buildings as B
 from ..session import materialize, prepare, run_folder
+from ..sources import versions
 from ..sources.geoparquet import BOX_FIELDS, with_bbox_struct, write_geoparquet
 from ..sources.tables import read_table
 
@@ -134,13 +135,23 @@ def geojson_compaction_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def geojson_to_geoparquet(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert valid uploads once into a GeoParquet feature dataset and read it back."""
+    """Convert valid uploads once into a GeoParquet feature dataset and read it back.
+
+    A rerun with the same ``out_dir`` replaces the dataset whole.
+    """
     prepare(spark)
     parsed = materialize(spark, _docs(spark, tables_dir).select("doc_id", "doc"), "parsed_documents")
     rows = with_bbox_struct(feature_table(parsed))
-    out = out_dir or run_folder(spark, "geojson_to_geoparquet")
-    quarantine_documents(parsed).write.mode("errorifexists").parquet(f"{out}/_quarantine")
-    write_geoparquet(rows, out, max(1, math.ceil(rows.count() / FEATURES_PER_FILE)), FEATURES_PER_GROUP)
+
+    def write(folder: str) -> None:
+        quarantine_documents(parsed).write.mode("errorifexists").parquet(f"{folder}/_quarantine")
+        write_geoparquet(rows, folder, max(1, math.ceil(rows.count() / FEATURES_PER_FILE)), FEATURES_PER_GROUP)
+
+    if out_dir:
+        out, _ = versions.replace(spark, out_dir, write)
+    else:
+        out = run_folder(spark, "geojson_to_geoparquet")
+        write(out)
     back = spark.read.schema(rows.schema).parquet(out)
     return back.select("doc_id", "feature_index", "feature_id", "properties", "geom_type", "geometry",
                        *[F.col(f"bbox.{c}").alias(c) for c in BOX_FIELDS])

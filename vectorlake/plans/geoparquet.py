@@ -1,7 +1,9 @@
 """GeoParquet jobs: publish footprints, audit the dataset, search it with pruning.
 
-``publish`` writes current buildings as a clustered GeoParquet dataset in
-a fresh folder of the shared checkpoint area.  Audit jobs read each
+``publish`` writes current buildings as a clustered GeoParquet dataset, into
+a fresh folder of the shared checkpoint area or into a fixed one, whose
+content it then replaces in one step (see ``sources.versions``).  Every job
+that takes ``dataset_dir`` finds the latest version there.  Audit jobs read each
 footer once (``footers``) and derive every metadata table from that.
 Search jobs prune files by footer extent, skip row groups through
 pushed-down ``bbox`` predicates, locate rows by box and fetch geometry
@@ -26,6 +28,7 @@ from ..operators import search as S
 from ..operators import overlay as O
 from ..operators.spatial_join import bbox_join
 from ..session import materialize, prepare, run_folder
+from ..sources import versions
 from ..sources.files import as_uri
 from ..sources.geoparquet import BOX_FIELDS, read_geoparquet, read_row_groups, write_geoparquet
 from ..sources.tables import read_table
@@ -34,7 +37,9 @@ from ..sources.tables import read_table
 DEFAULT_BOX = (176.37, -38.135, 176.39, -38.115)
 
 # Fixed sizes, so that files and row groups grow in number with the data.
-# A building takes about 200 bytes.
+# Beside its geometry, a building takes about 100 bytes.
+FILE_BYTES = 512 << 20
+ATTRIBUTE_BYTES = 100
 ROWS_PER_FILE = 100_000
 ROWS_PER_GROUP = 5_000
 
@@ -57,22 +62,36 @@ def published_rows(current: DataFrame) -> DataFrame:
     )
 
 
-def publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rows_per_file: int = ROWS_PER_FILE,
+def publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rows_per_file: int | None = None,
             rows_per_group: int = ROWS_PER_GROUP) -> tuple[str, DataFrame]:
-    """Write the footprint dataset; returns its folder URI and the per-file summary."""
-    folder = as_uri(out_dir or run_folder(spark, "geoparquet"))
-    return folder, write_dataset(spark, current_for_publish(spark, tables_dir), folder, rows_per_file, rows_per_group)
+    """Write the footprint dataset; returns its folder URI and the per-file summary.
 
+    With ``out_dir``, the new dataset takes the place of the one there, and
+    readers of the old one are not disturbed.
+    """
+    write = lambda folder: write_dataset(spark, current_for_publish(spark, tables_dir), folder, rows_per_file, rows_per_group)
+    if out_dir:
+        return versions.replace(spark, as_uri(out_dir), write)
+    folder = as_uri(run_folder(spark, "geoparquet"))
+    return folder, write(folder)
+
+
+def write_dataset(spark: SparkSession, rows: DataFrame, folder: str, rows_per_file: int | None = None, rows_per_group: int = ROWS_PER_GROUP) -> DataFrame:
+    """Write published rows into the new ``folder``; returns the per-file summary.
 
-def write_dataset(spark: SparkSession, rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, rows_per_group: int = ROWS_PER_GROUP) -> DataFrame:
-    """Write published rows into the new ``folder``; returns the per-file summary."""
+    Files hold about ``FILE_BYTES`` before compression, or ``rows_per_file`` rows.
+    """
     rows = materialize(spark, rows, "publish_rows")
-    return write_geoparquet(rows, folder, max(1, math.ceil(rows.count() / rows_per_file)), rows_per_group)
+    n, size = rows.agg(F.count("*"), F.sum(F.octet_length("geometry") + ATTRIBUTE_BYTES)).first()
+    return write_geoparquet(rows, folder, max(1, math.ceil(n / rows_per_file if rows_per_file else (size or 0) / FILE_BYTES)), rows_per_group)
+
 
+def geoparquet_publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish current footprints as GeoParquet; one row per written file.
 
-def geoparquet_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish current footprints as GeoParquet; one row per written file."""
-    _, summary = publish(spark, tables_dir)
+    A rerun with the same ``out_dir`` replaces the dataset whole.
+    """
+    _, summary = publish(spark, tables_dir, out_dir)
     return summary.select("file_name", "row_count", "row_group_count", "xmin", "ymin", "xmax", "ymax")
 
 
@@ -84,7 +103,7 @@ def footers(spark: SparkSession, folder: str) -> DataFrame:
 def _dataset(spark: SparkSession, tables_dir: str, dataset_dir: str | None) -> str:
     """The given dataset's folder, or that of the footprints published for this call."""
     prepare(spark)
-    return as_uri(dataset_dir) if dataset_dir else publish(spark, tables_dir)[0]
+    return versions.data_folder(spark, as_uri(dataset_dir)) if dataset_dir else publish(spark, tables_dir)[0]
 
 
 def _dataset_footers(spark: SparkSession, tables_dir: str, dataset_dir: str | None) -> tuple[str, DataFrame]:

@@ -20,10 +20,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 class _Folder:
     """A folder of any file system that Spark can reach."""
@@ -93,6 +97,19 @@ def commit(spark: SparkSession, table: str, after: int, content: dict) -> int:
     return after + 1
 
 
+def replace(spark: SparkSession, table: str, write: Callable[[str], T]) -> tuple[str, T]:
+    """Replace all that ``table`` holds by what ``write`` puts into the folder it is given.
+
+    Returns that folder and the result of ``write``.
+    """
+    number, _ = latest(spark, table)
+    name = new_data_folder(table)
+    folder = f"{table.rstrip('/')}/{name}"
+    result = write(folder)
+    commit(spark, table, number, {"folder": name})
+    return folder, result
+
+
 def data_folder(spark: SparkSession, path: str) -> str:
     """Where the files of a published dataset are: its latest version, or ``path`` itself if it has none."""
     _, content = latest(spark, path)
