@@ -24,13 +24,14 @@ from __future__ import annotations
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
@@ -39,7 +40,8 @@ from .arrays import U64, mix
 MIN_COUNT = 10
 LONGEST = 3
 BLOCK_WORDS = 500_000
-HELD_WORDS = 2_000_000
+HELD_WORDS = 1_000_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 FILTER_BITS = 1 << 27
 ROWS_OUT = 50_000
 SHARES = 256
@@ -161,6 +163,17 @@ def _extend(length: int, shared) -> Callable[[Batches], Batches]:
     return run
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Hand blocks to Python a few at a time; the session's own limit of 64 MB suits small rows."""
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+
+
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """All phrases of 1 to ``longest`` words that occur ``min_count`` times or more, and the words of each language.
 
@@ -180,7 +193,8 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = M
             shared = spark.sparkContext.broadcast(_bitmap(found[-1]))
             counted = written.select("lang", "words", "codes").mapInArrow(_extend(size, shared), "lang string, phrase string, f bigint")
         often = counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-        found.append(materialize(spark, often.withColumn("size", F.lit(size)), f"phrases-{size}"))
+        with _small_batches(spark):
+            found.append(materialize(spark, often.withColumn("size", F.lit(size)), f"phrases-{size}"))
     return reduce(DataFrame.unionByName, found).select("lang", "phrase", "size", "f"), totals
 
 
