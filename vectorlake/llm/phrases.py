@@ -80,7 +80,7 @@ def _occurrences(batches: Batches) -> Batches:
         return pa.RecordBatch.from_arrays([pa.array([lang]), one(words), one(pa.array(counts, pa.int64())), pa.array([codes.tobytes()], pa.binary())], names=["lang", "words", "counts", "codes"])
 
     for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
             for piece in (text.as_py() or b"").translate(_PLAIN).split(b"\n"):
                 words = piece.split()
                 if not words:
@@ -165,7 +165,7 @@ def _extend(length: int, shared) -> Callable[[Batches], Batches]:
 
 @contextmanager
 def _small_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
-    """Hand blocks to Python a few at a time; the session's own limit of 64 MB suits small rows."""
+    """Hand long rows to Python a few at a time, which takes much less memory than the usual 64 MB."""
     before = spark.conf.get(BATCH_BYTES)
     spark.conf.set(BATCH_BYTES, str(size))
     try:
@@ -183,7 +183,8 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = M
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
-    written = materialize(spark, rows.mapInArrow(_occurrences, "lang string, words array<string>, counts array<bigint>, codes binary"), "occurrences")
+    with _small_batches(spark):
+        written = materialize(spark, rows.mapInArrow(_occurrences, "lang string, words array<string>, counts array<bigint>, codes binary"), "occurrences")
     totals = written.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
 
     counted = written.select("lang", F.inline(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("f"))))
