@@ -317,7 +317,7 @@ def _boxes_meet(e: Column, f: Column) -> Column:
     )
 
 
-def _inside(p: Column, edge_arr: Column) -> Column:
+def point_inside(p: Column, edge_arr: Column) -> Column:
     """Whether a point lies in some polygon part, by the even-odd test of each part."""
     px, py = p["x"], p["y"]
     crossed = F.filter(
@@ -329,6 +329,11 @@ def _inside(p: Column, edge_arr: Column) -> Column:
     return let(parts, lambda c: F.exists(F.array_distinct(c), lambda k: F.size(F.filter(c, lambda x: x == k)) % 2 == 1))
 
 
+def edges_meet(edges_a: Column, edges_b: Column) -> Column:
+    """Whether any two edges cross or touch."""
+    return F.exists(edges_a, lambda e: F.exists(edges_b, lambda f: _boxes_meet(e, f) & _segments_meet(e, f)))
+
+
 def intersects(a: Column, b: Column) -> Column:
     """True when two shapes, as closed point sets, share at least one point.
 
@@ -336,13 +341,9 @@ def intersects(a: Column, b: Column) -> Column:
     one lies inside the other only if a first vertex of some ring, line or
     point of one is inside the polygons of the other.
     """
-    boundary = F.exists(
-        a["edges"],
-        lambda e: F.exists(b["edges"], lambda f: _boxes_meet(e, f) & _segments_meet(e, f)),
-    )
-    a_in_b = F.exists(a["probes"], lambda p: _inside(p, b["edges"]))
-    b_in_a = F.exists(b["probes"], lambda p: _inside(p, a["edges"]))
-    return boundary | a_in_b | b_in_a
+    a_in_b = F.exists(a["probes"], lambda p: point_inside(p, b["edges"]))
+    b_in_a = F.exists(b["probes"], lambda p: point_inside(p, a["edges"]))
+    return edges_meet(a["edges"], b["edges"]) | a_in_b | b_in_a
 
 
 def _point_distance(px: Column, py: Column, s: Column) -> Column:

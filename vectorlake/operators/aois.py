@@ -40,5 +40,5 @@ def prepared_aois(aois: DataFrame, with_parts: bool = True) -> DataFrame:
         F.col("xmin").alias("a_xmin"), F.col("ymin").alias("a_ymin"),
         F.col("xmax").alias("a_xmax"), F.col("ymax").alias("a_ymax"),
         F.col("area").alias("a_area"),
-        *([G.shape(F.col("parts")).alias("a_shape")] if with_parts else []),
+        *([G.vertex_count(F.col("parts")).alias("a_vertices"), G.shape(F.col("parts")).alias("a_shape")] if with_parts else []),
     )

@@ -72,7 +72,7 @@ def bbox_pairs_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _intersecting(a: DataFrame, b: DataFrame) -> DataFrame:
-    return O.with_intersects(O.candidate_pairs(a, b, strict=False)).where("intersects")
+    return O.related_pairs(a, b, O.with_intersects).where("intersects")
 
 
 def intersecting_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def buildings_in_aois(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intersection area of every candidate AOI and building pair (0 when not positive)."""
     a, b = prepared_sides(spark, tables_dir)
-    return O.with_overlap(O.candidate_pairs(a, b, strict=False)).select("aoi_id", "building_id", "overlap_area")
+    return O.related_pairs(a, b, O.with_overlap).select("aoi_id", "building_id", "overlap_area")
 
 
 def aoi_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def top_k_overlaps(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFram
 def aoi_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid AOI: buildings touching it, buildings overlapping it and covered area."""
     a, b = prepared_sides(spark, tables_dir)
-    pairs = O.with_intersects_and_overlap(O.candidate_pairs(a, b, strict=False))
+    pairs = O.related_pairs(a, b, O.with_intersects_and_overlap)
     per_aoi = pairs.groupBy("aoi_id").agg(
         F.count(F.when(F.col("intersects"), 1)).alias("intersecting"),
         F.count(F.when(F.col("overlap_area") > 0, 1)).alias("overlapping"),
