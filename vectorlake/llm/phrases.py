@@ -193,7 +193,8 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = M
         if found:
             shared = spark.sparkContext.broadcast(_bitmap(found[-1]))
             counted = written.select("lang", "words", "codes").mapInArrow(_extend(size, shared), "lang string, phrase string, f bigint")
-        often = counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+        # Blocks hold each phrase once already, so they are dealt out first: counting again before the shuffle would need much memory and merge little.
+        often = counted.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
         with _small_batches(spark):
             found.append(materialize(spark, often.withColumn("size", F.lit(size)), f"phrases-{size}"))
     return reduce(DataFrame.unionByName, found).select("lang", "phrase", "size", "f"), totals
