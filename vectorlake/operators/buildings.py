@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions.udfs import wkb_info
+from ..sources import versions
 
 SNAPSHOT_COLUMNS = [
     "id", "version", "update_time", "region", "geometry", "names_primary",
@@ -113,6 +114,30 @@ def prepared_buildings(raw: DataFrame, extra: tuple[str, ...] = (), with_parts:
     )
 
 
+def known_extents(raw: DataFrame, index: str) -> DataFrame:
+    """Exact box of every version of a building, kept in the folder ``index`` between runs.
+
+    Only versions that ``index`` lacks are decoded, so a new delivery costs
+    what it adds.  Versions without a usable polygon have a null box.
+    """
+    key = ["id", "version"]
+
+    def measure(new: DataFrame) -> DataFrame:
+        rows = latest_rows_per_version(raw.join(new, key, "left_semi")).withColumn("g", wkb_info(F.col("geometry"), True))
+        parts = F.when(polygon_status().isNull(), F.col("g.parts"))
+        return rows.select(*key, parts.alias("parts")).select(*key, *G.bbox_cols(F.col("parts")))
+
+    return versions.compute_once(raw.sparkSession, index, raw.select(key).where("id is not null and version is not null").distinct(), key, measure)
+
+
+def current_rows_near(raw: DataFrame, index: str, box: tuple) -> DataFrame:
+    """The raw rows of current buildings whose exact box meets ``box``, found without decoding any."""
+    extents = known_extents(raw, index)
+    newest = raw.groupBy("id").agg(F.max("version").alias("version"))
+    near = extents.where(G.boxes_meet(tuple(F.col(c) for c in ("xmin", "ymin", "xmax", "ymax")), box)).select("id", "version")
+    return raw.join(near.join(newest, ["id", "version"]), ["id", "version"], "left_semi")
+
+
 def geometry_audit(raw: DataFrame) -> DataFrame:
     """Status of every distinct (id, version) row's geometry.
 

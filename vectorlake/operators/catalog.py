@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources import versions
 from ..sources.files import resolve
 
 LEAF = T.StructType([
@@ -63,8 +64,8 @@ FOOTER = T.StructType([
 _LEAF_LINE = re.compile(r"^\s*(required|optional|repeated)\s+\S+.*;\s*$")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data file below ``folder`` with its byte size; contents are not read.
+def list_files(spark: SparkSession, folder: str, with_time: bool = False) -> DataFrame:
+    """Every data file below ``folder`` with its byte size (and last change); contents are not read.
 
     Spark's file index skips names starting with ``_`` or ``.``; partition
     folders (``key=value``) stay in the path as they are.
@@ -73,7 +74,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", F.col("length").alias("size_bytes"))
+        .select("path", F.col("length").alias("size_bytes"), *([F.col("modificationTime").alias("modified")] if with_time else []))
     )
 
 
@@ -189,6 +190,18 @@ def read_footers(files: DataFrame, tasks: int | None = None) -> DataFrame:
     return files.select("path", "size_bytes").repartition(n).mapInArrow(_read_footers, FOOTER)
 
 
+def known_footers(spark: SparkSession, folder: str, catalog: str) -> DataFrame:
+    """The footer table of ``folder``, reading only files that ``catalog`` does not know yet.
+
+    A file counts as known while its path, size and time of last change stay
+    the same.  Several datasets may share one catalog.
+    """
+    key = ["path", "size_bytes", "modified"]
+    files = list_files(spark, folder, with_time=True)
+    read = lambda new: read_footers(new).join(new.select(key), ["path", "size_bytes"])
+    return versions.compute_once(spark, catalog, files, key, read).select(FOOTER.names)
+
+
 def file_catalog(footers: DataFrame) -> DataFrame:
     """One audit row per file from its footer alone."""
     keys = F.array_sort(F.array_distinct(F.transform("kv", lambda e: e["key"])))

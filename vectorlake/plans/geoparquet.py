@@ -95,8 +95,14 @@ def geoparquet_publish(spark: SparkSession, tables_dir: str, out_dir: str | None
     return summary.select("file_name", "row_count", "row_group_count", "xmin", "ymin", "xmax", "ymax")
 
 
-def footers(spark: SparkSession, folder: str) -> DataFrame:
-    """The footer table of every file under ``folder``, read once and kept."""
+def footers(spark: SparkSession, folder: str, catalog_dir: str | None = None) -> DataFrame:
+    """The footer table of every file under ``folder``, read once and kept.
+
+    With ``catalog_dir`` it is kept there between runs, and only new and
+    changed files are read.
+    """
+    if catalog_dir:
+        return C.known_footers(spark, folder, catalog_dir)
     return materialize(spark, C.read_footers(C.list_files(spark, folder)), "footers")
 
 
@@ -106,9 +112,9 @@ def _dataset(spark: SparkSession, tables_dir: str, dataset_dir: str | None) -> s
     return versions.data_folder(spark, as_uri(dataset_dir)) if dataset_dir else publish(spark, tables_dir)[0]
 
 
-def _dataset_footers(spark: SparkSession, tables_dir: str, dataset_dir: str | None) -> tuple[str, DataFrame]:
+def _dataset_footers(spark: SparkSession, tables_dir: str, dataset_dir: str | None, catalog_dir: str | None = None) -> tuple[str, DataFrame]:
     folder = _dataset(spark, tables_dir, dataset_dir)
-    return folder, footers(spark, folder)
+    return folder, footers(spark, folder, catalog_dir)
 
 
 def dataset_file_listing(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
@@ -116,9 +122,9 @@ def dataset_file_listing(spark: SparkSession, tables_dir: str, dataset_dir: str
     return C.list_files(spark, _dataset(spark, tables_dir, dataset_dir))
 
 
-def file_catalog(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
+def file_catalog(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None, catalog_dir: str | None = None) -> DataFrame:
     """Footer audit row per file of the published dataset."""
-    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir, catalog_dir)
     return C.file_catalog(f)
 
 
@@ -160,9 +166,9 @@ def dataset_totals(spark: SparkSession, tables_dir: str, dataset_dir: str | None
     return C.dataset_totals(C.file_catalog(f))
 
 
-def audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def audit(spark: SparkSession, folder: str, out_dir: str | None = None, catalog_dir: str | None = None) -> DataFrame:
     """Write the catalog tables of a dataset and return one verdict row per file."""
-    f = footers(spark, folder)
+    f = footers(spark, folder, catalog_dir)
     out = out_dir or run_folder(spark, "geoparquet_audit")
     catalog = C.file_catalog(f)
     tables = {
@@ -192,9 +198,9 @@ def audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataF
     return out_df
 
 
-def geoparquet_audit(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None) -> DataFrame:
+def geoparquet_audit(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None, catalog_dir: str | None = None) -> DataFrame:
     """End-to-end footer audit of the published dataset: one verdict per file."""
-    return audit(spark, _dataset(spark, tables_dir, dataset_dir))
+    return audit(spark, _dataset(spark, tables_dir, dataset_dir), catalog_dir=catalog_dir)
 
 
 # --------------------------------------------------------------------------
@@ -249,9 +255,9 @@ def row_group_matches(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT
 
 
 def geoparquet_read_bbox(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX,
-                         strict: bool = False, dataset_dir: str | None = None) -> DataFrame:
+                         strict: bool = False, dataset_dir: str | None = None, catalog_dir: str | None = None) -> DataFrame:
     """Dataset rows whose box meets the query box, reading only files and row groups that can match."""
-    _, f = _dataset_footers(spark, tables_dir, dataset_dir)
+    _, f = _dataset_footers(spark, tables_dir, dataset_dir, catalog_dir)
     paths = _kept_paths(C.file_catalog(f), C.geo_metadata(f), box, strict)
     df = read_geoparquet(spark, paths, box=box, strict=strict)
     return df.select("id", "version", "region", "geometry", *[F.col(f"bbox.{c}").alias(c) for c in BOX_FIELDS])
@@ -271,7 +277,7 @@ def _dataset_shapes(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None = None, dataset_dir: str | None = None) -> DataFrame:
+def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None = None, dataset_dir: str | None = None, catalog_dir: str | None = None) -> DataFrame:
     """For one AOI, the dataset footprint with the largest positive overlap.
 
     Narrows files by footer extent, row groups by pushed-down ``bbox``
@@ -295,7 +301,7 @@ def best_overlap_search(spark: SparkSession, tables_dir: str, aoi_id: int | None
     aoi_geom = wk.decode(bytes(row["geometry"])).geom
     aoi_shape = shape_literal(spark, aoi_geom)
 
-    folder, f = _dataset_footers(spark, tables_dir, dataset_dir)
+    folder, f = _dataset_footers(spark, tables_dir, dataset_dir, catalog_dir)
     catalog, geo, extents = C.file_catalog(f), C.geo_metadata(f), C.row_group_extents(f)
     kept_files = S.prune_files(catalog, geo, box, strict=True)
     paths = [r.path for r in kept_files.select("path").collect()]

@@ -193,6 +193,13 @@ def built_up_grid(spark: SparkSession, tables_dir: str, size: float = 0.015625)
     return part.where("part > 0").groupBy("cell_x", "cell_y").agg(F.count("*").alias("buildings"), F.sum("part").alias("covered_area")).withColumn("coverage", F.col("covered_area") / (size * size))
 
 
+def _box_of(polygon_wkt: str) -> tuple:
+    g, _ = wt.parse(polygon_wkt)
+    xs = [p[0] for _, _, pts in wk.iter_rings(g) for p in pts]
+    ys = [p[1] for _, _, pts in wk.iter_rings(g) for p in pts]
+    return tuple(F.lit(v) for v in (min(xs), min(ys), max(xs), max(ys)))
+
+
 def polygon_filter(buildings: DataFrame, polygon_wkt: str) -> DataFrame:
     """Prepared buildings whose exact geometry shares a point with one polygon.
 
@@ -201,32 +208,41 @@ def polygon_filter(buildings: DataFrame, polygon_wkt: str) -> DataFrame:
     """
     g, _ = wt.parse(polygon_wkt)
     shape = shape_literal(buildings.sparkSession, g)
-    xs = [p[0] for _, _, pts in wk.iter_rings(g) for p in pts]
-    ys = [p[1] for _, _, pts in wk.iter_rings(g) for p in pts]
-    box = tuple(F.lit(v) for v in (min(xs), min(ys), max(xs), max(ys)))
-    near = buildings.where(G.boxes_meet(tuple(F.col(c) for c in O.B_BOX), box))
+    near = buildings.where(G.boxes_meet(tuple(F.col(c) for c in O.B_BOX), _box_of(polygon_wkt)))
     near = materialize(buildings.sparkSession, near, "near_polygon")
     return near.where(G.let(G.shape(F.col("b_parts")), lambda b: G.intersects(b, shape)))
 
 
-def intersects_filter(spark: SparkSession, tables_dir: str, polygon_wkt: str = DEFAULT_POLYGON) -> DataFrame:
-    """Current buildings whose geometry shares a point with the given polygon."""
-    b = B.prepared_buildings(_buildings(spark, tables_dir), extra=("region",))
+def _buildings_near(spark: SparkSession, tables_dir: str, polygon_wkt: str, index_dir: str | None) -> DataFrame:
+    """Building rows to search: all of them, or those that an index of exact boxes finds near the polygon."""
+    raw = _buildings(spark, tables_dir)
+    return B.current_rows_near(raw, index_dir, _box_of(polygon_wkt)) if index_dir else raw
+
+
+def intersects_filter(spark: SparkSession, tables_dir: str, polygon_wkt: str = DEFAULT_POLYGON, index_dir: str | None = None) -> DataFrame:
+    """Current buildings whose geometry shares a point with the given polygon.
+
+    With ``index_dir``, exact boxes are kept there between searches and only
+    buildings near the polygon are decoded; each delivery is indexed once.
+    """
+    b = B.prepared_buildings(_buildings_near(spark, tables_dir, polygon_wkt, index_dir), extra=("region",))
     return polygon_filter(b, polygon_wkt).select(F.col("building_id").alias("id"), "region")
 
 
 def aoi_attribute_query(spark: SparkSession, tables_dir: str, polygon_wkt: str = DEFAULT_POLYGON, where: F.Column | str | None = None,
-                        columns: tuple[str, ...] = ("height", "num_floors", "subtype")) -> DataFrame:
+                        columns: tuple[str, ...] = ("height", "num_floors", "subtype"), index_dir: str | None = None) -> DataFrame:
     """Current buildings that share a point with a polygon and meet a condition on their attributes.
 
     ``where`` is any condition on the snapshot's columns, with SQL null
     semantics; by default buildings of at least 10 m with floors that are
     no outbuilding or service building.  It is tested before any geometry
-    is decoded.  ``columns`` are returned next to the id.
+    is decoded.  ``columns`` are returned next to the id.  ``index_dir`` is
+    that of ``intersects_filter``.
     """
     if where is None:
         where = (F.col("num_floors") > 0) & (F.col("height") >= 10) & ~F.col("subtype").isin(*EXCLUDED_SUBTYPES)
-    b = B.prepared_buildings(_buildings(spark, tables_dir), extra=columns, where=F.expr(where) if isinstance(where, str) else where)
+    raw = _buildings_near(spark, tables_dir, polygon_wkt, index_dir)
+    b = B.prepared_buildings(raw, extra=columns, where=F.expr(where) if isinstance(where, str) else where)
     return polygon_filter(b, polygon_wkt).select(F.col("building_id").alias("id"), *columns)
 
 

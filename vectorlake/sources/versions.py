@@ -24,7 +24,7 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -116,6 +116,25 @@ def data_folder(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/{content['folder']}" if "folder" in content else path
 
 
+def compute_once(spark: SparkSession, table: str, rows: DataFrame, key: list[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``compute`` makes of ``rows``, kept in ``table`` so that no row is computed twice.
+
+    ``key`` tells rows apart and must come back from ``compute``, once per
+    row.  Only rows whose key the table lacks are computed and added.
+    Returns the results of exactly the given rows.  Keys that are null never match.
+    """
+    number, content = latest(spark, table)
+    folders = content.get("folders", [])
+    read = lambda names: spark.read.parquet(*[f"{table.rstrip('/')}/{n}" for n in names])
+    new = rows.join(read(folders).select(key), key, "left_anti") if folders else rows
+    if not folders or not new.isEmpty():
+        folder = new_data_folder(table)
+        compute(new).write.parquet(f"{table.rstrip('/')}/{folder}")
+        folders = [*folders, folder]
+        commit(spark, table, number, {"folders": folders})
+    return read(folders).join(rows.select(key), key, "left_semi")
+
+
 def superseded(spark: SparkSession, table: str) -> list[str]:
     """Data folders that the latest commit does without, for whoever looks after the storage."""
     used = json.dumps(latest(spark, table)[1])
