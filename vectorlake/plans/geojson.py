@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ..functions.udfs import parse_geojson, wkb_to_geojson
 from ..operators import buildings as B
 from ..session import materialize, prepare, run_folder
 from ..sources import versions
+from ..sources.geojson_files import RANGE_BYTES, read_large_files, utf8_text
 from ..sources.geoparquet import BOX_FIELDS, with_bbox_struct, write_geoparquet
 from ..sources.tables import read_table
 
@@ -120,6 +122,50 @@ def geojson_upload_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/features")
 
 
+def read_geojson_files(spark: SparkSession, paths: str | list[str], range_bytes: int = RANGE_BYTES) -> tuple[DataFrame, DataFrame]:
+    """(features, rejected files) of GeoJSON files or folders.
+
+    Files follow the rules for uploaded documents: one failure anywhere
+    rejects the whole file, with its path and a reason.  Collections of more
+    than ``range_bytes`` are read by many tasks and never held whole.
+    """
+    prepare(spark)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    whole = files.where(F.col("length") <= range_bytes).select("path", utf8_text(F.col("content")).alias("body"))
+    parsed = materialize(spark, parsed_documents(whole).drop("body"), "parsed_files")
+    features = explode_features(parsed, ("path",))
+    rejected = parsed.where("not coalesce(doc.valid, false)").select("path", F.coalesce("doc.error", F.lit("invalid document")).alias("reason"))
+
+    # Scans pass over files without a byte, which only the listing shows.
+    listed = spark.createDataFrame([(unquote(f).replace("file:///", "file:/", 1),) for f in files.inputFiles()], "path string")
+    rejected = rejected.union(listed.join(files.select("path"), "path", "left_anti").select("path", F.lit("empty file")))
+
+    large = materialize(spark, files.where(F.col("length") > range_bytes).select("path", "length"), "large_files")
+    if large.isEmpty():
+        return features, rejected
+    documents, texts = read_large_files(spark, large, range_bytes)
+    rest = materialize(spark, parsed_documents(documents).drop("body"), "parsed_rests")
+    each = materialize(spark, parsed_documents(texts, "text").drop("text"), "parsed_features")
+    is_feature = F.coalesce(F.col("doc.valid") & (F.col("doc.root_type") == "Feature"), F.lit(False))
+    bad = each.where(~is_feature).groupBy("path").agg(F.min_by(F.coalesce("doc.error", F.lit("not a Feature")), "feature_index").alias("bad"))
+    # What a file holds beside its features is judged by the same rules as a whole file.
+    verdict = rest.join(bad, "path", "left").select("path", "doc", F.when(~F.coalesce("doc.valid", F.lit(False)), F.coalesce("doc.error", F.lit("invalid document"))).otherwise(F.col("bad")).alias("reason"))
+    good = verdict.where("reason is null")
+    apart = each.join(good.select("path"), "path", "left_semi").select("path", "feature_index", F.col("doc.features")[0].alias("f")).select("path", "feature_index", "f.*")
+    inline = explode_features(good.join(each.select("path").distinct(), "path", "left_anti"), ("path",))
+    return features.unionByName(apart).unionByName(inline), rejected.union(verdict.where("reason is not null").select("path", "reason"))
+
+
+def geojson_folder_ingest(spark: SparkSession, paths: str | list[str], out_dir: str | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Load GeoJSON files or folders into a feature table; quarantine files that fail with name and reason."""
+    features, rejected = read_geojson_files(spark, paths, range_bytes)
+    out = out_dir or run_folder(spark, "geojson_folder_ingest")
+    name = F.element_at(F.split("path", "/"), -1).alias("file")
+    features.select(name, "feature_index", *FEATURE_COLUMNS).write.mode("errorifexists").parquet(f"{out}/features")
+    rejected.select(name, "reason").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/features")
+
+
 def geojson_compaction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid document: bytes as written and compacted, features, vertices."""
     d = _docs(spark, tables_dir).where("doc.valid")
