@@ -210,3 +210,29 @@ def test_pair_jobs_match_python(spark, data_dir, which):
     assert set(map(tuple, po.bbox_pairs(spark, folder).collect())) == closed
     assert set(map(tuple, po.bbox_pairs_strict(spark, folder).collect())) == strict
     assert set(map(tuple, po.intersecting_pairs(spark, folder).collect())) == hits
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_source_attribution_matches_python(spark, data_dir, which):
+    folder = os.path.join(data_dir, which)
+    version = {r.id: r.version for r in pb.building_current_snapshot(spark, folder).collect()}
+    area = {r.id: r.area for r in pb.geometry_area(spark, folder).collect()}
+    sources = {r.id: r.sources for r in _raw_buildings(spark, folder) if version.get(r.id) == r.version}
+    want = {}
+    for i, entries in sources.items():
+        entries = [e for e in entries or [] if e and e.dataset is not None]
+        for name in {e.dataset for e in entries}:
+            own = [e for e in entries if e.dataset == name]
+            w = want.setdefault(name, [0, 0, 0.0, [], []])
+            w[0] += 1
+            w[1] += len(own) == len(entries)
+            w[2] += area[i]
+            w[3] += [e.confidence for e in own if e.confidence is not None]
+            w[4] += [e.update_time for e in own if e.update_time is not None]
+    got = {r.dataset: r for r in pb.source_attribution(spark, folder).collect()}
+    assert set(got) == set(want) and want
+    for name, (n, sole, size, confidence, updated) in want.items():
+        r = got[name]
+        assert (r.buildings, r.sole_source, r.latest_update) == (n, sole, max(updated, default=None))
+        assert r.built_area == pytest.approx(size)
+        assert r.mean_confidence == (pytest.approx(sum(confidence) / len(confidence)) if confidence else None)

@@ -94,6 +94,28 @@ def region_footprint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def source_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each source dataset contributed to the current buildings, for licence notices and trust.
+
+    Only the sources of a building's current row count.  A building counts
+    once for each dataset that it names, with its whole area.
+    """
+    raw = _raw(spark, tables_dir)
+    current = current_with_parts(spark, tables_dir).select("id", G.area(F.col("parts")).alias("area"))
+    sources = B.latest_rows(raw.select("id", "version", "sources"), ["id", "version", "sources"]).select("id", "sources")
+    named = F.filter("sources", lambda s: s["dataset"].isNotNull())
+    entries = current.join(sources, "id").withColumn("entries", named).withColumn("names", F.array_distinct(F.transform("entries", lambda s: s["dataset"])))
+    each = entries.select("area", "entries", (F.size("names") == 1).alias("sole"), F.explode("names").alias("dataset"))
+    each = each.withColumn("own", F.filter("entries", lambda s: s["dataset"] == F.col("dataset")))
+    confidence = F.filter(F.transform("own", lambda s: s["confidence"]), lambda c: c.isNotNull())
+    summed = each.select(
+        "dataset", "area", "sole", F.size(confidence).alias("n"), F.aggregate(confidence, F.lit(0.0), lambda a, c: a + c).alias("total"),
+        F.array_max(F.transform("own", lambda s: s["update_time"])).alias("updated"))
+    return summed.groupBy("dataset").agg(
+        F.count("*").alias("buildings"), F.count_if("sole").alias("sole_source"), F.sum("area").alias("built_area"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("mean_confidence"), F.max("updated").alias("latest_update"))
+
+
 def bbox_filter(spark: SparkSession, tables_dir: str, box: tuple = DEFAULT_BOX, strict: bool = False) -> DataFrame:
     """Raw rows whose box meets ``box``; the stored box, else the geometry's.
 
