@@ -236,3 +236,17 @@ def test_source_attribution_matches_python(spark, data_dir, which):
         assert (r.buildings, r.sole_source, r.latest_update) == (n, sole, max(updated, default=None))
         assert r.built_area == pytest.approx(size)
         assert r.mean_confidence == (pytest.approx(sum(confidence) / len(confidence)) if confidence else None)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_collection_parts_join_to_the_document(spark, data_dir, tmp_path, which):
+    folder, out = os.path.join(data_dir, which), tmp_path / "parts"
+    files = pj.geojson_collection_parts(spark, folder, str(out), features_per_part=30).collect()
+    documents = {r.region: r.document for r in pj.geojson_collection_write(spark, folder).collect()}
+    texts = {}
+    for f in sorted(files, key=lambda f: f.file_name):
+        path = out / f"region={f.region}" / f.file_name
+        assert path.stat().st_size == f.size_bytes
+        texts[f.region] = texts.get(f.region, "") + path.read_text(encoding="utf-8").replace("\n", "")
+    assert texts == documents
+    assert max(sum(f.region == region for f in files) for region in documents) > 1

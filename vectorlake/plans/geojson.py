@@ -321,6 +321,35 @@ def geojson_collection_write(spark: SparkSession, tables_dir: str, out_dir: str
     return docs
 
 
+def write_collection_parts(lines: DataFrame, out: str, features_per_part: int) -> None:
+    """Write each region's FeatureCollection as numbered files under a folder of its own.
+
+    Every task writes one stretch of ids, so a region of any size is written
+    side by side and no text holds it whole.  Joined in the order of their
+    names, a region's files are its document, with a line break after each
+    feature.
+    """
+    ends = lines.groupBy(F.col("region").alias("of")).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    before = F.when(F.col("id") == F.col("first"), F.lit('{"type":"FeatureCollection","features":[')).otherwise(F.lit(","))
+    text = F.concat(before, "line", F.when(F.col("id") == F.col("last"), F.lit("]}")).otherwise(F.lit("")))
+    parts = max(1, math.ceil(lines.count() / features_per_part))
+    joined = lines.join(ends, F.col("region").eqNullSafe(F.col("of"))).select("region", "id", text.alias("value"))
+    joined.repartitionByRange(parts, "region", "id").sortWithinPartitions("region", "id").select("region", "value").write.partitionBy("region").text(out)
+
+
+def geojson_collection_parts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, features_per_part: int = 500_000) -> DataFrame:
+    """Write current buildings as one FeatureCollection per region, in parts, and list the files.
+
+    Use it where a region is too large for ``geojson_collection_write``,
+    which makes one text of it.
+    """
+    lines = materialize(spark, building_lines(spark, tables_dir), "feature_lines")
+    out = out_dir or run_folder(spark, "geojson_collection_parts")
+    write_collection_parts(lines, out, features_per_part)
+    written = spark.read.text(out).groupBy("region", F.input_file_name().alias("path")).agg(F.count("*").alias("feature_count"), F.sum(F.octet_length("value") + 1).alias("size_bytes"))
+    return written.select("region", F.element_at(F.split("path", "/"), -1).alias("file_name"), "feature_count", "size_bytes")
+
+
 def geojson_seq_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       lines_per_file: int = 500_000) -> DataFrame:
     """Write newline-delimited Feature files under a folder per region; return the lines.
