@@ -31,9 +31,12 @@ def _default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credentials in every document: counts per base rule and the places of all findings."""
-    found = secret_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+def secret_findings(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Credentials in every document: counts per base rule and the places of all findings.
+
+    With the folder ``ledger``, texts that an earlier run has scanned are not scanned again.
+    """
+    found = secret_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ledger=ledger)
     place = lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])
     base = ("assign", "access", "hex")
     of_kind = lambda k: F.size(F.filter("findings", lambda f: f["kind"] == k)).cast("long").alias(f"n_{k}")
