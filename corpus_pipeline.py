@@ -26,10 +26,16 @@ from vectorlake.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 
 
+def _nested(docs: DataFrame) -> DataFrame:
+    """All columns within one, so that none of them clashes with what a stage adds."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules of their language and source."""
-    measured = materialize(spark, quality_rules.measure(docs), "measured")
-    return quality_rules.judge(measured, quality_rules.thresholds(measured)).where("kept").select(docs.columns)
+    by = ("doc.lang", "doc.source")
+    measured = materialize(spark, quality_rules.measure(_nested(docs), "doc.text"), "measured")
+    return quality_rules.judge(measured, quality_rules.thresholds(measured, by), by).where("kept").select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,15 +44,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Rows are told apart by id and text, since an id can be missing or come
     with several texts.  Null ids come last.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    keyed = docs.withColumn("_row", row)
-    groups = near_duplicates.group_near_duplicates(keyed, key="_row").groupBy(F.col("id").alias("_row"))
+    row = F.struct(F.col("doc.doc_id").isNull().alias("missing"), F.col("doc.doc_id").alias("id"), F.xxhash64("doc.text").alias("text"))
+    keyed = _nested(docs).withColumn("_row", row)
+    groups = near_duplicates.group_near_duplicates(keyed, key="_row", text="doc.text").groupBy(F.col("id").alias("_row"))
     copies = materialize(spark, groups.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "copies")
     single = keyed.join(copies, "_row", "left_anti")
     repeated = copies.where("kept").select("_row")
     if not repeated.isEmpty():
         single = single.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
-    return single.select(docs.columns)
+    return single.select("doc.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

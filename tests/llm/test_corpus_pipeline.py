@@ -34,6 +34,14 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, "alone " * 9), (4, None)], key=str)
 
 
+def test_clashing_names_keep_their_values(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(i, f"{text} {i}" if i else text[::-1], "en", "s", -1, "mine") for i in range(2)], "doc_id bigint, text string, lang string, source string, n_words int, _row string")
+    for stage in (corpus_pipeline.keep_good_text, corpus_pipeline.keep_one_of_each):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_short_benchmark_items_drop_nothing(spark, tmp_path):
     long = "one two three four five six seven eight nine ten"
     spark.createDataFrame([(1, "the"), (2, long)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

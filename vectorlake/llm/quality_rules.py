@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .columns import bind, indexes, split_words
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -26,17 +27,22 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 
-# Ratio name -> (numerator, denominator, least width of the normal range).
-# The width keeps a group of near-identical texts from rejecting a document
-# for a tiny difference.  Repeated words have no range of their own: the base
-# rule already says how many are too many, whatever the source.
+# Ratio name -> (numerator, denominator, tolerance where a group has no spread).
+# The tolerance only serves groups whose documents are all alike in a ratio,
+# such as prose without symbols.  Repeated words have no range of their own:
+# the base rule already says how many are too many, whatever the source.
 RATIOS = {
     "word_length": ("word_chars", "n_words", 2.0),
     "symbol_share": ("n_symbols", "word_chars", 0.05),
     "dup_line_share": ("n_dup_lines", "n_lines", 0.4),
 }
-FENCE = 3.0
+FENCE = 5.0
+TAIL = 0.15
 MIN_GROUP = 100
+SKETCH_SIZE = 1024  # rank errors stay near 0.3 %
+
+# A row of limits takes about 150 bytes, so this many stay near 15 MB.
+BROADCAST_GROUPS = 100_000
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _NON_SPACE = r"[^\x20\x09-\x0D]"
@@ -99,35 +105,39 @@ def _ratio(name: str) -> Column:
 def thresholds(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), min_group: int = MIN_GROUP, fence: float = FENCE) -> DataFrame:
     """One row per group of ``by``: the range of each ratio that passes.
 
-    The range is the middle half of the group's documents widened by
-    ``fence`` times its width on either side.  Only documents that pass the
-    fixed base rules shape it, so a flood of junk does not move the limits.
+    On either side of the median, documents may be ``fence`` times as far
+    away as the outermost ``TAIL`` of the group begins.  That share of junk
+    does not move the limits, and documents that fail the fixed base rules
+    take no part.  A side without spread uses that of the other side, and a
+    group without any the fixed tolerance.
     """
     outer, inner = by
     sketched = (
         measured.where(~_base_failed())
         .groupBy(F.col(outer).alias("_outer"), F.col(inner).alias("_inner"))
-        .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(_ratio(r)).alias(r) for r in RATIOS])
+        .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(_ratio(r), SKETCH_SIZE).alias(r) for r in RATIOS])
     )
 
-    merged = sketched.groupBy("_outer").agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(r).alias(r) for r in RATIOS])
+    merged = sketched.groupBy("_outer").agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(r, SKETCH_SIZE).alias(r) for r in RATIOS])
 
     def limits(groups: DataFrame, name: str) -> DataFrame:
         cut = []
-        for r, (_, _, least) in RATIOS.items():
-            low, high = (F.kll_sketch_get_quantile_double(F.col(r), F.lit(q)) for q in (0.25, 0.75))
-            width = F.greatest(high - low, F.lit(least / fence))
-            cut.append(F.struct((low - fence * width).alias("low"), (high + fence * width).alias("high")).alias(r))
+        for r, (_, _, tolerance) in RATIOS.items():
+            low, middle, high = (F.kll_sketch_get_quantile_double(F.col(r), F.lit(q)) for q in (TAIL, 0.5, 1 - TAIL))
+            below, above = middle - low, high - middle
+            reach = lambda side, other: F.when(side > 0, fence * side).when(other > 0, fence * other).otherwise(F.lit(tolerance))
+            cut.append(F.struct((middle - reach(below, above)).alias("low"), (middle + reach(above, below)).alias("high")).alias(r))
         return groups.select(*[c for c in groups.columns if c.startswith("_")], F.struct(*cut).alias(name))
 
     own, wider = limits(sketched.where(F.col("n") >= min_group), "own"), limits(merged, "wider")
     groups = measured.select(F.col(outer).alias("_o"), F.col(inner).alias("_i")).distinct()
-    return (
+    found = (
         groups.join(own, groups["_o"].eqNullSafe(own["_outer"]) & groups["_i"].eqNullSafe(own["_inner"]), "left")
         .drop("_outer", "_inner")
         .join(wider, F.col("_o").eqNullSafe(wider["_outer"]), "left")
         .select("_o", "_i", F.coalesce("own", "wider").alias("_limits"))
     )
+    return materialize(measured.sparkSession, found, "quality-limits")
 
 
 def _base_failed() -> Column:
@@ -139,9 +149,13 @@ def judge(measured: DataFrame, limits: DataFrame, by: tuple[str, str] = ("lang",
     """Add ``base_failed``, ``failed_rules`` and ``kept`` to measured documents.
 
     ``base_failed`` marks texts of under 50 words or mostly repeated ones;
-    ``failed_rules`` names the ratios outside the group's range.
+    ``failed_rules`` names the ratios outside the group's range.  Limits of
+    up to ``BROADCAST_GROUPS`` groups are sent to the documents; only beyond
+    that are documents shuffled by their group.
     """
     outer, inner = by
+    if limits.count() <= BROADCAST_GROUPS:
+        limits = F.broadcast(limits)
     kept = [c for c in measured.columns if c not in ("base_failed", "failed_rules", "kept")]
     joined = measured.select(*[F.col(f"`{c}`") for c in kept]).join(limits, F.col(outer).eqNullSafe(F.col("_o")) & F.col(inner).eqNullSafe(F.col("_i")), "left")
     outside = [F.when(~_ratio(r).between(F.col("_limits")[r]["low"], F.col("_limits")[r]["high"]), F.lit(r)) for r in RATIOS]
