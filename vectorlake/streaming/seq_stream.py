@@ -12,8 +12,8 @@ batch reads and rewrites only the buckets that its lines belong to, and one
 commit then makes the new files count (see ``sources.versions``).
 
 ``stream_aoi_hits`` matches each micro-batch's features against a fixed,
-prepared AOI table with the grid range join and the exact intersection
-predicate.
+prepared AOI table tile by tile (see ``operators.tiles``), with the exact
+intersection predicate.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import geometry as G
 from ..functions.geometry import boxes_meet
 from ..functions.udfs import parse_geojson, wkb_info
 from ..operators import aois as A
-from ..operators.spatial_join import bbox_join
+from ..operators import tiles
 from ..plans.geojson import FEATURE_COLUMNS, clean_line
 from ..session import materialize, prepare, run_folder
 from ..sources import versions
@@ -187,16 +186,16 @@ def aoi_hits_stream(spark: SparkSession, source: str, aois: DataFrame, out: str,
     """
     prepare(spark)
     prepared = materialize(spark, A.prepared_aois(aois), "stream_aois")
-    a_box = ("a_xmin", "a_ymin", "a_xmax", "a_ymax")
     f_box = tuple(f"b_{c}" for c in BOX_FIELDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch).withColumn("g", F.when(F.col("xmin").isNotNull(), wkb_info(F.col("geometry"), True)))
         parsed = materialize(spark, parsed.select(*KEY, "line_id", "received_at", "valid", "feature_id", F.col("g.parts").alias("parts"), *[F.col(c).alias(f"b_{c}") for c in BOX_FIELDS]), "stream_batch")
         _write_batch(parsed.select(*KEY, "line_id", "received_at", "valid"), f"{out}/lines", batch_id)
-        near = bbox_join(prepared.select("aoi_id", *a_box), parsed.where("valid and b_xmin is not null").select("line_id", *f_box), a_box, f_box)
-        shaped = near.select("aoi_id", "line_id").join(parsed.select("line_id", "feature_id", "parts"), "line_id").join(prepared.select("aoi_id", "a_shape"), "aoi_id")
-        hits = shaped.where(G.let(G.shape(F.col("parts")), lambda s: G.intersects(F.col("a_shape"), s)))
+        features = parsed.where("valid and b_xmin is not null")
+        shapes = features.select(F.col("line_id").cast("string").alias("building_id"), *f_box, F.lit(0.0).alias("b_area"), F.col("parts").alias("b_parts"))
+        hits = tiles.pairs(prepared, shapes, overlap=False, only_hits=True).select("aoi_id", F.col("building_id").cast("bigint").alias("line_id"))
+        hits = hits.join(features.select("line_id", "feature_id"), "line_id")
         _write_batch(hits.select("line_id", "aoi_id", "feature_id"), f"{out}/pairs", batch_id)
 
     run_batches(read_line_stream(spark, source, files_per_batch), f"{out}/_checkpoint/lines", handle)
