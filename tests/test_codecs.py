@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from vectorlake.functions import geojson as gj
+from vectorlake.functions import udfs
 from vectorlake.functions import wkb as wk
 from vectorlake.functions import wkt as wt
 from vectorlake.functions.numbers import json_number, wkt_number
@@ -106,3 +108,21 @@ def test_minify_keeps_strings():
     text = '{ "a" : "b  c" ,\n "d":[1, 2]}'
     assert gj.minify(text) == '{"a":"b  c","d":[1,2]}'
     assert gj.minify(gj.minify(text)) == gj.minify(text)
+
+
+def test_plain_polygons_are_decoded_together(monkeypatch):
+    """Many blobs at once give what each gives alone, and only unusual ones are decoded alone."""
+    ring = [(0.0, -0.0), (4.0, 0.0), (4.0, 4.0), (-0.0, 0.0)]
+    polygon = lambda *rings: wk.encode(wk.Geom(3, False, False, list(rings)))
+    plain = [polygon(ring), polygon([*ring[:3], (1.0, 9.5), ring[0]])]
+    odd = [None, b"", polygon(), polygon(ring, ring), polygon(ring[:3]), polygon([*ring[:3], (1.0, 1.0)]), polygon([ring[0], (math.nan, 1.0), ring[2], ring[0]]),
+           plain[0][:-1], plain[0] + bytes(16), wk.encode(wk.Geom(3, False, False, [ring]), byte_order=">"), wk.encode(wk.Geom(1, False, False, (1.0, 2.0)))]
+    blobs = [plain[0], *odd, plain[1], plain[0]]
+    alone = udfs.wkb_info_value
+    for with_parts in (True, False):
+        want = pa.array([alone(b, with_parts) for b in blobs[1:]], udfs.to_arrow_type(udfs.WKB_INFO))
+        seen = []
+        monkeypatch.setattr(udfs, "wkb_info_value", lambda b, p, seen=seen: seen.append(b) or alone(b, p))
+        found = udfs.wkb_info_batch(pa.array(blobs, pa.binary())[1:], with_parts)
+        assert repr(found.to_pylist()) == repr(want.to_pylist())
+        assert seen == odd
