@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from vectorlake.operators import buildings as B
+from vectorlake.plans import geojson as pj
 from vectorlake.plans import geoparquet as pg
 from vectorlake.sources.tables import read_table
 
@@ -28,3 +29,8 @@ def test_row_locate_reads_only_box_and_id(spark, tiny):
 def test_snapshot_decodes_once(spark, tiny):
     current, _ = B.current_buildings(read_table(spark, tiny, "buildings"))
     assert _plan(current).count("ArrowEvalPython") == 1
+
+
+def test_feature_lines_take_two_python_steps(spark, tiny):
+    """One decodes and one writes; each keeps a Python process of its own for every task."""
+    assert _plan(pj.building_lines(spark, tiny)).count("ArrowEvalPython") == 2

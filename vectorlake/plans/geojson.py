@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import json_number
-from ..functions.udfs import parse_geojson, wkb_to_geojson
+from ..functions.udfs import geojson_text, parse_geojson
 from ..operators import buildings as B
 from ..session import materialize, prepare, run_folder
 from ..sources import versions
@@ -269,25 +269,27 @@ def _json_float(v) -> str:
 
 
 @F.udf(T.StringType(), useArrow=True)
-def feature_text(fid, name, subtype, klass, height, floors, geometry_json):
-    """One compact Feature with the footprint's attributes as properties."""
+def feature_text(fid, name, subtype, klass, height, floors, geometry):
+    """One compact Feature with the footprint's attributes as properties.
+
+    The geometry comes as WKB: writing it in a function of its own would keep
+    another Python process busy for every task.
+    """
     props = (
         '{"name":' + _json_string(name) + ',"subtype":' + _json_string(subtype)
         + ',"class":' + _json_string(klass) + ',"height":' + _json_float(height)
         + ',"num_floors":' + ("null" if floors is None else str(int(floors))) + "}"
     )
     return ('{"type":"Feature","id":' + _json_string(fid) + ',"properties":' + props
-            + ',"geometry":' + (geometry_json or "null") + "}")
+            + ',"geometry":' + (geojson_text(geometry) or "null") + "}")
 
 
 def building_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current buildings as compact Feature lines, with their region."""
     prepare(spark)
     current, _ = B.current_buildings(read_table(spark, tables_dir, "buildings"))
-    g = current.select("id", "region", "names_primary", "subtype", "class", "height", "num_floors",
-                       wkb_to_geojson(F.col("geometry")).alias("gj"))
-    return g.select("id", "region", feature_text("id", "names_primary", "subtype", "class", "height",
-                                                  "num_floors", "gj").alias("line"))
+    return current.select("id", "region", feature_text("id", "names_primary", "subtype", "class", "height",
+                                                       "num_floors", "geometry").alias("line"))
 
 
 def collections_by_region(lines: DataFrame) -> DataFrame:
