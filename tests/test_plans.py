@@ -34,3 +34,8 @@ def test_snapshot_decodes_once(spark, tiny):
 def test_feature_lines_take_two_python_steps(spark, tiny):
     """One decodes and one writes; each keeps a Python process of its own for every task."""
     assert _plan(pj.building_lines(spark, tiny)).count("ArrowEvalPython") == 2
+
+
+def test_collections_take_no_further_python_step(spark, tiny):
+    """Regions are joined up by Spark itself, whatever their size."""
+    assert _plan(pj.collections_by_region(pj.building_lines(spark, tiny))).count("ArrowEvalPython") == 2
