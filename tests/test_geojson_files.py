@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from vectorlake.plans import geojson as pj
 
@@ -59,3 +60,19 @@ def test_one_large_file_takes_many_tasks(spark, data_dir, tmp_path):
     found = pj.geojson_folder_ingest(spark, str(tmp_path), range_bytes=20_000)
     assert found.columns == want.columns
     assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+
+
+def test_features_of_one_file_stay_spread(spark, tmp_path):
+    """Made-up features; tables count as too large to send to all tasks, as they are with much data."""
+    texts = [json.dumps({"type": "Feature", "id": i, "properties": {"note": "x" * 200}, "geometry": None}) for i in range(400)]
+    (tmp_path / "all.geojson").write_text('{"type":"FeatureCollection","features":[' + ",".join(texts) + "]}")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        features, _ = pj.read_geojson_files(spark, str(tmp_path), 5_000)
+        rows = features.select("feature_index", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sorted(r.feature_index for r in rows) == list(range(400))
+    assert len({r.task for r in rows}) > 1

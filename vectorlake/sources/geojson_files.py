@@ -206,5 +206,5 @@ def read_large_files(spark: SparkSession, files: DataFrame, size: int = RANGE_BY
     features = parts.where("place is not null")
     order = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     before = features.groupBy("path", "start").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(order), F.lit(0))).drop("n")
-    numbered = features.join(before, ["path", "start"]).select("path", (F.col("before") + F.col("place")).cast("int").alias("feature_index"), utf8_text(F.col("text")).alias("text"))
+    numbered = features.join(F.broadcast(before), ["path", "start"]).select("path", (F.col("before") + F.col("place")).cast("int").alias("feature_index"), utf8_text(F.col("text")).alias("text"))
     return documents, numbered
